@@ -17,6 +17,35 @@ from civicreq.functions.boroughs import BOROUGH_POPULATION, BOROUGHS
 CREATED = "created_date"
 TYPE = "complaint_type"
 
+# Optional weight column: a pre-aggregated frame (see ``request_cube``) carries the number of request rows
+# each of its rows stands for, and every count below becomes a sum of that weight.
+WEIGHT = "n_requests"
+
+
+def _n(df: DataFrame) -> Column:
+    """Number of request rows in a group: ``count(*)``, or the sum of ``WEIGHT`` on a pre-aggregated frame."""
+    if WEIGHT in df.columns:
+        return F.sum(WEIGHT).cast("bigint")
+    return F.count(F.lit(1))
+
+
+def _n_if(df: DataFrame, predicate: Column) -> Column:
+    """Number of request rows in a group matching ``predicate`` (weighted on a pre-aggregated frame)."""
+    if WEIGHT in df.columns:
+        return F.coalesce(F.sum(F.when(predicate, F.col(WEIGHT))), F.lit(0)).cast("bigint")
+    return F.count_if(predicate)
+
+
+def request_cube(cleaned: DataFrame) -> DataFrame:
+    """Cleaned rows counted per borough, creation hour, complaint type and status.
+
+    Every count report gives the same result on the cube as on the rows it came from, because each cube row
+    carries its row count in ``WEIGHT``. Building it is one scan with map-side combining; the reports then
+    read a table far smaller than the requests.
+    """
+    hour = F.date_trunc("hour", F.col(CREATED)).cast("timestamp_ntz").alias(CREATED)
+    return cleaned.groupBy("borough", hour, TYPE, "status").agg(F.count(F.lit(1)).alias(WEIGHT))
+
 # Complaint-type filters of the seasonal and daily-rhythm charts.
 HEAT_TYPES: tuple[str, ...] = ("HEATING", "HEAT/WATER")
 NOISE_TYPE = "Noise Complaint"
@@ -73,7 +102,7 @@ def per_capita(cleaned: DataFrame, year: int | None = 2016, population: dict[str
     rows = cleaned.where(F.col("borough").isin(*population.keys()))
     if year is not None:
         rows = rows.where(year_range(year))
-    counts = rows.groupBy("borough").agg(F.count(F.lit(1)).alias("n"))
+    counts = rows.groupBy("borough").agg(_n(rows).alias("n"))
     pop = population_frame(cleaned.sparkSession, population)
     return (
         pop.join(counts, "borough", "left")
@@ -90,19 +119,19 @@ def yearly_borough_counts(cleaned: DataFrame) -> DataFrame:
     return (
         five_boroughs(cleaned)
         .groupBy("borough", _year())
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(_n(cleaned).alias("n"))
         .orderBy("borough", F.desc_nulls_last("year"))
     )
 
 
 def status_counts(cleaned: DataFrame) -> DataFrame:
     """``status, n`` with ``n = count(status)``, so a NULL status group counts 0."""
-    return cleaned.groupBy("status").agg(F.count("status").alias("n"))
+    return cleaned.groupBy("status").agg(_n_if(cleaned, F.col("status").isNotNull()).alias("n"))
 
 
 def yearly_counts(cleaned: DataFrame) -> DataFrame:
     """``year, n`` over all cleaned rows, newest first, NULL year last."""
-    return cleaned.groupBy(_year()).agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc_nulls_last("year"))
+    return cleaned.groupBy(_year()).agg(_n(cleaned).alias("n")).orderBy(F.desc_nulls_last("year"))
 
 
 def cyclic_counts(cleaned: DataFrame, unit: str, predicate: Column) -> DataFrame:
@@ -114,7 +143,7 @@ def cyclic_counts(cleaned: DataFrame, unit: str, predicate: Column) -> DataFrame
     return (
         cleaned.where(predicate)
         .groupBy(bucket)
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(_n(cleaned).alias("n"))
         .orderBy(F.asc_nulls_last(unit))
     )
 
@@ -124,13 +153,13 @@ def daily_type_counts(cleaned: DataFrame) -> DataFrame:
     return (
         cleaned.where(F.col(TYPE).isNotNull())
         .groupBy(F.to_date(F.col(CREATED)).alias("date"), TYPE)
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(_n(cleaned).alias("n"))
         .orderBy(F.desc_nulls_last("date"), TYPE)
     )
 
 
 def _type_counts_by(cleaned: DataFrame, keys: list) -> DataFrame:
-    return cleaned.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    return cleaned.groupBy(*keys).agg(_n(cleaned).alias("n"))
 
 
 def top_types_by_group(cleaned: DataFrame, by: tuple[str, ...] = ("borough",), k: int = 5) -> DataFrame:
@@ -158,7 +187,7 @@ def top_types(cleaned: DataFrame, k: int = 10) -> DataFrame:
     """
     top = (
         cleaned.groupBy(TYPE)
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(_n(cleaned).alias("n"))
         .orderBy(F.desc("n"), F.asc_nulls_last(TYPE))
         .limit(k)
     )
@@ -168,7 +197,7 @@ def top_types(cleaned: DataFrame, k: int = 10) -> DataFrame:
 
 def status_share(cleaned: DataFrame) -> DataFrame:
     """``status, n, pct``: each non-NULL status as a percentage of all such rows."""
-    counts = cleaned.where(F.col("status").isNotNull()).groupBy("status").agg(F.count(F.lit(1)).alias("n"))
+    counts = cleaned.where(F.col("status").isNotNull()).groupBy("status").agg(_n(cleaned).alias("n"))
     total = F.sum("n").over(Window.partitionBy())
     return counts.select("status", "n", (F.lit(100.0) * F.col("n") / total).alias("pct"))
 
@@ -182,9 +211,9 @@ def monthly_series_table(cleaned: DataFrame) -> DataFrame:
         cleaned.where(F.col(CREATED).isNotNull())
         .groupBy(F.month(F.col(CREATED)).alias("month"))
         .agg(
-            F.count_if(noise_filter()).alias("noise"),
-            F.count_if(street_prefix_filter()).alias("street"),
-            F.count_if(heat_filter()).alias("heat"),
+            _n_if(cleaned, noise_filter()).alias("noise"),
+            _n_if(cleaned, street_prefix_filter()).alias("street"),
+            _n_if(cleaned, heat_filter()).alias("heat"),
         )
     )
     axis = cleaned.sparkSession.range(1, 13).select(F.col("id").cast("int").alias("month"))
@@ -208,7 +237,7 @@ def hourly_series_table(cleaned: DataFrame) -> DataFrame:
     counts = (
         cleaned.where(F.col(CREATED).isNotNull())
         .groupBy(F.hour(F.col(CREATED)).alias("hour"))
-        .agg(F.count_if(noise_filter()).alias("noise"), F.count_if(street_exact_filter()).alias("street"))
+        .agg(_n_if(cleaned, noise_filter()).alias("noise"), _n_if(cleaned, street_exact_filter()).alias("street"))
     )
     axis = cleaned.sparkSession.range(0, 24).select(F.col("id").cast("int").alias("hour"))
     zero = F.lit(0).cast("bigint")
@@ -238,7 +267,7 @@ def borough_year_counts(
         five_boroughs(cleaned, tuple(population))
         .where(F.col(CREATED).isNotNull())
         .groupBy("borough", _year())
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(_n(cleaned).alias("n"))
     )
     grid = _borough_year_grid(cleaned.sparkSession, first_year, last_year, population)
     return grid.join(counts, ["borough", "year"], "left").select(
@@ -280,7 +309,7 @@ def monthly_borough_series(cleaned: DataFrame, first: str = "2010-01-01", last:
         five_boroughs(cleaned)
         .where(F.col(CREATED).isNotNull())
         .groupBy("borough", month)
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(_n(cleaned).alias("n"))
     )
     grid = population_frame(cleaned.sparkSession).select(
         "borough", F.explode(F.sequence(start, end, F.expr("INTERVAL 1 MONTH"))).alias("month_start")
@@ -301,7 +330,7 @@ def rolling_7day_counts(cleaned: DataFrame, days: int = 7) -> DataFrame:
         five_boroughs(cleaned)
         .where(F.col(CREATED).isNotNull())
         .groupBy("borough", day)
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(_n(cleaned).alias("n"))
     )
     bounds = daily.groupBy("borough").agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
     grid = bounds.select("borough", F.explode(F.sequence("lo", "hi")).alias("day"))

@@ -171,3 +171,22 @@ def due_date_breach_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeat_filings_same_address(spark: SparkSession, data_dir: str) -> DataFrame:
     """Addresses filing one complaint type several times on one day."""
     return resolution.repeat_filings_same_address(cleaned_rows(spark, data_dir))
+
+
+def approx_top_complaint_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complaint types with at least one percent of cleaned requests, found in one bounded-memory pass."""
+    from civicreq.operators.sketches import heavy_hitters
+    from civicreq.sources.workspace import checkpoint_root
+
+    checkpoint_root(spark)
+    return heavy_hitters(cleaned_rows(spark, data_dir), "complaint_type", min_share=0.01, max_error_share=0.001)
+
+
+def approx_distinct_addresses_per_zip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and an estimate of distinct incident addresses per raw ZIP text."""
+    from civicreq.operators.sketches import approx_distinct_per_key
+
+    raw = read_service_requests(spark, data_dir)
+    return approx_distinct_per_key(raw, "incident_zip", "incident_address").withColumnRenamed(
+        "n_distinct", "n_addresses"
+    )
