@@ -1,0 +1,70 @@
+"""A keyed Parquet table rewritten as one version per micro-batch.
+
+Parquet has no MERGE, so a per-batch upsert writes a new version: the previous version without the batch's
+keys, plus the batch's rows. Versions are named by the streaming batch id and listed in a small commit log
+table. A batch that is replayed after a failure reads the last version *before* its id and overwrites its own
+version, so replays are idempotent. Readers take the highest committed version.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+
+class VersionedTable:
+    """A table under ``root`` with versions ``root/v=<n>`` and a commit log ``root/_commits``."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+
+    def _log(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema("version bigint").parquet(f"{self.root}/_commits")
+        except AnalysisException:
+            return None
+
+    def latest_version(self, before: int | None = None) -> int | None:
+        """Highest committed version, optionally below ``before``."""
+        log = self._log()
+        if log is None:
+            return None
+        if before is not None:
+            log = log.where(F.col("version") < before)
+        return log.agg(F.max("version")).first()[0]
+
+    def read(self, version: int | None) -> DataFrame:
+        """One version; an empty frame of the table's schema when ``version`` is None."""
+        if version is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.root}/v={version}")
+
+    def current(self) -> DataFrame:
+        """The highest committed version."""
+        return self.read(self.latest_version())
+
+    def commit(self, df: DataFrame, version: int) -> None:
+        """Write ``df`` as ``version`` (replacing a partial earlier attempt) and record it in the log."""
+        df.write.mode("overwrite").parquet(f"{self.root}/v={version}")
+        log = self._log()
+        if log is None or log.where(F.col("version") == version).limit(1).count() == 0:
+            self.spark.createDataFrame([(version,)], "version bigint").write.mode("append").parquet(
+                f"{self.root}/_commits"
+            )
+
+    def upsert(self, updates: DataFrame, keys: Sequence[str], version: int) -> DataFrame:
+        """New version = previous version (before ``version``) without ``updates``' keys, plus ``updates``.
+
+        The previous version is read from its own folder and the new one written to another, so no job
+        overwrites the files it reads.
+        """
+        previous = self.read(self.latest_version(before=version))
+        kept = previous.join(updates.select(*keys), list(keys), "left_anti")
+        merged = kept.unionByName(updates.select(*previous.columns))
+        self.commit(merged, version)
+        return self.read(version)
