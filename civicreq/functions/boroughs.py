@@ -41,9 +41,13 @@ def borough_for_zip(zip_text: Column | str, ranges: tuple[tuple[str, int, int],
 
     A single CASE expression: a range lookup written as a join would plan as a nested loop.
     """
-    n = plain_zip_number(zip_text)
+    t = F.trim(F.col(zip_text) if isinstance(zip_text, str) else zip_text)
+    n = t.try_cast("bigint")
     out = None
     for name, lo, hi in ranges:
         cond = n.between(lo, hi)
         out = F.when(cond, F.lit(name)) if out is None else out.when(cond, F.lit(name))
-    return out if out is not None else F.lit(None).cast("string")
+    if out is None:
+        return F.lit(None).cast("string")
+    # The plain-integer check runs once, before any range is tried.
+    return F.when(t.rlike(r"^[0-9]+$"), out)
