@@ -34,3 +34,25 @@ def parse_export_timestamp(text: Column | str) -> Column:
         F.substring(s, 18, 2).cast("int"),
     )
     return F.when(s.rlike(EXPORT_TIMESTAMP_PATTERN), parsed)
+
+
+def hour_start(ts: Column | str) -> Column:
+    """A zone-less timestamp truncated to its hour, without passing through any time zone.
+
+    (``date_trunc`` would convert a ``TIMESTAMP_NTZ`` to the session zone first, moving 02:30 on a
+    spring-forward day into the 03:00 bucket.)
+    """
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.timestamp_add("HOUR", F.hour(c), F.to_date(c).cast("timestamp_ntz"))
+
+
+def wall_clock_micros(ts: Column | str) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a zone-less timestamp, read as wall-clock time (whole seconds)."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    seconds = (
+        F.unix_date(F.to_date(c)).cast("bigint") * F.lit(86400)
+        + F.hour(c) * F.lit(3600)
+        + F.minute(c) * F.lit(60)
+        + F.second(c)
+    )
+    return seconds * F.lit(1_000_000)

@@ -90,16 +90,20 @@ def dimensions(entries: DataFrame) -> DataFrame:
 
 
 def hot_keys(df: DataFrame, key: str, min_share: float = 0.01) -> list:
-    """Keys holding at least ``min_share`` of ``df``'s rows (an action).
+    """Keys holding at least ``min_share`` of ``df``'s rows (actions on one cached aggregate).
 
     At most ``1 / min_share`` keys can qualify, so the list that comes back is bounded whatever the data size.
+    The per-key counts are aggregated once (map-side combined) and both the total and the filter read them.
     """
-    total = df.count()
-    if total == 0:
-        return []
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("c"))
-    hot = counts.where(F.col("c") >= F.lit(total * min_share))
-    return [r[key] for r in hot.select(key).collect()]
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("c")).persist()
+    try:
+        total = counts.agg(F.sum("c")).first()[0] or 0
+        if total == 0:
+            return []
+        hot = counts.where(F.col("c") >= F.lit(total * min_share)).select(key).collect()
+        return [r[key] for r in hot]
+    finally:
+        counts.unpersist()
 
 
 def salted_join(

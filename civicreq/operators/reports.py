@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicreq.functions.boroughs import BOROUGH_POPULATION, BOROUGHS
+from civicreq.functions.timestamps import hour_start
 
 CREATED = "created_date"
 TYPE = "complaint_type"
@@ -43,7 +44,7 @@ def request_cube(cleaned: DataFrame) -> DataFrame:
     carries its row count in ``WEIGHT``. Building it is one scan with map-side combining; the reports then
     read a table far smaller than the requests.
     """
-    hour = F.date_trunc("hour", F.col(CREATED)).cast("timestamp_ntz").alias(CREATED)
+    hour = hour_start(CREATED).alias(CREATED)
     return cleaned.groupBy("borough", hour, TYPE, "status").agg(F.count(F.lit(1)).alias(WEIGHT))
 
 # Complaint-type filters of the seasonal and daily-rhythm charts.

@@ -62,6 +62,9 @@ def heavy_hitters(df: DataFrame, column: str, min_share: float = 0.01, max_error
     Values are reported when their estimate reaches ``min_share - max_error_share``: every value at or above
     ``min_share`` is reported, and none below ``min_share - max_error_share``.
     """
+    from civicreq.sources.workspace import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
     limit = int(math.ceil(1.0 / max_error_share))
     values = df.select(F.col(column).alias("value")).where(F.col("value").isNotNull())
     summaries = values.mapInPandas(_misra_gries(limit, "value"), "value string, n long, is_total boolean")

@@ -8,6 +8,7 @@ written next to it. The job returns an index of what it wrote.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,22 +48,27 @@ REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 
-def run_report_job(spark: SparkSession, requests_path: str, output_path: str) -> dict[str, str]:
+def run_report_job(spark: SparkSession, requests_path: str, output_path: str, parallel_jobs: int = 4) -> dict[str, str]:
     """Clean the export at ``requests_path``, build the request cube and write every report.
 
     Returns report name -> written path. The cube is written once (``<output>/cube``) and read back, which
-    also cuts the lineage of the cleaning so a lost executor recomputes only the cube's files.
+    also cuts the lineage of the cleaning so a lost executor recomputes only the cube's files. The reports are
+    independent small jobs over the cube; up to ``parallel_jobs`` of them are submitted at once from driver
+    threads so their tasks share the cluster instead of queueing one job at a time.
     """
     cleaned = clean_rows(spark.read.parquet(requests_path))
     cube_path = f"{output_path}/cube"
     rp.request_cube(cleaned).write.mode("overwrite").parquet(cube_path)
     cube = spark.read.parquet(cube_path)
-    written = {}
-    for name, build in REPORTS.items():
+
+    def write(item: tuple[str, Callable[[DataFrame], DataFrame]]) -> tuple[str, str]:
+        name, build = item
         path = f"{output_path}/{name}"
         build(cube).write.mode("overwrite").parquet(path)
-        written[name] = path
-    return written
+        return name, path
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
+        return dict(pool.map(write, REPORTS.items()))
 
 
 def complaint_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -176,9 +176,7 @@ def repeat_filings_same_address(spark: SparkSession, data_dir: str) -> DataFrame
 def approx_top_complaint_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complaint types with at least one percent of cleaned requests, found in one bounded-memory pass."""
     from civicreq.operators.sketches import heavy_hitters
-    from civicreq.sources.workspace import checkpoint_root
 
-    checkpoint_root(spark)
     return heavy_hitters(cleaned_rows(spark, data_dir), "complaint_type", min_share=0.01, max_error_share=0.001)
 
 

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from civicreq.operators.cleaning import clean_rows
+from civicreq.functions.timestamps import hour_start, wall_clock_micros
 from civicreq.operators.reports import CREATED, TYPE, five_boroughs
 from civicreq.streaming.versioned import VersionedTable
 
@@ -35,7 +34,7 @@ def start_clean_stream(raw_stream: DataFrame, sink_path: str, checkpoint_path: s
 
 def hourly_type_counts_stream(cleaned_stream: DataFrame) -> DataFrame:
     """Running counts per creation hour and complaint type. No watermark: rows of any lateness still count."""
-    window_start = F.date_trunc("hour", F.col(CREATED)).cast("timestamp_ntz").alias("window_start")
+    window_start = hour_start(CREATED).alias("window_start")
     return (
         cleaned_stream.where(F.col(CREATED).isNotNull())
         .groupBy(window_start, TYPE)
@@ -64,16 +63,13 @@ def start_hourly_type_counts(
     return writer.start()
 
 
-_EPOCH = dt.datetime(1970, 1, 1)
-
-
 def wall_clock_event_time(col: str = CREATED):
     """A zone-less wall-clock timestamp as an event-time instant (read as UTC), for watermarks and windows.
 
-    Windows of whole days then start at wall-clock midnight whatever the session time zone.
+    Built from zone-free parts (date, hour, minute, second), so windows of whole days start at wall-clock
+    midnight whatever the session time zone.
     """
-    seconds = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), F.col(col))
-    return F.timestamp_micros(seconds)
+    return F.timestamp_micros(wall_clock_micros(col))
 
 
 def daily_borough_counts_stream(cleaned_stream: DataFrame, lateness: str = "2 days") -> DataFrame:

@@ -191,3 +191,20 @@ def test_year_filter_reaches_the_scan(spark, data_root, tmp_path):
     assert "GreaterThanOrEqual(created_date,2016-01-01T00:00)" in pushed
     assert "LessThan(created_date,2017-01-01T00:00)" in pushed
     assert "ReadSchema: struct<created_date:timestamp_ntz,borough:string>" in plan
+
+
+def test_hour_buckets_and_event_time_ignore_the_session_zone(spark):
+    # The session zone is America/New_York: 02:30 on 2016-03-13 does not exist there, 01:30 on 2016-11-06 twice.
+    from civicreq.functions.timestamps import hour_start, wall_clock_micros
+
+    rows = [(T(2016, 3, 13, 2, 30, 15),), (T(2016, 11, 6, 1, 30),), (T(1970, 1, 1, 0, 0, 1),)]
+    df = spark.createDataFrame(rows, "t timestamp_ntz")
+    got = df.select(hour_start("t").alias("h"), wall_clock_micros("t").alias("us")).collect()
+    assert [r.h for r in got] == [T(2016, 3, 13, 2), T(2016, 11, 6, 1), T(1970, 1, 1, 0)]
+    epoch = dt.datetime(1970, 1, 1)
+    assert [r.us for r in got] == [int((r[0] - epoch).total_seconds()) * 1_000_000 for r in rows]
+    cube = reports.request_cube(
+        spark.createDataFrame([(T(2016, 3, 13, 2, 30), "BRONX", "Noise Complaint", "Closed")],
+                              "created_date timestamp_ntz, borough string, complaint_type string, status string")
+    )
+    assert reports.cyclic_counts(cube, "hour", reports.noise_filter()).collect()[0]["hour"] == 2
