@@ -13,7 +13,6 @@ from civicreq.operators.cleaning import (
     UPDATED,
     drop_incomplete,
     parse_timestamps,
-    parsed_rows,
     read_null_tokens,
     repair_condition,
 )
@@ -91,8 +90,3 @@ def borough_zip_mismatch(cleaned: DataFrame) -> DataFrame:
         F.col("borough").isNotNull() & F.col("zip_borough").isNotNull() & (F.col("borough") != F.col("zip_borough"))
     )
     return rows.groupBy("borough", "zip_borough").agg(F.count(F.lit(1)).alias("n"))
-
-
-def parsed_requests(raw: DataFrame, backfill: bool = False) -> DataFrame:
-    """Every raw row with null tokens read, dates parsed and ``time_to_resolve`` added (no row dropped)."""
-    return parsed_rows(raw, backfill)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from civicreq.operators import audits
 from civicreq.operators.cleaning import clean_requests, clean_rows, cleaning_rejects
 from civicreq.operators.profile import missing_value_profile, sampled_missing_profile, sparse_column_decision
-from civicreq.sources.cleaned import cleaned_schema, read_cleaned, write_cleaned
+from civicreq.sources.cleaned import read_cleaned, write_cleaned
 from civicreq.sources.tables import read_service_requests
 from civicreq.sources.workspace import new_work_dir
 
@@ -165,9 +165,3 @@ def borough_zip_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned rows whose stated borough disagrees with the ZIP's range, per pair."""
     return audits.borough_zip_mismatch(clean_rows(read_service_requests(spark, data_dir)))
 
-
-__all__ = [
-    "CleaningRun",
-    "run_cleaning_job",
-    "cleaned_schema",
-]

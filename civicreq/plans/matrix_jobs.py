@@ -19,17 +19,20 @@ class MatrixRun:
     product_path: str
     text_path: str
     quality_path: str
+    invalid_path: str
     n_invalid: int
 
 
 def run_matrix_job(spark: SparkSession, entries_path: str, output_path: str, salts: int = 16) -> MatrixRun:
     """Read coordinate entries, validate them, multiply ``A x B`` and write the product.
 
-    Writes ``<output>/quality`` (entry counts by outcome), ``<output>/product`` (Parquet ``i, j, value``) and
-    ``<output>/text`` (lines ``i j value`` with six decimals). Returns the paths and the number of invalid
-    entries, which are counted and left out.
+    Writes ``<output>/invalid_entries`` (the quarantined entries), ``<output>/quality`` (entry counts by
+    outcome), ``<output>/product`` (Parquet ``i, j, value``) and ``<output>/text`` (lines ``i j value`` with six
+    decimals). Returns the paths and the number of invalid entries, which are counted and left out.
     """
     entries = spark.read.parquet(entries_path)
+    invalid_path = f"{output_path}/invalid_entries"
+    mx.classify_entries(entries).where(~F.col("valid")).write.mode("overwrite").parquet(invalid_path)
     quality_path = f"{output_path}/quality"
     mx.entry_quality(entries).write.mode("overwrite").parquet(quality_path)
     quality = spark.read.parquet(quality_path)
@@ -39,7 +42,7 @@ def run_matrix_job(spark: SparkSession, entries_path: str, output_path: str, sal
     product.write.mode("overwrite").parquet(product_path)
     text_path = f"{output_path}/text"
     mx.format_lines(spark.read.parquet(product_path)).write.mode("overwrite").text(text_path)
-    return MatrixRun(product_path, text_path, quality_path, int(n_invalid))
+    return MatrixRun(product_path, text_path, quality_path, invalid_path, int(n_invalid))
 
 
 def _entries_path(data_dir: str) -> str:
@@ -59,8 +62,14 @@ def matrix_product_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def matrix_entry_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every entry with its matrix, validity and whether a later entry supersedes it."""
-    return mx.entry_report(read_matrix_entries(spark, data_dir))
+    """Every entry with its matrix, validity and whether a later entry supersedes it.
+
+    The invalid entries are also written to a quarantine table under the shared folder.
+    """
+    entries = read_matrix_entries(spark, data_dir)
+    quarantine = new_work_dir(spark, "matrix-quarantine")
+    mx.classify_entries(entries).where(~F.col("valid")).write.mode("overwrite").parquet(quarantine)
+    return mx.entry_report(entries)
 
 
 def matrix_entry_quality(spark: SparkSession, data_dir: str) -> DataFrame:

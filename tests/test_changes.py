@@ -56,3 +56,24 @@ def test_changes_apply_in_time_order_not_arrival_order(spark):
     again = {r.unique_key: tuple(r) for r in ch.apply_changes(base, ch.change_summary(replay)).collect()}
     assert again == {k: tuple(v) for k, v in state.items()}
     assert [r.change_id for r in ch.unknown_key_changes(changes, base).collect()] == [13]
+
+
+def test_change_dedupe_is_replay_safe(spark, data_root):
+    changes = spark.read.parquet(os.path.join(data_root, "odd", "request_changes.parquet"))
+    once = sorted(tuple(r) for r in ch.dedupe_changes(changes).collect())
+    twice = sorted(tuple(r) for r in ch.dedupe_changes(changes.unionByName(changes)).collect())
+    assert once == twice
+    assert len(once) == changes.select("change_id").distinct().count()
+
+
+def test_state_merge_rerun_changes_nothing(spark, data_root, tmp_path):
+    d = os.path.join(data_root, "odd")
+    out = str(tmp_path / "state")
+    args = (spark, os.path.join(d, "service_requests.parquet"), os.path.join(d, "request_changes.parquet"), out)
+    first = sorted(tuple(r) for r in spark.read.parquet(cj.run_state_merge(*args).state_path).collect())
+    merge = cj.run_state_merge(*args)
+    second = sorted(tuple(r) for r in spark.read.parquet(merge.state_path).collect())
+    assert first == second
+    unknown = spark.read.parquet(merge.unknown_path)
+    known = spark.read.parquet(os.path.join(d, "service_requests.parquet")).select("unique_key")
+    assert unknown.count() > 0 and unknown.join(known, "unique_key", "left_semi").count() == 0
