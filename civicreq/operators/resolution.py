@@ -24,37 +24,51 @@ def resolution_days_by_type(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def resolution_days_by_borough_year(cleaned: DataFrame) -> DataFrame:
-    """``borough, year, n, avg_days, median_days`` for Closed requests with a creation and a duration.
+def resolution_days_by(rows: DataFrame, keys: list) -> DataFrame:
+    """``<keys>, n, avg_days, median_days`` of ``time_to_resolve`` over ``rows`` grouped by ``keys``.
 
     The median is exact: the lower median, i.e. the value at position ceil(n/2) in ascending order. It is
     found from counts per distinct duration (pre-aggregated map-side), never by gathering a group's rows, so a
-    borough-year holding most of the data costs no more than one with a few rows.
+    group holding most of the data costs no more than one with a few rows.
     """
-    rows = five_boroughs(cleaned).where(
-        (F.col("status") == "Closed") & F.col(CREATED).isNotNull() & F.col(DAYS).isNotNull()
-    )
-    per_value = rows.groupBy("borough", F.year(F.col(CREATED)).alias("year"), F.col(DAYS).alias("d")).agg(
-        F.count(F.lit(1)).alias("c")
-    )
-    group = Window.partitionBy("borough", "year")
+    per_value = rows.groupBy(*keys, F.col(DAYS).alias("d")).agg(F.count(F.lit(1)).alias("c"))
+    names = [c for c in per_value.columns if c not in ("d", "c")]
+    group = Window.partitionBy(*names)
     running = group.orderBy("d").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = per_value.select(
-        "borough",
-        "year",
-        "d",
-        "c",
-        F.sum("c").over(running).alias("cum"),
-        F.sum("c").over(group).alias("total"),
+        *names, "d", "c", F.sum("c").over(running).alias("cum"), F.sum("c").over(group).alias("total")
     )
     half = F.ceil(F.col("total") / F.lit(2))
-    return ranked.groupBy("borough", "year").agg(
+    return ranked.groupBy(*names).agg(
         F.sum("c").alias("n"),
         (F.sum(F.col("d") * F.col("c")) / F.sum("c")).alias("avg_days"),
         F.min(F.when(F.col("cum") >= half, F.col("d"))).cast("int").alias("median_days"),
     )
 
 
+def resolution_days_by_borough_year(cleaned: DataFrame) -> DataFrame:
+    """``borough, year, n, avg_days, median_days`` for Closed requests with a creation and a duration."""
+    rows = five_boroughs(cleaned).where(
+        (F.col("status") == "Closed") & F.col(CREATED).isNotNull() & F.col(DAYS).isNotNull()
+    )
+    return resolution_days_by(rows, ["borough", F.year(F.col(CREATED)).alias("year")])
+
+
+def agency_resolution_days(cleaned: DataFrame) -> DataFrame:
+    """``agency, year, n, avg_days, median_days`` for Closed requests, to compare agencies year by year."""
+    rows = cleaned.where((F.col("status") == "Closed") & F.col(CREATED).isNotNull() & F.col(DAYS).isNotNull())
+    return resolution_days_by(rows, ["agency", F.year(F.col(CREATED)).alias("year")])
+
+
+def channel_share_by_year(cleaned: DataFrame) -> DataFrame:
+    """``year, channel, n, share``: how requests arrived (phone, online, mobile, ...) per creation year."""
+    counts = cleaned.where(F.col(CREATED).isNotNull()).groupBy(
+        F.year(F.col(CREATED)).alias("year"), F.col("open_data_channel_type").alias("channel")
+    ).agg(F.count(F.lit(1)).alias("n"))
+    total = F.sum("n").over(Window.partitionBy("year"))
+    return counts.select("year", "channel", "n", (F.col("n") / total).alias("share"))
+
+
 def approx_resolution_days_quantiles(cleaned: DataFrame, accuracy: int = 10000) -> DataFrame:
     """``borough, n, p50, p90``: approximate quantiles of days to resolve per borough.
 

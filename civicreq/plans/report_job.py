@@ -72,11 +72,11 @@ def run_report_job(spark: SparkSession, requests_path: str, output_path: str, pa
 
 
 def complaint_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole report job on a data folder; returns ``report, n_rows, path`` for each written report."""
+    """Run the whole report job on a data folder; returns ``report, n_rows`` for each written report."""
     written = run_report_job(spark, table_path(data_dir, "service_requests"), new_work_dir(spark, "reports"))
     parts = [
         spark.read.parquet(path).agg(F.count(F.lit(1)).alias("n_rows")).select(
-            F.lit(name).alias("report"), "n_rows", F.lit(path).alias("path")
+            F.lit(name).alias("report"), "n_rows"
         )
         for name, path in written.items()
     ]

@@ -188,3 +188,13 @@ def approx_distinct_addresses_per_zip(spark: SparkSession, data_dir: str) -> Dat
     return approx_distinct_per_key(raw, "incident_zip", "incident_address").withColumnRenamed(
         "n_distinct", "n_addresses"
     )
+
+
+def agency_resolution_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact median and mean days to resolve per agency and creation year, for Closed requests."""
+    return resolution.agency_resolution_days(cleaned_rows(spark, data_dir))
+
+
+def channel_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each intake channel among each creation year's cleaned requests."""
+    return resolution.channel_share_by_year(cleaned_rows(spark, data_dir))

@@ -39,7 +39,7 @@ nulled AS (
     {_nul('closed_date')} AS closed_txt, {_nul('resolution_action_updated_date')} AS updated_txt,
     {_nul('status')} AS status, {_nul('complaint_type')} AS complaint_type, {_nul('borough')} AS borough,
     {_nul('incident_zip')} AS incident_zip, {_nul('incident_address')} AS incident_address,
-    {_nul('due_date')} AS due_date
+    {_nul('due_date')} AS due_date, {_nul('open_data_channel_type')} AS channel
   FROM service_requests),
 parsed AS (
   SELECT *, {_parse('created_txt')} AS created, {_parse('closed_txt')} AS closed0,
@@ -53,6 +53,7 @@ CLEANED_REQUESTS_CTE = f"""WITH {PARSED_REQUESTS_CTE},
 complete AS (SELECT * FROM timed WHERE closed0 IS NOT NULL AND updated IS NOT NULL AND status IS NOT NULL),
 cleaned AS (
   SELECT unique_key, agency, status, incident_zip, incident_address, due_date, created, updated, time_to_resolve,
+    channel,
     CASE WHEN status = 'Pending' THEN NULL
          WHEN status = 'Closed' AND closed0 < created AND updated > closed0 AND updated > created THEN updated
          ELSE closed0 END AS closed,
@@ -308,3 +309,13 @@ SPARSE_COLUMN_DECISION_SQL = f"""SELECT column_name, missing_pct,
   COALESCE(missing_pct > 60 AND column_name NOT IN ('created_date', 'closed_date', 'resolution_action_updated_date',
     'status', 'complaint_type', 'borough', 'incident_zip'), FALSE) AS dropped
 FROM ({MISSING_VALUE_PROFILE_SQL})"""
+
+AGENCY_RESOLUTION_DAYS_SQL = f"""{CLEANED_REQUESTS_CTE}
+SELECT agency, CAST(year(created) AS INTEGER) AS year, COUNT(*) AS n, AVG(time_to_resolve) AS avg_days,
+  CAST(quantile_disc(time_to_resolve, 0.5) AS INTEGER) AS median_days
+FROM cleaned WHERE status = 'Closed' AND created IS NOT NULL AND time_to_resolve IS NOT NULL GROUP BY 1, 2"""
+
+CHANNEL_SHARE_BY_YEAR_SQL = f"""{CLEANED_REQUESTS_CTE}
+SELECT year, channel, n, n / SUM(n) OVER (PARTITION BY year) AS share FROM (
+  SELECT CAST(year(created) AS INTEGER) AS year, channel, COUNT(*) AS n FROM cleaned
+  WHERE created IS NOT NULL GROUP BY 1, 2)"""

@@ -53,6 +53,8 @@ CASES = [
     (rr.agency_status_summary, sql.AGENCY_STATUS_SUMMARY_SQL),
     (rr.due_date_breach_rate, sql.DUE_DATE_BREACH_RATE_SQL),
     (rr.repeat_filings_same_address, sql.REPEAT_FILINGS_SAME_ADDRESS_SQL),
+    (rr.agency_resolution_days, sql.AGENCY_RESOLUTION_DAYS_SQL),
+    (rr.channel_share_by_year, sql.CHANNEL_SHARE_BY_YEAR_SQL),
 ]
 
 
