@@ -24,8 +24,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicreq.functions.boroughs import borough_for_zip
-from civicreq.functions.categories import normalize_complaint_type
+from civicreq.functions.boroughs import ZIP_RANGES, borough_for_zip
+from civicreq.functions.categories import CATEGORY_RULES, normalize_complaint_type
 from civicreq.functions.missing import NULL_TOKENS, null_tokens_to_null
 from civicreq.functions.timestamps import parse_export_timestamp
 from civicreq.operators.profile import (
@@ -95,14 +95,21 @@ def clear_pending_close(df: DataFrame) -> DataFrame:
     return df.withColumn(CLOSED, F.when(_c("status") == "Pending", F.lit(None)).otherwise(_c(CLOSED)))
 
 
-def normalize_categories(df: DataFrame, col: str = "complaint_type") -> DataFrame:
-    """Rewrite complaint types by the ordered category rules."""
-    return df.withColumn(col, normalize_complaint_type(col))
+def normalize_categories(
+    df: DataFrame, col: str = "complaint_type", rules: tuple[tuple[str, str], ...] = CATEGORY_RULES
+) -> DataFrame:
+    """Rewrite complaint types by the ordered category ``rules`` (pattern, replacement)."""
+    return df.withColumn(col, normalize_complaint_type(col, rules))
 
 
-def impute_borough(df: DataFrame, target: str = "borough", zip_col: str = "incident_zip") -> DataFrame:
-    """Fill a NULL borough from the ZIP ranges; a stated borough is never changed."""
-    return df.withColumn(target, F.coalesce(_c(target), borough_for_zip(zip_col)))
+def impute_borough(
+    df: DataFrame,
+    target: str = "borough",
+    zip_col: str = "incident_zip",
+    ranges: tuple[tuple[str, int, int], ...] = ZIP_RANGES,
+) -> DataFrame:
+    """Fill a NULL ``target`` from inclusive ZIP ``ranges`` (first match wins); a stated value is never changed."""
+    return df.withColumn(target, F.coalesce(_c(target), borough_for_zip(zip_col, ranges)))
 
 
 def drop_columns(df: DataFrame, cols: tuple[str, ...] = ALWAYS_DROPPED) -> DataFrame:

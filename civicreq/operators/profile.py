@@ -74,6 +74,20 @@ def columns_to_drop(decision: DataFrame) -> list[str]:
     return [r["column_name"] for r in decision.where("dropped").select("column_name").collect()]
 
 
+def drop_sparse_columns(
+    df: DataFrame,
+    max_pct: float = SPARSE_THRESHOLD_PCT,
+    keep: tuple[str, ...] = PROTECTED_COLUMNS,
+    tokens: tuple[str, ...] = MISSING_TOKENS,
+) -> DataFrame:
+    """``df`` without the columns whose missing share is strictly above ``max_pct`` (``keep`` never dropped).
+
+    Runs one action: the single-scan profile that decides the columns.
+    """
+    decision = sparse_column_decision(missing_value_profile(df, tokens), max_pct, keep)
+    return df.drop(*columns_to_drop(decision))
+
+
 def sampled_missing_profile(
     df: DataFrame,
     fraction: float = 0.01,

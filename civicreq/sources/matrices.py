@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicreq.operators.matrix import format_lines
+from civicreq.operators.matrix import MATRIX_A, MATRIX_B, format_lines, matrix_cells
 
 ENTRY_TEXT_SCHEMA = "tag string, i bigint, j bigint, value double"
 
@@ -29,6 +29,16 @@ def read_matrix_text(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_matrices(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Read ``tag,i,j,value`` lines and return the counted cells ``(A, B)``, each as ``i, j, value``.
+
+    A tag of exactly ``A`` is A and any other tag is B; invalid entries are left out and the last line for a
+    cell wins.
+    """
+    entries = read_matrix_text(spark, path)
+    return matrix_cells(entries, MATRIX_A), matrix_cells(entries, MATRIX_B)
+
+
 def write_matrix_text(product: DataFrame, path: str) -> None:
     """Write ``i j value`` lines with six decimals, replacing ``path``."""
     format_lines(product).write.mode("overwrite").text(path)

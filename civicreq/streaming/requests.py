@@ -75,8 +75,10 @@ def wall_clock_event_time(col: str = CREATED):
 def daily_borough_counts_stream(cleaned_stream: DataFrame, lateness: str = "2 days") -> DataFrame:
     """``borough, day, n`` per creation day, each day emitted once the watermark passes its end.
 
-    Rows arriving later than ``lateness`` behind the newest creation time seen are dropped, which bounds the
-    state to the open days.
+    The watermark trails the newest creation time seen by ``lateness``. A day is closed, emitted once and its
+    state freed when the watermark passes its end; rows for a closed day are dropped (Spark reports them as
+    ``numRowsDroppedByWatermark``). Rows within the allowance always count, which bounds the state to the
+    open days.
     """
     events = five_boroughs(cleaned_stream).where(F.col(CREATED).isNotNull()).withColumn("event_time", wall_clock_event_time())
     counts = (

@@ -208,3 +208,42 @@ def test_hour_buckets_and_event_time_ignore_the_session_zone(spark):
                               "created_date timestamp_ntz, borough string, complaint_type string, status string")
     )
     assert reports.cyclic_counts(cube, "hour", reports.noise_filter()).collect()[0]["hour"] == 2
+
+
+def test_report_output_order(spark, data_root):
+    raw = spark.read.parquet(os.path.join(data_root, "odd", "service_requests.parquet"))
+    cleaned = clean_rows(raw)
+    years = [r.year for r in reports.yearly_counts(cleaned).collect()]
+    known = [y for y in years if y is not None]
+    assert known == sorted(known, reverse=True) and (None not in years or years[-1] is None)
+    months = [r.month for r in reports.cyclic_counts(cleaned, "month", reports.noise_filter()).collect()]
+    assert [m for m in months if m is not None] == sorted(m for m in months if m is not None)
+    by_borough = [(r.borough, r.year) for r in reports.yearly_borough_counts(cleaned).collect()]
+    for b in {x for x, _ in by_borough}:
+        ys = [y for x, y in by_borough if x == b and y is not None]
+        assert ys == sorted(ys, reverse=True)
+    dates = [r.date for r in reports.daily_type_counts(cleaned).collect() if r.date is not None]
+    assert dates == sorted(dates, reverse=True)
+
+
+def test_year_partitions_are_pruned(spark, data_root, tmp_path):
+    raw = spark.read.parquet(os.path.join(data_root, "sf0.001", "service_requests.parquet"))
+    path = str(tmp_path / "by_year")
+    write_cleaned(clean_rows(raw).withColumn("created_year", F.year("created_date")), path, partition_by=["created_year"])
+    table = spark.read.parquet(path)
+    plan = table.where(F.col("created_year") == 2016).groupBy("borough").count()._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(created_year" in plan and "(created_year" in plan
+    assert table.where(F.col("created_year") == 2016).count() == clean_rows(raw).where(F.year("created_date") == 2016).count()
+
+
+def test_drop_sparse_columns_and_custom_rules(spark):
+    from civicreq.operators.cleaning import impute_borough, normalize_categories
+    from civicreq.operators.profile import drop_sparse_columns
+
+    rows = [("NA", "a", "Street x", None, "10001"), (None, "b", "Noise y", "QUEENS", "99999"), ("", "c", None, None, "5")]
+    df = spark.createDataFrame(rows, "sparse string, dense string, complaint_type string, borough string, incident_zip string")
+    assert drop_sparse_columns(df).columns == ["dense", "complaint_type", "borough", "incident_zip"]
+    out = normalize_categories(df, rules=(("Street.*", "Road"),))
+    assert [r.complaint_type for r in out.collect()] == ["Road", "Noise y", None]
+    imputed = impute_borough(df, ranges=(("LOW", 1, 9), ("MANHATTAN", 10001, 10282)))
+    assert [r.borough for r in imputed.collect()] == ["MANHATTAN", "QUEENS", "LOW"]

@@ -84,3 +84,45 @@ def test_versioned_table_replay_is_idempotent(spark):
     assert sorted(tuple(r) for r in table.current().collect()) == [(1, "a"), (2, "c"), (3, "d")]
     assert table.latest_version() == 1
     assert os.path.isdir(os.path.join(root, "v=1"))
+
+
+REQUEST_SCHEMA = (
+    "unique_key bigint, created_date string, closed_date string, resolution_action_updated_date string, "
+    "status string, complaint_type string, borough string, incident_zip string"
+)
+
+
+def _request(key, created):
+    # Made-up request rows: closed and updated one hour after creation, borough given.
+    return (key, created, created, created, "Closed", "Noise - Park", "BRONX", "10451")
+
+
+def test_watermark_drops_rows_later_than_the_allowance(spark):
+    # Spark closes a day once the watermark (newest creation seen minus the allowance) passes its end, emits
+    # it once, and from then on drops rows for it. A late row that arrives before its day was closed may still
+    # be counted; Spark guarantees only the rows within the allowance.
+    from civicreq.streaming import requests as stream_requests
+
+    work = tempfile.mkdtemp(prefix="watermark-stream-")
+    batches = [
+        [_request(1, "03/01/2016 10:00:00 AM"), _request(2, "03/01/2016 11:00:00 PM")],
+        [_request(3, "03/06/2016 09:00:00 AM")],  # the watermark moves to 03/04 09:00
+        [_request(4, "03/05/2016 08:00:00 AM")],  # within the allowance; 03/01 is closed and emitted
+        [_request(5, "03/01/2016 12:00:00 PM")],  # its day is closed: dropped
+        [_request(6, "03/12/2016 09:00:00 AM")],  # closes 03/05 and 03/06
+        [_request(7, "03/20/2016 09:00:00 AM")],
+    ]
+    for n, rows in enumerate(batches):
+        _land(spark, work, n, rows, REQUEST_SCHEMA)
+    stream = parquet_stream(spark, f"{work}/landing/chunk-*", REQUEST_SCHEMA, files_per_batch=1)
+    query = stream_requests.start_daily_borough_counts(stream, f"{work}/daily", f"{work}/checkpoint", lateness="2 days")
+    _run(query)
+    rows = spark.read.parquet(f"{work}/daily").collect()
+    got = {(r.borough, r.day): r.n for r in rows}
+    assert len(got) == len(rows)  # every day is emitted once
+    assert got[("BRONX", dt.date(2016, 3, 1))] == 2
+    assert got[("BRONX", dt.date(2016, 3, 5))] == 1
+    assert got[("BRONX", dt.date(2016, 3, 6))] == 1
+    assert ("BRONX", dt.date(2016, 3, 20)) not in got  # still open when the stream ends
+    dropped = sum(p["stateOperators"][0].get("numRowsDroppedByWatermark", 0) for p in query.recentProgress)
+    assert dropped == 1
