@@ -21,11 +21,11 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("job,reference", CASES, ids=[c[0].__name__ for c in CASES])
+@pytest.mark.parametrize("job,expected_sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_root, folder, job, reference):
+def test_matches_expected_sql(spark, data_root, folder, job, expected_sql):
     data_dir = os.path.join(data_root, folder)
-    assert_same_rows(job(spark, data_dir), data_dir, reference)
+    assert_same_rows(job(spark, data_dir), data_dir, expected_sql)
 
 
 CHANGE_SCHEMA = (

@@ -25,10 +25,10 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("job,reference", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, data_root, job, reference):
+@pytest.mark.parametrize("job,expected_sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_expected_sql(spark, data_root, job, expected_sql):
     data_dir = os.path.join(data_root, "sf0.01")
-    assert_same_rows(job(spark, data_dir), data_dir, reference)
+    assert_same_rows(job(spark, data_dir), data_dir, expected_sql)
 
 
 def _entries(spark, rows):
