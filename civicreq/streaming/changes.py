@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from civicreq.operators.changes import CHANGE_FIELDS, apply_changes, base_state
-from civicreq.streaming.versioned import VersionedTable
+from civicreq.streaming.batchlog import BatchLog
 
 SUMMARY_SCHEMA = (
     "unique_key bigint, n_changes bigint, last_changed_at timestamp_ntz, deleted boolean, "
@@ -36,16 +36,15 @@ def change_summary_stream(changes_stream: DataFrame) -> DataFrame:
 
 
 def start_request_state(changes_stream: DataFrame, table_root: str, checkpoint_path: str, available_now: bool = True) -> StreamingQuery:
-    """Upsert each batch's changed key summaries into the keyed summary table."""
-    spark = changes_stream.sparkSession
-    table = VersionedTable(spark, table_root, SUMMARY_SCHEMA)
+    """Log each batch's changed key summaries; the keyed table is the latest summary per key."""
+    log = BatchLog(changes_stream.sparkSession, table_root, SUMMARY_SCHEMA)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(
             "unique_key", "n_changes", "last_changed_at", "deleted",
             *[F.col(f"pick_{c}.v").alias(f"new_{c}") for c in CHANGE_FIELDS],
         )
-        table.upsert(rows, ["unique_key"], batch_id)
+        log.write(rows, batch_id)
 
     writer = (
         change_summary_stream(changes_stream)
@@ -60,5 +59,5 @@ def start_request_state(changes_stream: DataFrame, table_root: str, checkpoint_p
 
 def current_state_from_table(spark: SparkSession, raw: DataFrame, table_root: str) -> DataFrame:
     """The request table with every applied change: the base state merged with the summary table."""
-    summary = VersionedTable(spark, table_root, SUMMARY_SCHEMA).current()
+    summary = BatchLog(spark, table_root, SUMMARY_SCHEMA).latest(["unique_key"])
     return apply_changes(base_state(raw), summary)

@@ -1,7 +1,7 @@
 """Maintaining ``C = A x B`` while coordinate entries stream in.
 
 A stateful aggregation keeps the latest valid entry per cell; each micro-batch yields the cells it changed.
-The product is then updated by its delta instead of being recomputed:
+The product is then updated by its delta instead of being recomputed, and only the delta is stored:
 
     C_new - C_old = dA x B_new + A_old x dB
 
@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from civicreq.operators.matrix import classify_entries
-from civicreq.streaming.versioned import VersionedTable
+from civicreq.streaming.batchlog import BatchLog
 
 CELL_SCHEMA = "matrix string, i bigint, j bigint, value double, entry_seq bigint"
-PRODUCT_SCHEMA = "i bigint, j bigint, value double, support bigint"
+DELTA_SCHEMA = "i bigint, j bigint, value double, support bigint"
 
 
 def latest_cells_stream(entries_stream: DataFrame) -> DataFrame:
@@ -55,25 +55,16 @@ def product_delta(changed: DataFrame, old_cells: DataFrame) -> DataFrame:
 
 
 def start_matrix_product(entries_stream: DataFrame, root: str, checkpoint_path: str, available_now: bool = True) -> StreamingQuery:
-    """Keep the cell table and the product table current, one version per micro-batch."""
+    """Log each batch's changed cells and the product delta they cause; both logs only grow by the batch."""
     spark = entries_stream.sparkSession
-    cells = VersionedTable(spark, f"{root}/cells", CELL_SCHEMA)
-    product = VersionedTable(spark, f"{root}/product", PRODUCT_SCHEMA)
+    cells = BatchLog(spark, f"{root}/cells", CELL_SCHEMA)
+    deltas = BatchLog(spark, f"{root}/product_deltas", DELTA_SCHEMA)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         changed = batch.select("matrix", "i", "j", "value", "entry_seq").persist()
-        old_cells = cells.read(cells.latest_version(before=batch_id))
-        delta = product_delta(changed, old_cells)
-        old_product = product.read(product.latest_version(before=batch_id))
-        touched = old_product.join(delta.select("i", "j"), ["i", "j"], "inner")
-        updated = (
-            touched.unionByName(delta)
-            .groupBy("i", "j")
-            .agg(F.sum("value").alias("value"), F.sum("support").alias("support"))
-            .where(F.col("support") > 0)
-        )
-        product.upsert(updated, ["i", "j"], batch_id)
-        cells.upsert(changed, ["matrix", "i", "j"], batch_id)
+        old_cells = cells.latest(["matrix", "i", "j"], before=batch_id)
+        deltas.write(product_delta(changed, old_cells), batch_id)
+        cells.write(changed, batch_id)
         changed.unpersist()
 
     writer = (
@@ -88,5 +79,6 @@ def start_matrix_product(entries_stream: DataFrame, root: str, checkpoint_path:
 
 
 def current_product(spark: SparkSession, root: str) -> DataFrame:
-    """``i, j, value`` of the latest committed product version."""
-    return VersionedTable(spark, f"{root}/product", PRODUCT_SCHEMA).current().select("i", "j", "value")
+    """``i, j, value``: the product deltas summed per cell, cells with a shared inner index only."""
+    summed = BatchLog(spark, f"{root}/product_deltas", DELTA_SCHEMA).summed(["i", "j"], ["value", "support"])
+    return summed.where(F.col("support") > 0).select("i", "j", "value")

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from civicreq.operators.cleaning import clean_rows
 from civicreq.functions.timestamps import hour_start, wall_clock_micros
 from civicreq.operators.reports import CREATED, TYPE, five_boroughs
-from civicreq.streaming.versioned import VersionedTable
+from civicreq.streaming.batchlog import BatchLog
 
 HOURLY_SCHEMA = "window_start timestamp_ntz, complaint_type string, n bigint"
 
@@ -42,15 +42,17 @@ def hourly_type_counts_stream(cleaned_stream: DataFrame) -> DataFrame:
     )
 
 
+HOURLY_KEYS = ("window_start", TYPE)
+
+
 def start_hourly_type_counts(
     raw_stream: DataFrame, table_root: str, checkpoint_path: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Keep the hourly type counts current in a keyed table, upserting each batch's changed counts."""
-    spark = raw_stream.sparkSession
-    table = VersionedTable(spark, table_root, HOURLY_SCHEMA)
+    """Keep the hourly type counts current: each batch logs the running counts of the keys it changed."""
+    log = BatchLog(raw_stream.sparkSession, table_root, HOURLY_SCHEMA)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch.select("window_start", TYPE, "n"), ["window_start", TYPE], batch_id)
+        log.write(batch, batch_id)
 
     writer = (
         hourly_type_counts_stream(clean_stream(raw_stream))
@@ -105,6 +107,11 @@ def start_daily_borough_counts(
     return writer.start(sink_path)
 
 
+def current_hourly_type_counts(spark: SparkSession, table_root: str) -> DataFrame:
+    """``window_start, complaint_type, n``: the latest count of every key in the hourly counts log."""
+    return BatchLog(spark, table_root, HOURLY_SCHEMA).latest(list(HOURLY_KEYS))
+
+
 def read_table(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a stream's Parquet sink as a batch table (only committed files, via the sink's log)."""
     return spark.read.schema(schema).parquet(path)

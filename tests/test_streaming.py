@@ -11,7 +11,7 @@ from civicreq.operators import matrix as mx
 from civicreq.streaming import changes as stream_changes
 from civicreq.streaming import matrix as stream_matrix
 from civicreq.streaming.sources import parquet_stream
-from civicreq.streaming.versioned import VersionedTable
+from civicreq.streaming.batchlog import BatchLog
 
 ENTRY_SCHEMA = "entry_seq bigint, tag string, i bigint, j bigint, value double"
 CHANGE_SCHEMA = (
@@ -74,16 +74,18 @@ def test_change_stream_out_of_order_and_repeated(spark):
     assert got == [(1, "Closed", "05/04/2016 09:00:00 AM", "first look", 2, t + dt.timedelta(days=3))]
 
 
-def test_versioned_table_replay_is_idempotent(spark):
-    root = tempfile.mkdtemp(prefix="versioned-")
-    table = VersionedTable(spark, root, "k bigint, v string")
-    table.upsert(spark.createDataFrame([(1, "a"), (2, "b")], "k bigint, v string"), ["k"], 0)
-    update = spark.createDataFrame([(2, "c"), (3, "d")], "k bigint, v string")
-    table.upsert(update, ["k"], 1)
-    table.upsert(update, ["k"], 1)  # the same batch replayed after a failure
-    assert sorted(tuple(r) for r in table.current().collect()) == [(1, "a"), (2, "c"), (3, "d")]
-    assert table.latest_version() == 1
-    assert os.path.isdir(os.path.join(root, "v=1"))
+def test_batch_log_replay_is_idempotent(spark):
+    root = tempfile.mkdtemp(prefix="batchlog-")
+    log = BatchLog(spark, root, "k bigint, v string, d double")
+    assert log.latest(["k"]).count() == 0
+    log.write(spark.createDataFrame([(1, "a", 1.0), (2, "b", 2.0)], "k bigint, v string, d double"), 0)
+    update = spark.createDataFrame([(2, "c", 0.5), (3, "d", 4.0)], "k bigint, v string, d double")
+    log.write(update, 1)
+    log.write(update, 1)  # the same batch replayed after a failure
+    assert sorted(tuple(r) for r in log.latest(["k"]).collect()) == [(1, "a", 1.0), (2, "c", 0.5), (3, "d", 4.0)]
+    assert sorted(tuple(r) for r in log.latest(["k"], before=1).collect()) == [(1, "a", 1.0), (2, "b", 2.0)]
+    assert sorted(tuple(r) for r in log.summed(["k"], ["d"]).collect()) == [(1, 1.0), (2, 2.5), (3, 4.0)]
+    assert os.path.isdir(os.path.join(root, "batch_id=1"))
 
 
 REQUEST_SCHEMA = (
