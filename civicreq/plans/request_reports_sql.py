@@ -9,11 +9,13 @@ rules once and every report builds on it.
 _TS = "(0[1-9]|1[0-2])/[0-9]{2}/[0-9]{4} (0[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9] (AM|PM)"
 
 
-def _parse(col: str) -> str:
+def parsed_sql(col: str) -> str:
+    """The export timestamp text ``col`` parsed, NULL unless it has the exact form."""
     return f"CASE WHEN regexp_full_match({col}, '{_TS}') THEN try_strptime({col}, '%m/%d/%Y %I:%M:%S %p') END"
 
 
-def _nul(col: str) -> str:
+def null_tokens_sql(col: str) -> str:
+    """``col`` with the reader's null tokens as NULL."""
     return f"NULLIF(NULLIF({col}, 'Unspecified'), '')"
 
 
@@ -27,7 +29,7 @@ ZIP_BOROUGH_SQL = (
     f"WHEN ({_ZIPN}) BETWEEN 11354 AND 11697 THEN 'QUEENS' END"
 )
 
-_NORMALIZE = (
+NORMALIZE_SQL = (
     "regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(complaint_type, "
     "'Street.*', 'Street Complaint', 'g'), 'Highway.*', 'Highway Complaint', 'g'), "
     "'Noise.*', 'Noise Complaint', 'g'), 'Taxi.*', 'Taxi Complaint', 'g'), 'Ferry.*', 'Ferry Complaint', 'g')"
@@ -35,15 +37,15 @@ _NORMALIZE = (
 
 PARSED_REQUESTS_CTE = f"""
 nulled AS (
-  SELECT unique_key, {_nul('agency')} AS agency, {_nul('created_date')} AS created_txt,
-    {_nul('closed_date')} AS closed_txt, {_nul('resolution_action_updated_date')} AS updated_txt,
-    {_nul('status')} AS status, {_nul('complaint_type')} AS complaint_type, {_nul('borough')} AS borough,
-    {_nul('incident_zip')} AS incident_zip, {_nul('incident_address')} AS incident_address,
-    {_nul('due_date')} AS due_date, {_nul('open_data_channel_type')} AS channel
+  SELECT unique_key, {null_tokens_sql('agency')} AS agency, {null_tokens_sql('created_date')} AS created_txt,
+    {null_tokens_sql('closed_date')} AS closed_txt, {null_tokens_sql('resolution_action_updated_date')} AS updated_txt,
+    {null_tokens_sql('status')} AS status, {null_tokens_sql('complaint_type')} AS complaint_type, {null_tokens_sql('borough')} AS borough,
+    {null_tokens_sql('incident_zip')} AS incident_zip, {null_tokens_sql('incident_address')} AS incident_address,
+    {null_tokens_sql('due_date')} AS due_date, {null_tokens_sql('open_data_channel_type')} AS channel
   FROM service_requests),
 parsed AS (
-  SELECT *, {_parse('created_txt')} AS created, {_parse('closed_txt')} AS closed0,
-    {_parse('updated_txt')} AS updated
+  SELECT *, {parsed_sql('created_txt')} AS created, {parsed_sql('closed_txt')} AS closed0,
+    {parsed_sql('updated_txt')} AS updated
   FROM nulled),
 timed AS (
   SELECT *, CAST(date_diff('day', CAST(created AS DATE), CAST(closed0 AS DATE)) AS INTEGER) AS time_to_resolve
@@ -57,7 +59,7 @@ cleaned AS (
     CASE WHEN status = 'Pending' THEN NULL
          WHEN status = 'Closed' AND closed0 < created AND updated > closed0 AND updated > created THEN updated
          ELSE closed0 END AS closed,
-    {_NORMALIZE} AS complaint_type,
+    {NORMALIZE_SQL} AS complaint_type,
     COALESCE(borough, {ZIP_BOROUGH_SQL}) AS borough
   FROM complete
   WHERE COALESCE(borough, {ZIP_BOROUGH_SQL}) IS NOT NULL),
@@ -83,16 +85,16 @@ PENDING_CLOSE_COUNTS_SQL = f"""WITH {PARSED_REQUESTS_CTE}
 SELECT status, COUNT(*) AS n, CAST(COUNT(*) FILTER (WHERE status = 'Pending') AS BIGINT) AS n_cleared FROM timed
 WHERE closed0 IS NOT NULL AND updated IS NOT NULL AND status IS NOT NULL GROUP BY status"""
 
-COMPLAINT_TYPE_MAPPING_SQL = f"""SELECT complaint_type, {_NORMALIZE} AS normalized, n FROM (
-  SELECT {_nul('complaint_type')} AS complaint_type, COUNT(*) AS n FROM service_requests GROUP BY 1)"""
+COMPLAINT_TYPE_MAPPING_SQL = f"""SELECT complaint_type, {NORMALIZE_SQL} AS normalized, n FROM (
+  SELECT {null_tokens_sql('complaint_type')} AS complaint_type, COUNT(*) AS n FROM service_requests GROUP BY 1)"""
 
-BOROUGH_IMPUTATION_SQL = f"""WITH z AS (SELECT {_nul('borough')} AS borough, {_nul('incident_zip')} AS incident_zip
+BOROUGH_IMPUTATION_SQL = f"""WITH z AS (SELECT {null_tokens_sql('borough')} AS borough, {null_tokens_sql('incident_zip')} AS incident_zip
   FROM service_requests)
 SELECT COALESCE(borough, {ZIP_BOROUGH_SQL}) AS borough,
   (borough IS NULL AND ({ZIP_BOROUGH_SQL}) IS NOT NULL) AS imputed, COUNT(*) AS n
 FROM z GROUP BY 1, 2"""
 
-UNMATCHED_ZIP_CODES_SQL = f"""WITH z AS (SELECT {_nul('borough')} AS borough, {_nul('incident_zip')} AS incident_zip
+UNMATCHED_ZIP_CODES_SQL = f"""WITH z AS (SELECT {null_tokens_sql('borough')} AS borough, {null_tokens_sql('incident_zip')} AS incident_zip
   FROM service_requests)
 SELECT incident_zip,
   CASE WHEN incident_zip IS NULL THEN 'missing' WHEN ({_ZIPN}) IS NULL THEN 'not_integer'
@@ -269,7 +271,7 @@ LEFT JOIN agencies a ON a.agency = c.agency"""
 DUE_DATE_BREACH_RATE_SQL = f"""{CLEANED_REQUESTS_CTE}
 SELECT agency, COUNT(*) AS n, CAST(COUNT(*) FILTER (WHERE closed > due) AS BIGINT) AS n_late,
   COUNT(*) FILTER (WHERE closed > due) / COUNT(*) AS late_share
-FROM (SELECT *, {_parse('due_date')} AS due FROM cleaned WHERE status = 'Closed' AND closed IS NOT NULL)
+FROM (SELECT *, {parsed_sql('due_date')} AS due FROM cleaned WHERE status = 'Closed' AND closed IS NOT NULL)
 WHERE due IS NOT NULL GROUP BY agency"""
 
 REPEAT_FILINGS_SAME_ADDRESS_SQL = f"""{CLEANED_REQUESTS_CTE}
