@@ -293,12 +293,26 @@ def year_over_year_change(cleaned: DataFrame, first_year: int = 2010, last_year:
 
 
 def yearly_trend_fit(cleaned: DataFrame, first_year: int = 2010, last_year: int = 2016) -> DataFrame:
-    """``borough, slope, intercept_2010``: least-squares line of yearly counts over full years."""
+    """``borough, slope, intercept_<first_year>``: least-squares line of yearly counts over full years.
+
+    With ``x = year - first_year`` the normal equations give slope and intercept as ratios of integer sums, so
+    each is computed exactly and rounded once.
+    """
     grid = borough_year_counts(cleaned, first_year, last_year)
-    x = (F.col("year") - F.lit(first_year)).cast("double")
-    y = F.col("n").cast("double")
-    return grid.groupBy("borough").agg(
-        F.regr_slope(y, x).alias("slope"), F.regr_intercept(y, x).alias(f"intercept_{first_year}")
+    x = (F.col("year") - F.lit(first_year)).cast("bigint")
+    sums = grid.groupBy("borough").agg(
+        F.count(F.lit(1)).alias("k"),
+        F.sum(x).alias("sx"),
+        F.sum(F.col("n")).alias("sy"),
+        F.sum(x * F.col("n")).alias("sxy"),
+        F.sum(x * x).alias("sxx"),
+    )
+    k, sx, sy, sxy, sxx = (F.col(c) for c in ("k", "sx", "sy", "sxy", "sxx"))
+    denominator = (k * sxx - sx * sx).cast("double")
+    return sums.select(
+        "borough",
+        ((k * sxy - sx * sy).cast("double") / denominator).alias("slope"),
+        ((sy * sxx - sx * sxy).cast("double") / denominator).alias(f"intercept_{first_year}"),
     )
 
 

@@ -170,7 +170,7 @@ FROM (SELECT complaint_type, COUNT(*) AS n FROM cleaned GROUP BY 1)
 ORDER BY n DESC, complaint_type ASC NULLS LAST LIMIT 10"""
 
 STATUS_SHARE_SQL = f"""{CLEANED_REQUESTS_CTE}
-SELECT status, n, 100.0 * n / SUM(n) OVER () AS pct
+SELECT status, n, CAST(100 AS DOUBLE) * n / SUM(n) OVER () AS pct
 FROM (SELECT status, COUNT(*) AS n FROM cleaned WHERE status IS NOT NULL GROUP BY 1)"""
 
 MONTHLY_SERIES_TABLE_SQL = f"""{CLEANED_REQUESTS_CTE}
@@ -208,13 +208,15 @@ SELECT borough, year, n, n / population AS per_citizen FROM grid"""
 
 YEAR_OVER_YEAR_CHANGE_SQL = f"""{CLEANED_REQUESTS_CTE}, {_BOROUGH_YEAR_GRID.format(lo=2010, hi=2018)}
 SELECT borough, year, n, prev_n,
-  CASE WHEN prev_n <> 0 THEN 100.0 * (n - prev_n) / prev_n END AS change_pct
+  CASE WHEN prev_n <> 0 THEN CAST(100 AS DOUBLE) * (n - prev_n) / prev_n END AS change_pct
 FROM (SELECT *, lag(n) OVER (PARTITION BY borough ORDER BY year) AS prev_n FROM grid)"""
 
-YEARLY_TREND_FIT_SQL = f"""{CLEANED_REQUESTS_CTE}, {_BOROUGH_YEAR_GRID.format(lo=2010, hi=2017)}
-SELECT borough, regr_slope(CAST(n AS DOUBLE), CAST(year - 2010 AS DOUBLE)) AS slope,
-  regr_intercept(CAST(n AS DOUBLE), CAST(year - 2010 AS DOUBLE)) AS intercept_2010
-FROM grid GROUP BY borough"""
+YEARLY_TREND_FIT_SQL = f"""{CLEANED_REQUESTS_CTE}, {_BOROUGH_YEAR_GRID.format(lo=2010, hi=2017)},
+s AS (SELECT borough, COUNT(*) AS k, SUM(year - 2010) AS sx, SUM(n) AS sy, SUM((year - 2010) * n) AS sxy,
+  SUM((year - 2010) * (year - 2010)) AS sxx FROM grid GROUP BY borough)
+SELECT borough, CAST(k * sxy - sx * sy AS DOUBLE) / CAST(k * sxx - sx * sx AS DOUBLE) AS slope,
+  CAST(sy * sxx - sx * sxy AS DOUBLE) / CAST(k * sxx - sx * sx AS DOUBLE) AS intercept_2010
+FROM s"""
 
 MONTHLY_BOROUGH_SERIES_SQL = f"""{CLEANED_REQUESTS_CTE}
 SELECT p.borough, CAST(m.range AS DATE) AS month_start, CAST(COALESCE(c.n, 0) AS BIGINT) AS n
@@ -249,7 +251,7 @@ c AS (SELECT complaint_type, CAST(month(created) AS INTEGER) AS month, COUNT(*)
 g AS (SELECT t.complaint_type, CAST(m.range AS INTEGER) AS month, CAST(COALESCE(c.n, 0) AS BIGINT) AS n
       FROM (SELECT DISTINCT complaint_type FROM c) t CROSS JOIN range(1, 13) m
       LEFT JOIN c ON c.complaint_type = t.complaint_type AND c.month = m.range)
-SELECT complaint_type, month, n, n / (SUM(n) OVER (PARTITION BY complaint_type) / 12.0) AS index FROM g"""
+SELECT complaint_type, month, n, n / (SUM(n) OVER (PARTITION BY complaint_type) / CAST(12 AS DOUBLE)) AS index FROM g"""
 
 RESOLUTION_DAYS_BY_TYPE_SQL = f"""{CLEANED_REQUESTS_CTE}
 SELECT complaint_type, COUNT(*) AS n, COUNT(time_to_resolve) AS n_timed, AVG(time_to_resolve) AS avg_days,
@@ -290,7 +292,7 @@ def missing_value_profile_sql(columns: list[tuple[str, bool]]) -> str:
         pred = f"{name} IS NULL" + (f" OR {name} IN {_MISSING_TOKENS}" if is_text else "")
         parts.append(
             f"SELECT '{name}' AS column_name, COUNT(*) AS n_rows, CAST(COUNT(*) FILTER (WHERE {pred}) AS BIGINT) AS n_missing,"
-            f" 100.0 * COUNT(*) FILTER (WHERE {pred}) / COUNT(*) AS missing_pct FROM service_requests"
+            f" CAST(100 AS DOUBLE) * COUNT(*) FILTER (WHERE {pred}) / COUNT(*) AS missing_pct FROM service_requests"
         )
     return "\nUNION ALL\n".join(parts)
 
