@@ -7,8 +7,8 @@
     python -m civicreq dedupe  --input <raw export> --output <folder>
 
 Inputs are Parquet unless ``--csv`` (raw export) or ``--text`` (``tag,i,j,value`` lines) says otherwise. The
-session comes from the environment (``spark-submit`` settings); jobs that checkpoint use the session's
-``spark.checkpoint.dir``.
+session comes from the environment (``spark-submit`` settings) with the web UI off; jobs that checkpoint use the
+session's ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -48,7 +48,12 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: list[str] | None = None) -> dict:
     args = _parser().parse_args(argv)
-    spark = SparkSession.builder.appName(f"civicreq-{args.job}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"civicreq-{args.job}")
+        .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+        .getOrCreate()
+    )
     if args.job == "clean":
         from civicreq.plans.cleaning_jobs import run_cleaning_job
 
