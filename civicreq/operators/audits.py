@@ -34,7 +34,7 @@ def resolution_days(raw: DataFrame) -> DataFrame:
 
 def inverted_close_repairs(raw: DataFrame) -> DataFrame:
     """``unique_key, created, old_closed, new_closed`` for every row whose close date the cleaning repairs."""
-    complete = drop_incomplete(parse_timestamps(read_null_tokens(raw.select("unique_key", "status", CREATED, CLOSED, UPDATED))))
+    complete = drop_incomplete(read_null_tokens(parse_timestamps(raw.select("unique_key", "status", CREATED, CLOSED, UPDATED))))
     return complete.where(repair_condition()).select(
         "unique_key", F.col(CREATED).alias("created"), F.col(CLOSED).alias("old_closed"), F.col(UPDATED).alias("new_closed")
     )
@@ -42,7 +42,7 @@ def inverted_close_repairs(raw: DataFrame) -> DataFrame:
 
 def pending_close_clearing(raw: DataFrame) -> DataFrame:
     """``status, n, n_cleared`` over complete rows: how many close dates the Pending rule clears."""
-    complete = drop_incomplete(parse_timestamps(read_null_tokens(raw.select("status", CREATED, CLOSED, UPDATED))))
+    complete = drop_incomplete(read_null_tokens(parse_timestamps(raw.select("status", CREATED, CLOSED, UPDATED))))
     return complete.groupBy("status").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("status") == "Pending").alias("n_cleared")
     )

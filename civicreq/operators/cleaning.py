@@ -123,8 +123,13 @@ def require_borough(df: DataFrame, col: str = "borough") -> DataFrame:
 
 
 def parsed_rows(raw: DataFrame, backfill: bool = False) -> DataFrame:
-    """Rules 1-4: null tokens read, dates parsed, optional back-fill and ``time_to_resolve``. Keeps every row."""
-    df = parse_timestamps(read_null_tokens(raw))
+    """Rules 1-4: null tokens read, dates parsed, optional back-fill and ``time_to_resolve``. Keeps every row.
+
+    Dates are parsed from the raw text first: a null token never parses, so the result is the same, and the
+    parse does not carry the token check inside each of its substrings. The text columns that remain are
+    then read with the null tokens.
+    """
+    df = read_null_tokens(parse_timestamps(raw))
     if backfill:
         df = backfill_closed(df)
     return add_resolution_days(df)
