@@ -35,18 +35,9 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
-@pytest.fixture(scope="session")
-def sf_small(data_root) -> str:
-    return os.path.join(data_root, "sf0.001")
-
-
-@pytest.fixture(scope="session")
-def sf_medium(data_root) -> str:
-    return os.path.join(data_root, "sf0.01")
-
-
-@pytest.fixture(scope="session")
-def odd_dir(data_root) -> str:
-    return os.path.join(os.path.dirname(data_root.rstrip("/")), "odd") if not os.path.isdir(
-        os.path.join(data_root, "odd")
-    ) else os.path.join(data_root, "odd")
+def table_folder(data_root: str, name: str) -> str:
+    """A folder of test tables under ``TEST_DATA_DIR``; tests on a folder that is not there are skipped."""
+    path = os.path.join(data_root, name)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {name} tables under {data_root}")
+    return path

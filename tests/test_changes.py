@@ -11,6 +11,7 @@ from civicreq.operators import changes as ch
 from civicreq.plans import change_jobs as cj
 from civicreq.plans import change_jobs_sql as sql
 from tests.oracle import assert_same_rows
+from tests.conftest import table_folder
 
 CASES = [
     (cj.exact_duplicate_requests, sql.EXACT_DUPLICATE_REQUESTS_SQL),
@@ -24,7 +25,7 @@ CASES = [
 @pytest.mark.parametrize("job,expected_sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_matches_expected_sql(spark, data_root, folder, job, expected_sql):
-    data_dir = os.path.join(data_root, folder)
+    data_dir = table_folder(data_root, folder)
     assert_same_rows(job(spark, data_dir), data_dir, expected_sql)
 
 
@@ -59,7 +60,7 @@ def test_changes_apply_in_time_order_not_arrival_order(spark):
 
 
 def test_change_dedupe_is_replay_safe(spark, data_root):
-    changes = spark.read.parquet(os.path.join(data_root, "odd", "request_changes.parquet"))
+    changes = spark.read.parquet(os.path.join(table_folder(data_root, "odd"), "request_changes.parquet"))
     once = sorted(tuple(r) for r in ch.dedupe_changes(changes).collect())
     twice = sorted(tuple(r) for r in ch.dedupe_changes(changes.unionByName(changes)).collect())
     assert once == twice
@@ -67,7 +68,7 @@ def test_change_dedupe_is_replay_safe(spark, data_root):
 
 
 def test_state_merge_rerun_changes_nothing(spark, data_root, tmp_path):
-    d = os.path.join(data_root, "odd")
+    d = table_folder(data_root, "odd")
     out = str(tmp_path / "state")
     args = (spark, os.path.join(d, "service_requests.parquet"), os.path.join(d, "request_changes.parquet"), out)
     first = sorted(tuple(r) for r in spark.read.parquet(cj.run_state_merge(*args).state_path).collect())

@@ -14,6 +14,7 @@ from civicreq.operators import reports
 from civicreq.operators.cleaning import clean_requests, clean_rows, cleaning_rejects
 from civicreq.operators.profile import missing_value_profile, sparse_column_decision
 from civicreq.sources.cleaned import read_cleaned, read_raw_csv, write_cleaned
+from tests.conftest import table_folder
 
 # Made-up export rows covering the repair, imputation and normalisation rules.
 EXPORT_CSV = """Id,Created Date,Closed Date,Resolution Action Updated Date,Status,Complaint Type,Borough,Incident Zip,Location,Park Borough
@@ -211,7 +212,7 @@ def test_hour_buckets_and_event_time_ignore_the_session_zone(spark):
 
 
 def test_report_output_order(spark, data_root):
-    raw = spark.read.parquet(os.path.join(data_root, "odd", "service_requests.parquet"))
+    raw = spark.read.parquet(os.path.join(table_folder(data_root, "odd"), "service_requests.parquet"))
     cleaned = clean_rows(raw)
     years = [r.year for r in reports.yearly_counts(cleaned).collect()]
     known = [y for y in years if y is not None]

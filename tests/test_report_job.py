@@ -8,10 +8,11 @@ from civicreq.operators.cleaning import clean_rows
 from civicreq.plans.report_job import REPORTS, run_report_job
 from civicreq.sources.workspace import new_work_dir
 from tests.oracle import normalise
+from tests.conftest import table_folder
 
 
 def test_cube_reports_equal_row_reports(spark, data_root):
-    data_dir = os.path.join(data_root, "odd")
+    data_dir = table_folder(data_root, "odd")
     requests = os.path.join(data_dir, "service_requests.parquet")
     written = run_report_job(spark, requests, new_work_dir(spark, "report-test"))
     cleaned = clean_rows(spark.read.parquet(requests))

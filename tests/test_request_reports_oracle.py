@@ -9,6 +9,7 @@ import pytest
 from civicreq.plans import cleaning_jobs as cj
 from civicreq.plans import request_reports as rr
 from civicreq.plans import request_reports_sql as sql
+from tests.conftest import table_folder
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -61,7 +62,5 @@ CASES = [
 @pytest.mark.parametrize("job,expected_sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_matches_expected_sql(spark, data_root, folder, job, expected_sql):
-    data_dir = os.path.join(data_root, folder)
-    if not os.path.isdir(data_dir):
-        data_dir = os.path.join(os.path.dirname(data_root.rstrip("/")), folder)
+    data_dir = table_folder(data_root, folder)
     assert_same_rows(job(spark, data_dir), data_dir, expected_sql)

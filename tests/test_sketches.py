@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from civicreq.operators.cleaning import clean_rows
 from civicreq.operators.sketches import heavy_hitters
 from civicreq.plans import request_reports as rr
+from tests.conftest import table_folder
 
 
 def test_distinct_addresses_within_five_percent(spark, data_root):
@@ -25,7 +26,7 @@ def test_distinct_addresses_within_five_percent(spark, data_root):
 
 
 def test_heavy_hitters_bounds(spark, data_root):
-    data_dir = os.path.join(data_root, "odd")
+    data_dir = table_folder(data_root, "odd")
     cleaned = clean_rows(spark.read.parquet(os.path.join(data_dir, "service_requests.parquet")))
     got = {r.complaint_type: r.n_est for r in rr.approx_top_complaint_types(spark, data_dir).collect()}
     exact = {r.complaint_type: r.n for r in cleaned.where(F.col("complaint_type").isNotNull())
