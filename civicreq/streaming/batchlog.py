@@ -1,14 +1,17 @@
 """An append-only table of micro-batch outputs, read as the latest row per key or as summed deltas.
 
 Parquet has no MERGE, and rewriting a whole keyed table on every micro-batch would cost the table's size per
-batch. Instead each batch writes only its own rows, into ``<root>/batch_id=<n>``; a batch that is replayed after
-a failure overwrites the same folder, so it never counts twice. Readers fold the log:
+batch. Instead each batch writes only its own rows, into ``<root>/log/batch_id=<n>``; a batch that is replayed
+after a failure overwrites the same folder, so it never counts twice. Readers fold the log:
 
 * ``latest(keys)`` - the row from the highest batch per key (for running aggregates emitted in update mode);
 * ``summed(keys, columns)`` - sums per key (for deltas).
 
-``before=n`` reads the state as it was before batch ``n``, which is what a replayed batch must see. Partition
-pruning on ``batch_id`` keeps that read to the earlier folders.
+``before=n`` reads the state as it was before batch ``n``, which is what a replayed batch must see.
+
+``compact`` folds everything up to a batch into a snapshot (``<root>/snapshots/through=<n>``). Reads start from
+the newest snapshot below their bound and add only later batches, which partition pruning on ``batch_id`` reaches
+without opening the older folders, so read cost stays bounded by the keys plus the batches since the snapshot.
 """
 
 from __future__ import annotations
@@ -29,22 +32,39 @@ class BatchLog:
         self.root = root.rstrip("/")
         self.schema = spark.createDataFrame([], schema).schema
 
+    def _with(self, column: str) -> StructType:
+        return StructType([*self.schema.fields, StructField(column, LongType(), False)])
+
+    def _read_or_empty(self, path: str, schema: StructType) -> DataFrame:
+        try:
+            return self.spark.read.schema(schema).parquet(path)
+        except AnalysisException:
+            return self.spark.createDataFrame([], schema)
+
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store one batch's rows, replacing an earlier attempt of the same batch."""
         rows.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(
-            f"{self.root}/batch_id={batch_id}"
+            f"{self.root}/log/batch_id={batch_id}"
         )
 
+    def snapshot_through(self, before: int | None = None) -> int | None:
+        """The newest snapshot's last folded batch, below ``before`` when given (a small action)."""
+        snaps = self._read_or_empty(f"{self.root}/snapshots", self._with("through"))
+        if before is not None:
+            snaps = snaps.where(F.col("through") < F.lit(before))
+        return snaps.agg(F.max("through")).first()[0]
+
     def read(self, before: int | None = None) -> DataFrame:
-        """All logged rows with their ``batch_id``, optionally only from batches before ``before``."""
-        schema = StructType([*self.schema.fields, StructField("batch_id", LongType(), False)])
-        try:
-            log = self.spark.read.schema(schema).parquet(self.root)
-        except AnalysisException:
-            return self.spark.createDataFrame([], schema)
+        """Logged rows with their ``batch_id``: the newest usable snapshot (as one batch) plus later batches."""
+        log = self._read_or_empty(f"{self.root}/log", self._with("batch_id"))
         if before is not None:
             log = log.where(F.col("batch_id") < F.lit(before))
-        return log
+        through = self.snapshot_through(before)
+        if through is None:
+            return log
+        snap = self._read_or_empty(f"{self.root}/snapshots", self._with("through"))
+        snap = snap.where(F.col("through") == F.lit(through)).withColumnRenamed("through", "batch_id")
+        return snap.unionByName(log.where(F.col("batch_id") > F.lit(through)))
 
     def latest(self, keys: Sequence[str], before: int | None = None) -> DataFrame:
         """Per key, the row written by the highest batch."""
@@ -55,3 +75,20 @@ class BatchLog:
     def summed(self, keys: Sequence[str], columns: Sequence[str], before: int | None = None) -> DataFrame:
         """Per key, the sum of each of ``columns`` over all batches."""
         return self.read(before).groupBy(*keys).agg(*[F.sum(c).alias(c) for c in columns])
+
+    def compact(self, folded: DataFrame, through: int) -> None:
+        """Store ``folded`` (the log read as ``latest`` or ``summed`` before ``through + 1``) as a snapshot.
+
+        Rewriting the same snapshot on a replay gives the same rows, so compaction is idempotent too.
+        """
+        folded.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(
+            f"{self.root}/snapshots/through={through}"
+        )
+
+    def compact_latest(self, keys: Sequence[str], through: int) -> None:
+        """Snapshot of the latest row per key over batches up to ``through``."""
+        self.compact(self.latest(keys, before=through + 1), through)
+
+    def compact_summed(self, keys: Sequence[str], columns: Sequence[str], through: int) -> None:
+        """Snapshot of the per-key sums over batches up to ``through``."""
+        self.compact(self.summed(keys, columns, before=through + 1), through)

@@ -35,11 +35,22 @@ def change_summary_stream(changes_stream: DataFrame) -> DataFrame:
     )
 
 
-def start_request_state(changes_stream: DataFrame, table_root: str, checkpoint_path: str, available_now: bool = True) -> StreamingQuery:
-    """Log each batch's changed key summaries; the keyed table is the latest summary per key."""
+def start_request_state(
+    changes_stream: DataFrame,
+    table_root: str,
+    checkpoint_path: str,
+    available_now: bool = True,
+    compact_every: int = 50,
+) -> StreamingQuery:
+    """Log each batch's changed key summaries; the keyed table is the latest summary per key.
+
+    Every ``compact_every`` batches the log is folded into a snapshot first.
+    """
     log = BatchLog(changes_stream.sparkSession, table_root, SUMMARY_SCHEMA)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            log.compact_latest(["unique_key"], batch_id - 1)
         rows = batch.select(
             "unique_key", "n_changes", "last_changed_at", "deleted",
             *[F.col(f"pick_{c}.v").alias(f"new_{c}") for c in CHANGE_FIELDS],

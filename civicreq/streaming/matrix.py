@@ -54,13 +54,25 @@ def product_delta(changed: DataFrame, old_cells: DataFrame) -> DataFrame:
     return part_a.unionByName(part_b).groupBy("i", "j").agg(F.sum("dc").alias("value"), F.sum("ds").alias("support"))
 
 
-def start_matrix_product(entries_stream: DataFrame, root: str, checkpoint_path: str, available_now: bool = True) -> StreamingQuery:
-    """Log each batch's changed cells and the product delta they cause; both logs only grow by the batch."""
+def start_matrix_product(
+    entries_stream: DataFrame,
+    root: str,
+    checkpoint_path: str,
+    available_now: bool = True,
+    compact_every: int = 50,
+) -> StreamingQuery:
+    """Log each batch's changed cells and the product delta they cause; both logs only grow by the batch.
+
+    Every ``compact_every`` batches both logs are folded into snapshots first.
+    """
     spark = entries_stream.sparkSession
     cells = BatchLog(spark, f"{root}/cells", CELL_SCHEMA)
     deltas = BatchLog(spark, f"{root}/product_deltas", DELTA_SCHEMA)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            cells.compact_latest(["matrix", "i", "j"], batch_id - 1)
+            deltas.compact_summed(["i", "j"], ["value", "support"], batch_id - 1)
         changed = batch.select("matrix", "i", "j", "value", "entry_seq").persist()
         old_cells = cells.latest(["matrix", "i", "j"], before=batch_id)
         deltas.write(product_delta(changed, old_cells), batch_id)

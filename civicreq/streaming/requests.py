@@ -46,12 +46,21 @@ HOURLY_KEYS = ("window_start", TYPE)
 
 
 def start_hourly_type_counts(
-    raw_stream: DataFrame, table_root: str, checkpoint_path: str, available_now: bool = True
+    raw_stream: DataFrame,
+    table_root: str,
+    checkpoint_path: str,
+    available_now: bool = True,
+    compact_every: int = 50,
 ) -> StreamingQuery:
-    """Keep the hourly type counts current: each batch logs the running counts of the keys it changed."""
+    """Keep the hourly type counts current: each batch logs the running counts of the keys it changed.
+
+    Every ``compact_every`` batches the log is folded into a snapshot first.
+    """
     log = BatchLog(raw_stream.sparkSession, table_root, HOURLY_SCHEMA)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            log.compact_latest(list(HOURLY_KEYS), batch_id - 1)
         log.write(batch, batch_id)
 
     writer = (

@@ -40,7 +40,7 @@ def test_matrix_stream_replacements_across_batches(spark):
         _land(spark, work, n, rows, ENTRY_SCHEMA)
         everything += rows
         stream = parquet_stream(spark, f"{work}/landing/chunk-*", ENTRY_SCHEMA, files_per_batch=1)
-        _run(stream_matrix.start_matrix_product(stream, f"{work}/state", f"{work}/checkpoint"))
+        _run(stream_matrix.start_matrix_product(stream, f"{work}/state", f"{work}/checkpoint", compact_every=2))
         got = sorted(tuple(r) for r in stream_matrix.current_product(spark, f"{work}/state").collect())
         entries = spark.createDataFrame(everything, ENTRY_SCHEMA)
         want = sorted(tuple(r) for r in mx.matmul(mx.matrix_cells(entries, "A"), mx.matrix_cells(entries, "B")).collect())
@@ -67,7 +67,7 @@ def test_change_stream_out_of_order_and_repeated(spark):
         _land(spark, work, n, rows, CHANGE_SCHEMA)
         everything += rows
     stream = parquet_stream(spark, f"{work}/landing/chunk-*", CHANGE_SCHEMA, files_per_batch=1)
-    _run(stream_changes.start_request_state(stream, f"{work}/state", f"{work}/checkpoint"))
+    _run(stream_changes.start_request_state(stream, f"{work}/state", f"{work}/checkpoint", compact_every=2))
     got = sorted(tuple(r) for r in stream_changes.current_state_from_table(spark, raw, f"{work}/state").collect())
     want = sorted(tuple(r) for r in ch.current_state(raw, spark.createDataFrame(everything, CHANGE_SCHEMA)).collect())
     assert got == want
@@ -85,7 +85,18 @@ def test_batch_log_replay_is_idempotent(spark):
     assert sorted(tuple(r) for r in log.latest(["k"]).collect()) == [(1, "a", 1.0), (2, "c", 0.5), (3, "d", 4.0)]
     assert sorted(tuple(r) for r in log.latest(["k"], before=1).collect()) == [(1, "a", 1.0), (2, "b", 2.0)]
     assert sorted(tuple(r) for r in log.summed(["k"], ["d"]).collect()) == [(1, 1.0), (2, 2.5), (3, 4.0)]
-    assert os.path.isdir(os.path.join(root, "batch_id=1"))
+    assert os.path.isdir(os.path.join(root, "log", "batch_id=1"))
+    log.compact_latest(["k"], 1)
+    log.write(spark.createDataFrame([(1, "e", 3.0)], "k bigint, v string, d double"), 2)
+    assert sorted(tuple(r) for r in log.latest(["k"]).collect()) == [(1, "e", 3.0), (2, "c", 0.5), (3, "d", 4.0)]
+    assert sorted(tuple(r) for r in log.latest(["k"], before=2).collect()) == [(1, "a", 1.0), (2, "c", 0.5), (3, "d", 4.0)]
+    assert sorted(tuple(r) for r in log.latest(["k"], before=1).collect()) == [(1, "a", 1.0), (2, "b", 2.0)]
+    sums = BatchLog(spark, tempfile.mkdtemp(prefix="batchlog-sum-"), "k bigint, d double")
+    for batch in range(4):
+        sums.write(spark.createDataFrame([(1, 1.0), (batch, 0.5)], "k bigint, d double"), batch)
+        if batch == 1:
+            sums.compact_summed(["k"], ["d"], 1)
+    assert sorted(tuple(r) for r in sums.summed(["k"], ["d"]).collect()) == [(0, 0.5), (1, 4.5), (2, 0.5), (3, 0.5)]
 
 
 REQUEST_SCHEMA = (
