@@ -94,7 +94,7 @@ SELECT COALESCE(borough, {ZIP_BOROUGH_SQL}) AS borough,
   (borough IS NULL AND ({ZIP_BOROUGH_SQL}) IS NOT NULL) AS imputed, COUNT(*) AS n
 FROM z GROUP BY 1, 2"""
 
-UNMATCHED_ZIP_CODES_SQL = f"""WITH z AS (SELECT {null_tokens_sql('borough')} AS borough, {null_tokens_sql('incident_zip')} AS incident_zip
+UNMATCHED_ZIP_CODES_SQL = f"""WITH z AS (SELECT {null_tokens_sql('borough')} AS borough, incident_zip
   FROM service_requests)
 SELECT incident_zip,
   CASE WHEN incident_zip IS NULL THEN 'missing' WHEN ({_ZIPN}) IS NULL THEN 'not_integer'
