@@ -6,6 +6,8 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
+
 from civicreq.operators import changes as ch
 from civicreq.operators import matrix as mx
 from civicreq.streaming import changes as stream_changes
@@ -48,7 +50,8 @@ def test_matrix_stream_replacements_across_batches(spark):
     assert (0, 0, 8.0) in got  # 10 * 0 + 2 * 4 after both replacements
 
 
-def test_change_stream_out_of_order_and_repeated(spark):
+@pytest.mark.parametrize("max_delay", [None, "30 days"])
+def test_change_stream_out_of_order_and_repeated(spark, max_delay):
     work = tempfile.mkdtemp(prefix="change-stream-")
     t = dt.datetime(2016, 5, 1, 12)
     raw = spark.createDataFrame(
@@ -67,7 +70,8 @@ def test_change_stream_out_of_order_and_repeated(spark):
         _land(spark, work, n, rows, CHANGE_SCHEMA)
         everything += rows
     stream = parquet_stream(spark, f"{work}/landing/chunk-*", CHANGE_SCHEMA, files_per_batch=1)
-    _run(stream_changes.start_request_state(stream, f"{work}/state", f"{work}/checkpoint", compact_every=2))
+    _run(stream_changes.start_request_state(stream, f"{work}/state", f"{work}/checkpoint", compact_every=2,
+                                            max_delay=max_delay))
     got = sorted(tuple(r) for r in stream_changes.current_state_from_table(spark, raw, f"{work}/state").collect())
     want = sorted(tuple(r) for r in ch.current_state(raw, spark.createDataFrame(everything, CHANGE_SCHEMA)).collect())
     assert got == want
