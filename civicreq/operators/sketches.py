@@ -33,7 +33,8 @@ def _misra_gries(counter_limit: int, column: str):
     """Per-task Misra-Gries summary over Arrow batches of one column.
 
     Keeps at most ``counter_limit`` counters; each reduction subtracts the (limit+1)-th largest count, so every
-    kept count undercounts its value by at most (rows seen) / (limit + 1). Emits the counters and one total row.
+    kept count undercounts its value by at most (rows seen) / (limit + 1). NULL is counted in the total but
+    never as a value. Emits the counters and one total row.
     """
 
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -55,7 +56,7 @@ def _misra_gries(counter_limit: int, column: str):
 
 
 def heavy_hitters(df: DataFrame, column: str, min_share: float = 0.01, max_error_share: float = 0.001) -> DataFrame:
-    """``<column>, n_est``: every value with at least ``min_share`` of the non-NULL rows, in one pass.
+    """``<column>, n_est``: every non-NULL value with at least ``min_share`` of all rows, in one pass.
 
     Each task keeps a Misra-Gries summary of ``ceil(1 / max_error_share)`` counters; summaries are summed per
     value (a mergeable summary), so each estimate is a lower bound within ``max_error_share`` of the total.
@@ -66,7 +67,7 @@ def heavy_hitters(df: DataFrame, column: str, min_share: float = 0.01, max_error
 
     checkpoint_root(df.sparkSession)
     limit = int(math.ceil(1.0 / max_error_share))
-    values = df.select(F.col(column).alias("value")).where(F.col("value").isNotNull())
+    values = df.select(F.col(column).alias("value"))
     summaries = values.mapInPandas(_misra_gries(limit, "value"), "value string, n long, is_total boolean")
     merged = summaries.groupBy("value", "is_total").agg(F.sum("n").alias("n")).checkpoint()
     total = merged.where("is_total").agg(F.sum("n")).first()[0] or 0
