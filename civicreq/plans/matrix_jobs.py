@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,14 +33,19 @@ def run_matrix_job(spark: SparkSession, entries_path: str, output_path: str, sal
     """
     entries = spark.read.parquet(entries_path)
     invalid_path = f"{output_path}/invalid_entries"
-    mx.classify_entries(entries).where(~F.col("valid")).write.mode("overwrite").parquet(invalid_path)
     quality_path = f"{output_path}/quality"
-    mx.entry_quality(entries).write.mode("overwrite").parquet(quality_path)
+    product_path = f"{output_path}/product"
+    product = mx.matmul(mx.matrix_cells(entries, mx.MATRIX_A), mx.matrix_cells(entries, mx.MATRIX_B), salts)
+    writes = [
+        (mx.classify_entries(entries).where(~F.col("valid")), invalid_path),
+        (mx.entry_quality(entries), quality_path),
+        (product, product_path),
+    ]
+    # The three outputs are independent jobs; submitting them together lets their tasks share the cluster.
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        list(pool.map(lambda item: item[0].write.mode("overwrite").parquet(item[1]), writes))
     quality = spark.read.parquet(quality_path)
     n_invalid = quality.where(F.col("outcome") == "invalid").agg(F.sum("n")).first()[0] or 0
-    product = mx.matmul(mx.matrix_cells(entries, mx.MATRIX_A), mx.matrix_cells(entries, mx.MATRIX_B), salts)
-    product_path = f"{output_path}/product"
-    product.write.mode("overwrite").parquet(product_path)
     text_path = f"{output_path}/text"
     mx.format_lines(spark.read.parquet(product_path)).write.mode("overwrite").text(text_path)
     return MatrixRun(product_path, text_path, quality_path, invalid_path, int(n_invalid))
