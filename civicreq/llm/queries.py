@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicreq.llm import byte_bpe, language_id
+from civicreq.llm import byte_bpe, language_id, similarity_join, source_mixing
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -39,3 +39,25 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2(F.encode("text", "UTF-8"), 256).alias("decoded_sha256"),
     )
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class of near copies and number of links of every document, at a similarity of 0.8 over five-word n-grams."""
+    return similarity_join.similar_classes(read(spark, data_dir, "documents"))
+
+
+#: Share of tokens that each domain of documents should have in a training mixture.
+DOMAIN_TARGETS = {"good": 0.90, "low": 0.08, "toxic": 0.02}
+
+
+def labelled_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``doc_id`` and ``domain`` of the labelled documents: toxic, or else of good or low quality."""
+    quality = F.when(F.col("quality") == 1, "good").when(F.col("quality") == 0, "low")
+    return read(spark, data_dir, "labels").select("doc_id", F.when(F.col("toxic") == 1, "toxic").otherwise(quality).alias("domain"))
+
+
+def document_mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rate at which to use every document so that quality domains meet their target weights."""
+    rates = source_mixing.mixing_rates(
+        read(spark, data_dir, "documents"), labelled_domains(spark, data_dir), DOMAIN_TARGETS)
+    return rates.select("doc_id", "tokens", *[F.col("shares")[i].alias(f"{name}_share") for i, name in enumerate(DOMAIN_TARGETS)], "rate")

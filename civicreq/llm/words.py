@@ -92,11 +92,11 @@ def hash_ngrams(words: Words, size: int, texts: int) -> tuple[np.ndarray, np.nda
     if len(short):
         extra = []
         for i in short:
-            value = np.uint64(counts[i])
-            for h in hashes[firsts[i] : firsts[i] + counts[i]]:
-                value = mix(np.array([value + h]))[0]
+            value = np.array([counts[i]], np.uint64)
+            for place in range(firsts[i], firsts[i] + counts[i]):
+                value = mix(value + hashes[place : place + 1])
             extra.append(value)
-        grams = np.concatenate([grams, np.array(extra, np.uint64)])
+        grams = np.concatenate([grams, *extra])
         owner = np.concatenate([owner, short])
         order = np.argsort(owner, kind="stable")
         grams, owner = grams[order], owner[order]
