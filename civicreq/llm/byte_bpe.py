@@ -25,8 +25,8 @@ from civicreq.llm.batches import with_columns
 
 #: How byte-level tokenizers split a text into pieces before merging.
 PIECE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Distinct chunks of text that a Python worker remembers before it starts afresh.
-REMEMBERED_CHUNKS = 700_000
+#: Distinct chunks of text that a task remembers before it starts afresh.
+REMEMBERED_CHUNKS = 400_000
 
 
 def printable_bytes() -> dict[str, int]:
@@ -183,9 +183,9 @@ def merge_pairs(new: list[str], vocabulary: Vocabulary) -> tuple[np.ndarray, np.
 
 
 @lru_cache(maxsize=1)
-def encoder_for(content: str) -> Encoder:
-    """The encoder for a tokenizer; the tasks that one Python worker runs in turn share what it remembers."""
-    return Encoder(Vocabulary(content))
+def load_vocabulary(content: str) -> Vocabulary:
+    """The vocabulary in a ``tokenizer.json``; the tasks that one Python worker runs in turn share it."""
+    return Vocabulary(content)
 
 
 def read_tokenizer(path: str) -> str:
@@ -204,7 +204,7 @@ def encode(df: DataFrame, tokenizer: str, text: str = "text", ids: str = "token_
     shared = df.sparkSession.sparkContext.broadcast(tokenizer)
 
     def make():
-        encoder = encoder_for(shared.value)
+        encoder = Encoder(load_vocabulary(shared.value))
 
         def compute(texts: pa.Array) -> list[pa.Array]:
             found, bounds = encoder.encode(texts.to_pylist())
@@ -212,7 +212,7 @@ def encode(df: DataFrame, tokenizer: str, text: str = "text", ids: str = "token_
 
         return compute
 
-    return with_columns(df, text, [StructField(ids, ArrayType(IntegerType()))], make)
+    return with_columns(df, text, [StructField(ids, ArrayType(IntegerType()))], make, limit=2 << 20)
 
 
 def decode(df: DataFrame, tokenizer: str, ids: str = "token_ids", text: str = "text") -> DataFrame:
@@ -224,7 +224,7 @@ def decode(df: DataFrame, tokenizer: str, ids: str = "token_ids", text: str = "t
     shared = df.sparkSession.sparkContext.broadcast(tokenizer)
 
     def make():
-        token_bytes = pa.array(encoder_for(shared.value).vocabulary.token_bytes, pa.binary())
+        token_bytes = pa.array(load_vocabulary(shared.value).token_bytes, pa.binary())
 
         def compute(rows: pa.Array) -> list[pa.Array]:
             rows = pc.fill_null(rows, pa.scalar([], rows.type))

@@ -126,6 +126,19 @@ def score_words(model: LanguageModel, words: Words) -> np.ndarray:
     return scores
 
 
+def scored_words(model: LanguageModel, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For each word of the texts: index of its text, where it begins and ends there, and its scores."""
+    found, first = [], 0
+    for piece in pieces(pa.RecordBatch.from_arrays([texts], ["text"]), "text", limit=1 << 20):
+        words = find_words(piece.column(0).to_pylist(), digits=False)
+        begins = words.begins[words.text]
+        found.append(((words.text + first).astype(np.int32), (words.starts - begins).astype(np.int32),
+                      (words.ends - begins).astype(np.int32), score_words(model, words)))
+        first += piece.num_rows
+    owner, begin, end, scores = (np.concatenate(column) for column in zip(*found, strict=True))
+    return owner, begin, end, scores
+
+
 def best_labels(scores: np.ndarray, counts: np.ndarray, penalty: float) -> np.ndarray:
     """Language of each word by Viterbi; ``counts`` has the number of words of each text, all texts end to end.
 
@@ -177,25 +190,22 @@ def identify(df: DataFrame, model: LanguageModel, text: str = "text", penalty: f
         names = pa.array([*model.languages, UNDETERMINED])
 
         def compute(texts: pa.Array) -> list[pa.Array]:
-            words = find_words(texts.to_pylist(), digits=False)
-            scores = score_words(model, words)
-            counts = np.bincount(words.text, minlength=len(texts))
+            owner, begin, end, scores = scored_words(model, texts)
+            counts = np.bincount(owner, minlength=len(texts))
             labels = best_labels(scores, counts, penalty)
             letters = np.zeros((len(texts), len(model.languages)))
-            lengths = (words.ends - words.starts) * scores.any(axis=1)
-            np.add.at(letters, (words.text, labels), lengths)
-            total = np.bincount(words.text, words.ends - words.starts, minlength=len(texts))
+            np.add.at(letters, (owner, labels), (end - begin) * scores.any(axis=1))
+            total = np.bincount(owner, end - begin, minlength=len(texts))
             top = np.where(counts > 0, letters.argmax(axis=1), len(model.languages))
             share = letters.max(axis=1) / np.maximum(total, 1)
             new = np.ones(len(labels), bool)
-            new[1:] = (labels[1:] != labels[:-1]) | (words.text[1:] != words.text[:-1])
+            new[1:] = (labels[1:] != labels[:-1]) | (owner[1:] != owner[:-1])
             first = np.flatnonzero(new)
             last = np.append(first[1:], len(labels))[: len(first)] - 1
-            begins = words.begins[words.text[first]]
             spans = pa.StructArray.from_arrays(
-                [pa.array(words.starts[first] - begins, pa.int32()), pa.array(words.ends[last] - begins, pa.int32()),
-                 names.take(pa.array(labels[first]))], names=["begin", "end", "lang"])
-            bounds = np.searchsorted(words.text[first], np.arange(len(texts) + 1))
+                [pa.array(begin[first]), pa.array(end[last]), names.take(pa.array(labels[first]))],
+                names=["begin", "end", "lang"])
+            bounds = np.searchsorted(owner[first], np.arange(len(texts) + 1))
             return [names.take(pa.array(top)), pa.array(share),
                     pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), spans)]
 

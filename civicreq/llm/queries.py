@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicreq.llm import byte_bpe, language_id, similarity_join, source_mixing
+from civicreq.llm import byte_bpe, fingerprints, language_id, similarity_join, source_mixing
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -61,3 +61,12 @@ def document_mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     rates = source_mixing.mixing_rates(
         read(spark, data_dir, "documents"), labelled_domains(spark, data_dir), DOMAIN_TARGETS)
     return rates.select("doc_id", "tokens", *[F.col("shares")[i].alias(f"{name}_share") for i, name in enumerate(DOMAIN_TARGETS)], "rate")
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint of every document and of a version whose end is replaced by the next document's beginning."""
+    found = fingerprints.compare_with_next(read(spark, data_dir, "documents"))
+    text = {name: F.array_join(F.transform(name, F.hex), " ") for name in ("own", "changed")}
+    return found.select(
+        "doc_id", "n_chars", F.sha2(F.encode("edited", "UTF-8"), 256).alias("edited_sha256"),
+        text["own"].alias("fingerprint"), text["changed"].alias("edited_fingerprint"), "near_edited", "near_next")

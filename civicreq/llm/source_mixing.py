@@ -10,7 +10,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, Normalizer
+from pyspark.ml.feature import CountVectorizer, Normalizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +24,17 @@ def word_list(text: str) -> Column:
     return F.array_remove(found, "")
 
 
+def text_features(df: DataFrame, text: str) -> DataFrame:
+    """``df`` with ``words`` and three measures of style: upper-case runs and symbols per character, and the share of
+    words that are new to the text."""
+    size = F.greatest(F.lit(1), F.length(text))
+    return df.withColumn("words", word_list(text)).withColumns({
+        "capitals": F.coalesce(F.regexp_count(text, F.lit(r"\p{Lu}{2,}")) / size, F.lit(0.0)),
+        "symbols": F.coalesce(F.regexp_count(text, F.lit(r"[^\p{L}\p{N}\s.,]")) / size, F.lit(0.0)),
+        "new_words": F.size(F.array_distinct("words")) / F.greatest(F.lit(1), F.size("words")),
+    })
+
+
 def domain_shares(
     df: DataFrame,
     labelled: DataFrame,
@@ -35,7 +46,7 @@ def domain_shares(
 ) -> DataFrame:
     """``key``, ``tokens`` (words) and ``shares`` (a share for each of ``domains``, 1 in all) of every row of ``df``.
 
-    ``labelled`` has ``key`` and ``domain``; the classifier, a logistic regression on word frequencies, is fitted on about
+    ``labelled`` has ``key`` and ``domain``; the classifier, a logistic regression on word frequencies and style, is fitted on about
     ``fit_on`` of its documents, chosen by a hash of the key. Rows with another or no domain are left out. A domain without
     any document to learn from raises ``ValueError``. Null and empty texts get the shares that no word speaks for.
     """
@@ -44,17 +55,17 @@ def domain_shares(
     sizes = {int(r[0]): r[1] for r in known.groupBy("label").count().collect()}
     if missing := [name for i, name in enumerate(domains) if i not in sizes]:
         raise ValueError(f"no labelled document for {', '.join(missing)}")
-    drawn = known.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < 1e6 * fit_on / sum(sizes.values()))
-    words = df.select(F.col(key), word_list(text).alias("words"))
-    sample = words.join(drawn, key).persist()
+    drawn = F.pmod(F.xxhash64(key), F.lit(1_000_000)) < 1e6 * fit_on / sum(sizes.values())
+    sample = text_features(df.where(drawn).select(key, text).join(known.where(drawn), key), text).drop(text).persist()
     steps = [
-        CountVectorizer(inputCol="words", outputCol="counts", vocabSize=vocabulary, minDF=2),
-        Normalizer(inputCol="counts", outputCol="features", p=1.0),
-        LogisticRegression(family="multinomial", maxIter=30, regParam=1e-4, probabilityCol="probability"),
+        CountVectorizer(inputCol="words", outputCol="counts", vocabSize=vocabulary, minDF=5),
+        Normalizer(inputCol="counts", outputCol="frequencies", p=1.0),
+        VectorAssembler(inputCols=["frequencies", "capitals", "symbols", "new_words"], outputCol="features"),
+        LogisticRegression(family="multinomial", maxIter=40, regParam=1e-3, elasticNetParam=1.0),
     ]
     model = Pipeline(stages=steps).fit(sample)
     sample.unpersist()
-    return model.transform(words).select(
+    return model.transform(text_features(df.select(key, text), text)).select(
         key, F.size("words").cast("long").alias("tokens"), vector_to_array("probability").alias("shares"))
 
 
