@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicreq.llm import byte_bpe, fingerprints, language_id, similarity_join, source_mixing
+from civicreq.llm import (
+    byte_bpe,
+    chat_transcripts,
+    fingerprints,
+    language_id,
+    lm_scoring,
+    nearest_neighbours,
+    similarity_join,
+    source_mixing,
+    token_counts,
+    warc_derivatives,
+)
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -70,3 +81,31 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "n_chars", F.sha2(F.encode("edited", "UTF-8"), 256).alias("edited_sha256"),
         text["own"].alias("fingerprint"), text["changed"].alias("edited_fingerprint"), "near_edited", "near_next")
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of unigram tokens of every document."""
+    vocabulary = token_counts.read_vocabulary(tokenizer_file("piece_bpe_32k.model"))
+    return token_counts.count_tokens(read(spark, data_dir, "documents").select("doc_id", "text"), vocabulary).select("doc_id", "n_tokens")
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well every document fits the word sequences of all documents."""
+    return lm_scoring.score(read(spark, data_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one, by inner product."""
+    vectors = read(spark, data_dir, "embeddings")
+    return nearest_neighbours.nearest(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def page_derivatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metadata and plain-text records of every crawled page."""
+    responses = warc_derivatives.as_responses(read(spark, data_dir, "pages"), captured="2017-01-31T00:00:00Z")
+    return warc_derivatives.derive(responses, "page_id")
+
+
+def conversation_turns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every turn of every conversation with its recovered role, in canonical chat format."""
+    return chat_transcripts.recover_turns(read(spark, data_dir, "conversations"))
