@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Most vectors, and queries, that one task searches on average.
-BLOCK_VECTORS, BLOCK_QUERIES = 16_384, 4_096
+BLOCK_VECTORS, BLOCK_QUERIES = 8_192, 1_024
 
 
 class CollisionIndex:
@@ -102,8 +102,11 @@ def nearest(
     def every(count: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
-    rows = rows.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(parts))).withColumn("query_part", every(query_parts))
-    asked = asked.withColumn("query_part", F.pmod(F.xxhash64("id"), F.lit(query_parts))).withColumn("part", every(parts))
+    def one_of(count: int) -> Column:
+        return F.pmod(F.xxhash64("id"), F.lit(count)).cast("int")
+
+    rows = rows.withColumn("part", one_of(parts)).withColumn("query_part", every(query_parts))
+    asked = asked.withColumn("query_part", one_of(query_parts)).withColumn("part", every(parts))
 
     def search(block: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         found = []
