@@ -42,7 +42,7 @@ def winnow(text: Column, size: int = 5, window: int = 6) -> Column:
         ) + F.lit(LAST_POSITION) - i)
 
     def smallest(grams: Column) -> Column:
-        return F.transform(places(grams, window), lambda i: F.least(*[F.get(grams, i + k) for k in range(window)]))
+        return F.transform(places(grams, window), lambda i: F.least(F.lit(None), *[F.get(grams, i + k) for k in range(window)]))
 
     return let(hashed, lambda hashed: F.when(
         F.size(hashed) > 0, F.array_distinct(let(grams(hashed), smallest))).otherwise(F.array().cast("array<bigint>")))
