@@ -5,9 +5,9 @@ or a negative index are invalid and ignored. Within a matrix, the entry with the
 cell replaces earlier ones. Absent cells are zero and no dimensions are needed.
 
 The product ``C = A x B`` is an equi-join on the inner index followed by a sum per output cell. Each entry
-moves once through the shuffle (instead of once per output cell), the sum is combined map-side, and inner
-indices that hold a large share of A's entries are split across tasks by salting, so one wide row or column
-cannot pin the join to a single task.
+is joined by its inner index (instead of being copied once per output cell) and the sum is combined map-side. Every inner
+index is split into as many parts as the products it makes call for, so one wide row or column cannot pin the join
+to a single task.
 """
 
 from __future__ import annotations
@@ -15,12 +15,15 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MATRIX_A = "A"
 MATRIX_B = "B"
 
+# Products of one inner index that a task makes before the index is split further.
+PRODUCTS_PER_PART = 500_000
+
 
 def classify_entries(entries: DataFrame) -> DataFrame:
     """``entry_seq, matrix, i, j, value, valid``: matrix assignment and validity of each raw entry."""
@@ -89,54 +92,37 @@ def dimensions(entries: DataFrame) -> DataFrame:
     )
 
 
-def hot_keys(df: DataFrame, key: str, min_share: float = 0.01) -> list:
-    """Keys holding at least ``min_share`` of ``df``'s rows (actions on one cached aggregate).
+def parts_per_key(left: DataFrame, right: DataFrame, key: str, products_per_part: int = PRODUCTS_PER_PART) -> DataFrame:
+    """``key, parts`` for the keys of both sides: into how many parts the key's products are split.
 
-    At most ``1 / min_share`` keys can qualify, so the list that comes back is bounded whatever the data size.
-    The per-key counts are aggregated once (map-side combined) and both the total and the filter read them.
+    A key makes (rows on the left) x (rows on the right) products; a part has about ``products_per_part`` of them, and
+    no more parts are made than there are rows on the left.
     """
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("c")).persist()
-    try:
-        total = counts.agg(F.sum("c")).first()[0] or 0
-        if total == 0:
-            return []
-        hot = counts.where(F.col("c") >= F.lit(total * min_share)).select(key).collect()
-        return [r[key] for r in hot]
-    finally:
-        counts.unpersist()
-
-
-def salted_join(
-    left: DataFrame,
-    right: DataFrame,
-    key: str,
-    spread_by: str,
-    salts: int = 16,
-    min_share: float = 0.01,
+    n_left = left.groupBy(key).agg(F.count(F.lit(1)).alias("n_left"))
+    n_right = right.groupBy(key).agg(F.count(F.lit(1)).alias("n_right"))
+    wanted = F.ceil(F.col("n_left").cast("double") * F.col("n_right") / F.lit(products_per_part))
+    return n_left.join(n_right, key).select(key, F.least("n_left", wanted).cast("bigint").alias("parts"))
+
+
+def balanced_join(
+    left: DataFrame, right: DataFrame, key: str, spread_by: str, products_per_part: int = PRODUCTS_PER_PART
 ) -> DataFrame:
-    """Inner equi-join of ``left`` and ``right`` on ``key`` that splits hot keys across ``salts`` tasks.
+    """Inner equi-join of ``left`` and ``right`` on ``key`` whose work is split evenly, whatever a key's share of it.
 
-    Hot keys of ``left`` (each at least ``min_share`` of its rows) are spread over ``salts`` buckets by a hash of
-    ``spread_by``; the matching ``right`` rows of those keys only are replicated once per bucket. Cold keys
-    join as usual on salt 0. The result equals the plain join.
+    Rows of the left side go to one of their key's parts by a hash of ``spread_by``; rows of the right side go to all of
+    them. The result equals the plain join.
     """
-    hot = hot_keys(left, key, min_share) if salts > 1 else []
-    if not hot:
-        return left.join(right, key, "inner")
-    is_hot: Column = F.col(key).isin(hot)
-    left_salted = left.withColumn("_salt", F.when(is_hot, F.pmod(F.xxhash64(spread_by), F.lit(salts))).otherwise(F.lit(0)))
-    buckets = F.when(is_hot, F.sequence(F.lit(0).cast("bigint"), F.lit(salts - 1).cast("bigint"))).otherwise(
-        F.array(F.lit(0).cast("bigint"))
-    )
-    right_salted = right.withColumn("_salt", F.explode(buckets))
-    return left_salted.join(right_salted, [key, "_salt"], "inner").drop("_salt")
+    parts = parts_per_key(left, right, key, products_per_part)
+    dealt = left.join(parts, key).withColumn("part", F.pmod(F.xxhash64(spread_by), "parts")).drop("parts")
+    copied = right.join(parts, key).withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)))
+    return dealt.join(copied.drop("parts"), [key, "part"]).drop("part")
 
 
-def partial_products(a: DataFrame, b: DataFrame, salts: int = 16) -> DataFrame:
+def partial_products(a: DataFrame, b: DataFrame) -> DataFrame:
     """``i, k, j, product``: every pair ``A[i,k] * B[k,j]`` that the product sums, zero products included."""
     left = a.select(F.col("i"), F.col("j").alias("k"), F.col("value").alias("a_value"))
     right = b.select(F.col("i").alias("k"), F.col("j"), F.col("value").alias("b_value"))
-    joined = salted_join(left, right, "k", spread_by="i", salts=salts)
+    joined = balanced_join(left, right, "k", spread_by="i")
     return joined.select("i", "k", "j", (F.col("a_value") * F.col("b_value")).alias("product"))
 
 
@@ -145,16 +131,16 @@ def sum_cells(products: DataFrame) -> DataFrame:
     return products.groupBy("i", "j").agg(F.sum("product").alias("value"))
 
 
-def matmul(a: DataFrame, b: DataFrame, salts: int = 16) -> DataFrame:
+def matmul(a: DataFrame, b: DataFrame) -> DataFrame:
     """``i, j, value`` of ``A x B`` over coordinate cells; cells without a shared inner index are absent."""
-    return sum_cells(partial_products(a, b, salts))
+    return sum_cells(partial_products(a, b))
 
 
-def gram(b: DataFrame, salts: int = 16) -> DataFrame:
+def gram(b: DataFrame) -> DataFrame:
     """``j1, j2, value`` of ``B^T B``: inner products of every pair of B's columns sharing a row."""
     left = b.select(F.col("i").alias("k"), F.col("j").alias("j1"), F.col("value").alias("v1"))
     right = b.select(F.col("i").alias("k"), F.col("j").alias("j2"), F.col("value").alias("v2"))
-    joined = salted_join(left, right, "k", spread_by="j1", salts=salts)
+    joined = balanced_join(left, right, "k", spread_by="j1")
     return joined.groupBy("j1", "j2").agg(F.sum(F.col("v1") * F.col("v2")).alias("value"))
 
 
@@ -182,7 +168,7 @@ def dominant_singular_value(
     Each pass applies ``B`` and ``B^T`` with two joins and sums; vectors stay DataFrames keyed by column index
     and are checkpointed every pass to cut lineage. Only the tridiagonal coefficients (two numbers per pass)
     reach the driver, where the largest Ritz value is read off. Stops when that value settles to ``rel_tol``
-    or the Krylov space is exhausted. Returns ``(sigma, passes)``.
+    or the Krylov space is exhausted; ``RuntimeError`` if neither happens within ``max_iter`` passes. Returns ``(sigma, passes)``.
     """
     spark = b.sparkSession
     from civicreq.sources.workspace import checkpoint_root
@@ -223,6 +209,8 @@ def dominant_singular_value(
             stable = 0
         theta_prev = theta
         betas.append(beta)
-        frame = resid.select("j", F.col("x").alias("prev"), (F.col("r") / F.lit(beta)).alias("x")).checkpoint()
+        frame = resid.select("j", F.col("x").alias("prev"), (F.col("r") / F.lit(beta)).alias("x"))
         beta_prev = beta
+    else:
+        raise RuntimeError(f"the singular value has not settled after {max_iter} passes")
     return math.sqrt(max(theta, 0.0)), passes

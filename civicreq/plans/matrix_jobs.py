@@ -24,18 +24,18 @@ class MatrixRun:
     n_invalid: int
 
 
-def run_matrix_job(spark: SparkSession, entries_path: str, output_path: str, salts: int = 16) -> MatrixRun:
+def run_matrix_job(spark: SparkSession, entries_path: str, output_path: str, write_text: bool = True) -> MatrixRun:
     """Read coordinate entries, validate them, multiply ``A x B`` and write the product.
 
     Writes ``<output>/invalid_entries`` (the quarantined entries), ``<output>/quality`` (entry counts by
-    outcome), ``<output>/product`` (Parquet ``i, j, value``) and ``<output>/text`` (lines ``i j value`` with six
-    decimals). Returns the paths and the number of invalid entries, which are counted and left out.
+    outcome), ``<output>/product`` (Parquet ``i, j, value``) and, unless ``write_text`` is off, ``<output>/text`` (lines
+    ``i j value`` with six decimals). Returns the paths and the number of invalid entries, which are counted and left out.
     """
     entries = spark.read.parquet(entries_path)
     invalid_path = f"{output_path}/invalid_entries"
     quality_path = f"{output_path}/quality"
     product_path = f"{output_path}/product"
-    product = mx.matmul(mx.matrix_cells(entries, mx.MATRIX_A), mx.matrix_cells(entries, mx.MATRIX_B), salts)
+    product = mx.matmul(mx.matrix_cells(entries, mx.MATRIX_A), mx.matrix_cells(entries, mx.MATRIX_B))
     writes = [
         (mx.classify_entries(entries).where(~F.col("valid")), invalid_path),
         (mx.entry_quality(entries), quality_path),
@@ -47,7 +47,8 @@ def run_matrix_job(spark: SparkSession, entries_path: str, output_path: str, sal
     quality = spark.read.parquet(quality_path)
     n_invalid = quality.where(F.col("outcome") == "invalid").agg(F.sum("n")).first()[0] or 0
     text_path = f"{output_path}/text"
-    mx.format_lines(spark.read.parquet(product_path)).write.mode("overwrite").text(text_path)
+    if write_text:
+        mx.format_lines(spark.read.parquet(product_path)).write.mode("overwrite").text(text_path)
     return MatrixRun(product_path, text_path, quality_path, invalid_path, int(n_invalid))
 
 
@@ -57,7 +58,7 @@ def _entries_path(data_dir: str) -> str:
 
 def matrix_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole matrix job; returns the written product ``i, j, value``."""
-    run = run_matrix_job(spark, _entries_path(data_dir), new_work_dir(spark, "matrix"))
+    run = run_matrix_job(spark, _entries_path(data_dir), new_work_dir(spark, "matrix"), write_text=False)
     return spark.read.schema("i bigint, j bigint, value double").parquet(run.product_path)
 
 

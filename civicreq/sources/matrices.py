@@ -14,8 +14,8 @@ def read_matrix_text(spark: SparkSession, path: str) -> DataFrame:
     """Read headerless ``tag,i,j,value`` lines into ``entry_seq, tag, i, j, value``.
 
     Blanks around fields are ignored and a malformed line fails the read (``FAILFAST``) rather than being
-    skipped. ``entry_seq`` follows the order of lines within and across the input files, so a later line for
-    the same cell replaces an earlier one.
+    skipped. ``entry_seq`` orders lines by file name, then by their place in the file, so a later line for the
+    same cell replaces an earlier one.
     """
     entries = (
         spark.read.schema(ENTRY_TEXT_SCHEMA)
@@ -24,9 +24,9 @@ def read_matrix_text(spark: SparkSession, path: str) -> DataFrame:
         .option("ignoreTrailingWhiteSpace", True)
         .csv(path)
     )
-    return entries.select(
-        F.monotonically_increasing_id().alias("entry_seq"), F.trim("tag").alias("tag"), "i", "j", "value"
-    )
+    # Spark may read larger files first, so row ids alone do not follow the files.
+    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
+    return entries.select(place.alias("entry_seq"), F.trim("tag").alias("tag"), "i", "j", "value")
 
 
 def read_matrices(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:

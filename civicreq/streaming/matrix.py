@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from civicreq.operators.matrix import classify_entries
+from civicreq.operators.matrix import balanced_join, classify_entries
 from civicreq.streaming.batchlog import BatchLog
 
 CELL_SCHEMA = "matrix string, i bigint, j bigint, value double, entry_seq bigint"
@@ -49,8 +49,8 @@ def product_delta(changed: DataFrame, old_cells: DataFrame) -> DataFrame:
     b_new = b_old.join(d_b.select("k", "j"), ["k", "j"], "left_anti").unionByName(
         d_b.select("k", "j", F.col("value").alias("b"))
     )
-    part_a = d_a.join(b_new, "k").select("i", "j", (F.col("dv") * F.col("b")).alias("dc"), F.col("is_new").alias("ds"))
-    part_b = a_old.join(d_b, "k").select("i", "j", (F.col("a") * F.col("dv")).alias("dc"), F.col("is_new").alias("ds"))
+    part_a = balanced_join(d_a, b_new, "k", spread_by="i").select("i", "j", (F.col("dv") * F.col("b")).alias("dc"), F.col("is_new").alias("ds"))
+    part_b = balanced_join(a_old, d_b, "k", spread_by="i").select("i", "j", (F.col("a") * F.col("dv")).alias("dc"), F.col("is_new").alias("ds"))
     return part_a.unionByName(part_b).groupBy("i", "j").agg(F.sum("dc").alias("value"), F.sum("ds").alias("support"))
 
 
@@ -74,10 +74,11 @@ def start_matrix_product(
             cells.compact_latest(["matrix", "i", "j"], batch_id - 1)
             deltas.compact_summed(["i", "j"], ["value", "support"], batch_id - 1)
         changed = batch.select("matrix", "i", "j", "value", "entry_seq").persist()
-        old_cells = cells.latest(["matrix", "i", "j"], before=batch_id)
+        old_cells = cells.latest(["matrix", "i", "j"], before=batch_id).persist()
         deltas.write(product_delta(changed, old_cells), batch_id)
         cells.write(changed, batch_id)
         changed.unpersist()
+        old_cells.unpersist()
 
     writer = (
         latest_cells_stream(entries_stream)

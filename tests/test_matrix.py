@@ -7,7 +7,9 @@ import os
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
 from civicreq.operators import matrix as mx
+from civicreq.sources.matrices import read_matrices
 from civicreq.plans import matrix_jobs as mj
 from civicreq.plans import matrix_jobs_sql as sql
 from tests.conftest import table_folder
@@ -90,16 +92,18 @@ def test_zero_sums_kept_and_print_positive(spark):
     assert lines == ["0 0 0.000000", "0 1 0.000000", "1 0 -1.000000", "1 1 0.000000"]
 
 
-def test_salted_join_equals_plain_join(spark):
-    # One inner index holds most of A's entries, so it is salted across tasks.
+def test_balanced_join_equals_plain_join(spark):
+    # One inner index makes over 90% of the products, so it is split into many parts.
     rows = [(n + 1, "A", n, 0, 1.0 + n % 3) for n in range(300)] + [(400 + j, "B", 0, j, 0.5 * j) for j in range(20)]
     rows += [(1000 + n, "A", n, 1 + n % 5, 1.0) for n in range(30)] + [(2000 + k, "B", k, 3, 2.0) for k in range(1, 6)]
     entries = _entries(spark, rows)
     a, b = mx.matrix_cells(entries, "A"), mx.matrix_cells(entries, "B")
-    assert 0 in mx.hot_keys(a.withColumnRenamed("j", "k"), "k")
-    salted = sorted(tuple(r) for r in mx.matmul(a, b, salts=7).collect())
-    plain = sorted(tuple(r) for r in mx.matmul(a, b, salts=1).collect())
-    assert salted == plain
+    left, right = a.select("i", F.col("j").alias("k"), "value"), b.select(F.col("i").alias("k"), "j", F.col("value").alias("v"))
+    parts = {r.k: r.parts for r in mx.parts_per_key(left, right, "k", products_per_part=100).collect()}
+    assert parts == {0: 60, 1: 1, 2: 1, 3: 1, 4: 1, 5: 1}
+    joined = mx.balanced_join(left, right, "k", "i", products_per_part=100).select("k", "i", "value", "j", "v")
+    assert sorted(joined.collect()) == sorted(left.join(right, "k").select("k", "i", "value", "j", "v").collect())
+    plain = sorted(tuple(r) for r in mx.matmul(a, b).collect())
     dense = _dense([(r[0], r[1], r[2]) for r in plain], (300, 20))
     am = _dense([(r.i, r.j, r.value) for r in a.collect()], (300, 6))
     bm = _dense([(r.i, r.j, r.value) for r in b.collect()], (6, 20))
@@ -115,3 +119,16 @@ def test_dominant_singular_value_matches_numpy(spark, data_root):
     expected = np.linalg.svd(m, compute_uv=False)[0]
     assert abs(sigma - expected) <= 1e-6 * expected
     assert passes >= 1
+
+
+def test_singular_value_that_has_not_settled_raises(spark, data_root):
+    entries = spark.read.parquet(os.path.join(data_root, "sf0.001", "matrix_entries.parquet"))
+    with pytest.raises(RuntimeError):
+        mx.dominant_singular_value(mx.matrix_cells(entries, "B"), max_iter=2)
+
+
+def test_later_file_wins_even_if_larger(spark, tmp_path):
+    (tmp_path / "part-0").write_text("A,0,0,1\n")
+    (tmp_path / "part-1").write_text("A,0,0,2\n" + "".join(f"A,{n},1,1\n" for n in range(5000)))
+    a, _ = read_matrices(spark, str(tmp_path))
+    assert a.where("i = 0 and j = 0").first().value == 2.0
