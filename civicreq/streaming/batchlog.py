@@ -10,8 +10,8 @@ after a failure overwrites the same folder, so it never counts twice. Readers fo
 ``before=n`` reads the state as it was before batch ``n``, which is what a replayed batch must see.
 
 ``compact`` folds everything up to a batch into a snapshot (``<root>/snapshots/through=<n>``). Reads start from
-the newest snapshot below their bound and add only later batches, which partition pruning on ``batch_id`` reaches
-without opening the older folders, so read cost stays bounded by the keys plus the batches since the snapshot.
+the newest finished snapshot below their bound and add only later batches, so read cost stays bounded by the keys plus the
+batches since the snapshot. Folders whose write was cut off are passed over; a snapshot never reads itself.
 """
 
 from __future__ import annotations
@@ -21,7 +21,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
-from pyspark.sql.utils import AnalysisException
 
 
 class BatchLog:
@@ -35,11 +34,22 @@ class BatchLog:
     def _with(self, column: str) -> StructType:
         return StructType([*self.schema.fields, StructField(column, LongType(), False)])
 
-    def _read_or_empty(self, path: str, schema: StructType) -> DataFrame:
-        try:
-            return self.spark.read.schema(schema).parquet(path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], schema)
+    def _finished(self, kind: str, column: str) -> list[int]:
+        """Numbers of the folders below ``kind`` whose write has finished; none if nothing was written yet."""
+        hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs
+        folder = hadoop.Path(f"{self.root}/{kind}")
+        files = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not files.exists(folder):
+            return []
+        paths = [entry.getPath() for entry in files.listStatus(folder) if entry.getPath().getName().startswith(f"{column}=")]
+        return [int(p.getName().split("=")[1]) for p in paths if files.exists(hadoop.Path(p, "_SUCCESS"))]
+
+    def _folders(self, kind: str, column: str, numbers: Sequence[int]) -> DataFrame:
+        """Rows of these folders with their number as ``batch_id``."""
+        if not numbers:
+            return self.spark.createDataFrame([], self._with("batch_id"))
+        reader = self.spark.read.schema(self._with(column)).option("basePath", f"{self.root}/{kind}")
+        return reader.parquet(*[f"{self.root}/{kind}/{column}={n}" for n in numbers]).withColumnRenamed(column, "batch_id")
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store one batch's rows, replacing an earlier attempt of the same batch."""
@@ -48,33 +58,32 @@ class BatchLog:
         )
 
     def snapshot_through(self, before: int | None = None) -> int | None:
-        """The newest snapshot's last folded batch, below ``before`` when given (a small action)."""
-        snaps = self._read_or_empty(f"{self.root}/snapshots", self._with("through"))
-        if before is not None:
-            snaps = snaps.where(F.col("through") < F.lit(before))
-        return snaps.agg(F.max("through")).first()[0]
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """Logged rows with their ``batch_id``: the newest usable snapshot (as one batch) plus later batches."""
-        log = self._read_or_empty(f"{self.root}/log", self._with("batch_id"))
-        if before is not None:
-            log = log.where(F.col("batch_id") < F.lit(before))
-        through = self.snapshot_through(before)
-        if through is None:
-            return log
-        snap = self._read_or_empty(f"{self.root}/snapshots", self._with("through"))
-        snap = snap.where(F.col("through") == F.lit(through)).withColumnRenamed("through", "batch_id")
-        return snap.unionByName(log.where(F.col("batch_id") > F.lit(through)))
-
-    def latest(self, keys: Sequence[str], before: int | None = None) -> DataFrame:
+        """The newest finished snapshot's last folded batch, below ``before`` when given."""
+        return max((n for n in self._finished("snapshots", "through") if before is None or n < before), default=None)
+
+    def read(self, before: int | None = None, snapshot_before: int | None = None) -> DataFrame:
+        """Logged rows with their ``batch_id``: the newest usable snapshot (as one batch) plus later batches.
+
+        ``snapshot_before`` leaves out newer snapshots, such as the one that is being written.
+        """
+        through = self.snapshot_through(before if snapshot_before is None else snapshot_before)
+        batches = [n for n in self._finished("log", "batch_id")
+                   if (before is None or n < before) and (through is None or n > through)]
+        log = self._folders("log", "batch_id", batches)
+        return log if through is None else self._folders("snapshots", "through", [through]).unionByName(log)
+
+    def latest(self, keys: Sequence[str], before: int | None = None, snapshot_before: int | None = None) -> DataFrame:
         """Per key, the row written by the highest batch."""
         values = [f.name for f in self.schema.fields if f.name not in keys]
         picked = F.max_by(F.struct(*values), "batch_id").alias("row")
-        return self.read(before).groupBy(*keys).agg(picked).select(*keys, *[F.col(f"row.{v}").alias(v) for v in values])
+        rows = self.read(before, snapshot_before)
+        return rows.groupBy(*keys).agg(picked).select(*keys, *[F.col(f"row.{v}").alias(v) for v in values])
 
-    def summed(self, keys: Sequence[str], columns: Sequence[str], before: int | None = None) -> DataFrame:
+    def summed(
+        self, keys: Sequence[str], columns: Sequence[str], before: int | None = None, snapshot_before: int | None = None
+    ) -> DataFrame:
         """Per key, the sum of each of ``columns`` over all batches."""
-        return self.read(before).groupBy(*keys).agg(*[F.sum(c).alias(c) for c in columns])
+        return self.read(before, snapshot_before).groupBy(*keys).agg(*[F.sum(c).alias(c) for c in columns])
 
     def compact(self, folded: DataFrame, through: int) -> None:
         """Store ``folded`` (the log read as ``latest`` or ``summed`` before ``through + 1``) as a snapshot.
@@ -87,8 +96,8 @@ class BatchLog:
 
     def compact_latest(self, keys: Sequence[str], through: int) -> None:
         """Snapshot of the latest row per key over batches up to ``through``."""
-        self.compact(self.latest(keys, before=through + 1), through)
+        self.compact(self.latest(keys, before=through + 1, snapshot_before=through), through)
 
     def compact_summed(self, keys: Sequence[str], columns: Sequence[str], through: int) -> None:
         """Snapshot of the per-key sums over batches up to ``through``."""
-        self.compact(self.summed(keys, columns, before=through + 1), through)
+        self.compact(self.summed(keys, columns, before=through + 1, snapshot_before=through), through)

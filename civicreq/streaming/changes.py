@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from civicreq.operators.changes import CHANGE_FIELDS, apply_changes, base_state
 from civicreq.streaming.batchlog import BatchLog
-from civicreq.streaming.requests import wall_clock_event_time
 
 SUMMARY_SCHEMA = (
     "unique_key bigint, n_changes bigint, last_changed_at timestamp_ntz, deleted boolean, "
@@ -16,21 +15,15 @@ SUMMARY_SCHEMA = (
 )
 
 
-def change_summary_stream(changes_stream: DataFrame, max_delay: str | None = None) -> DataFrame:
+def change_summary_stream(changes_stream: DataFrame) -> DataFrame:
     """Per key: applied changes, latest time, deletion and the last non-NULL value of each field.
 
     Repeated deliveries are dropped by ``change_id`` first, so a change counts once whichever batch its copies
-    arrive in. By default the de-duplication keeps every id seen, which is exact for any delay. With
-    ``max_delay`` (e.g. ``"30 days"``) it keeps an id only until the event-time watermark (newest ``changed_at``
-    seen minus ``max_delay``) passes it, which bounds the state; copies or changes arriving later than that are
-    dropped. Field values are chosen by ``changed_at`` then ``change_id``, not by arrival, so late changes fall
-    into place.
+    arrive in. The de-duplication keeps every id seen, which is exact for any delay; run it with the RocksDB state
+    store, whose state may exceed memory. Field values are chosen by ``changed_at`` then ``change_id``, not by arrival, so
+    late changes fall into place.
     """
-    if max_delay:
-        timed = changes_stream.withColumn("event_time", wall_clock_event_time("changed_at"))
-        unique = timed.withWatermark("event_time", max_delay).dropDuplicatesWithinWatermark(["change_id"])
-    else:
-        unique = changes_stream.dropDuplicates(["change_id"])
+    unique = changes_stream.dropDuplicates(["change_id"])
     picks = []
     for c in CHANGE_FIELDS:
         tagged = F.when(F.col(c).isNotNull(), F.struct("changed_at", "change_id", F.col(c).alias("v")))
@@ -49,7 +42,6 @@ def start_request_state(
     checkpoint_path: str,
     available_now: bool = True,
     compact_every: int = 50,
-    max_delay: str | None = None,
 ) -> StreamingQuery:
     """Log each batch's changed key summaries; the keyed table is the latest summary per key.
 
@@ -67,7 +59,7 @@ def start_request_state(
         log.write(rows, batch_id)
 
     writer = (
-        change_summary_stream(changes_stream, max_delay)
+        change_summary_stream(changes_stream)
         .writeStream.outputMode("update")
         .foreachBatch(upsert)
         .option("checkpointLocation", checkpoint_path)

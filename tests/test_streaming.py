@@ -50,8 +50,7 @@ def test_matrix_stream_replacements_across_batches(spark):
     assert (0, 0, 8.0) in got  # 10 * 0 + 2 * 4 after both replacements
 
 
-@pytest.mark.parametrize("max_delay", [None, "30 days"])
-def test_change_stream_out_of_order_and_repeated(spark, max_delay):
+def test_change_stream_out_of_order_and_repeated(spark):
     work = tempfile.mkdtemp(prefix="change-stream-")
     t = dt.datetime(2016, 5, 1, 12)
     raw = spark.createDataFrame(
@@ -70,8 +69,7 @@ def test_change_stream_out_of_order_and_repeated(spark, max_delay):
         _land(spark, work, n, rows, CHANGE_SCHEMA)
         everything += rows
     stream = parquet_stream(spark, f"{work}/landing/chunk-*", CHANGE_SCHEMA, files_per_batch=1)
-    _run(stream_changes.start_request_state(stream, f"{work}/state", f"{work}/checkpoint", compact_every=2,
-                                            max_delay=max_delay))
+    _run(stream_changes.start_request_state(stream, f"{work}/state", f"{work}/checkpoint", compact_every=2))
     got = sorted(tuple(r) for r in stream_changes.current_state_from_table(spark, raw, f"{work}/state").collect())
     want = sorted(tuple(r) for r in ch.current_state(raw, spark.createDataFrame(everything, CHANGE_SCHEMA)).collect())
     assert got == want
@@ -143,3 +141,22 @@ def test_watermark_drops_rows_later_than_the_allowance(spark):
     assert ("BRONX", dt.date(2016, 3, 20)) not in got  # still open when the stream ends
     dropped = sum(p["stateOperators"][0].get("numRowsDroppedByWatermark", 0) for p in query.recentProgress)
     assert dropped == 1
+
+
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_replayed_compaction_passes_over_a_broken_snapshot(spark, tmp_path, adaptive):
+    spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    try:
+        log = BatchLog(spark, str(tmp_path), "k bigint, v bigint")
+        for batch in range(3):
+            log.write(spark.range(50).selectExpr("id AS k", f"id + {batch} AS v"), batch)
+        log.compact_latest(["k"], 2)
+        snapshot = tmp_path / "snapshots" / "through=2"
+        for part in [*snapshot.glob("part-*")][1:] + [snapshot / "_SUCCESS"]:
+            part.unlink()  # as a crash in the middle of the write leaves it
+        assert log.latest(["k"]).count() == 50
+        log.compact_latest(["k"], 2)
+        assert sorted(tuple(r) for r in log.latest(["k"]).collect()) == [(k, k + 2) for k in range(50)]
+        assert log.snapshot_through() == 2
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
