@@ -7,7 +7,7 @@ inside each task before the shuffle, and no task ever holds a whole key group.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicreq.functions.timestamps import parse_export_timestamp
@@ -130,3 +130,22 @@ def status_history(changes: DataFrame, raw: DataFrame) -> DataFrame:
         "deleted",
         F.coalesce(F.col("known"), F.lit(False)).alias("known"),
     )
+
+
+def status_intervals(changes: DataFrame) -> DataFrame:
+    """``unique_key, valid_from, valid_to, status``: which status each request had from when to when.
+
+    Changes without a status are passed over. Of changes at the same time the one with the highest ``change_id`` counts, and
+    successive changes to the same status are one interval. The first deletion ends a request's history; without one
+    the last interval is open (``valid_to`` NULL).
+    """
+    unique = dedupe_changes(changes)
+    ends = unique.where("is_deleted").groupBy("unique_key").agg(F.min("changed_at").alias("deleted_at"))
+    last = unique.where("status is not null").groupBy("unique_key", "changed_at").agg(
+        F.max_by("status", "change_id").alias("status"))
+    kept = last.join(ends, "unique_key", "left").where("deleted_at is null or changed_at < deleted_at")
+    order = Window.partitionBy("unique_key").orderBy("changed_at")
+    starts = kept.withColumn("before", F.lag("status").over(order)).where(~F.col("before").eqNullSafe(F.col("status")))
+    return starts.select(
+        "unique_key", F.col("changed_at").alias("valid_from"),
+        F.coalesce(F.lead("changed_at").over(order), "deleted_at").alias("valid_to"), "status")

@@ -53,3 +53,19 @@ SELECT b.unique_key, COALESCE(s.new_status, b.status) AS status,
   CAST(COALESCE(s.n_changes, 0) AS BIGINT) AS n_changes, s.last_changed_at
 FROM base b LEFT JOIN summary s USING (unique_key)
 WHERE NOT COALESCE(s.deleted, FALSE)"""
+
+REQUEST_STATUS_INTERVALS_SQL = """
+WITH feed AS (SELECT DISTINCT change_id, unique_key, changed_at, status, is_deleted FROM request_changes),
+ends AS (SELECT unique_key, min(changed_at) AS deleted_at FROM feed WHERE is_deleted GROUP BY unique_key),
+last AS (
+  SELECT unique_key, changed_at, arg_max(status, change_id) AS status
+  FROM feed WHERE status IS NOT NULL GROUP BY unique_key, changed_at
+),
+kept AS (
+  SELECT last.*, deleted_at, lag(last.status) OVER (PARTITION BY unique_key ORDER BY changed_at) AS before
+  FROM last LEFT JOIN ends USING (unique_key) WHERE deleted_at IS NULL OR changed_at < deleted_at
+)
+SELECT unique_key, changed_at AS valid_from,
+       coalesce(lead(changed_at) OVER (PARTITION BY unique_key ORDER BY changed_at), deleted_at) AS valid_to, status
+FROM kept WHERE before IS DISTINCT FROM status
+"""

@@ -17,6 +17,7 @@ CASES = [
     (cj.exact_duplicate_requests, sql.EXACT_DUPLICATE_REQUESTS_SQL),
     (cj.dedupe_change_events, sql.DEDUPE_CHANGE_EVENTS_SQL),
     (cj.request_status_history, sql.REQUEST_STATUS_HISTORY_SQL),
+    (cj.request_status_intervals, sql.REQUEST_STATUS_INTERVALS_SQL),
     (cj.current_request_state, sql.CURRENT_REQUEST_STATE_SQL),
     (cj.latest_request_versions, sql.LATEST_REQUEST_VERSIONS_SQL),
 ]
