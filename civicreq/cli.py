@@ -32,6 +32,8 @@ def _parser() -> argparse.ArgumentParser:
     reports = sub.add_parser("reports", help="write every count report over the cleaned requests")
     reports.add_argument("--input", required=True)
     reports.add_argument("--output", required=True)
+    reports.add_argument("--cleaned", action="store_true", help="the input is a table that the clean job wrote")
+    reports.add_argument("--year", type=int, help="report on the requests created in this year only")
     matrix = sub.add_parser("matrix", help="multiply matrices A and B given as coordinate entries")
     matrix.add_argument("--input", required=True)
     matrix.add_argument("--output", required=True)
@@ -65,7 +67,7 @@ def main(argv: list[str] | None = None) -> dict:
     elif args.job == "reports":
         from civicreq.plans.report_job import run_report_job
 
-        result = run_report_job(spark, args.input, args.output)
+        result = run_report_job(spark, args.input, args.output, cleaned_input=args.cleaned, year=args.year)
     elif args.job == "matrix":
         from civicreq.plans.matrix_jobs import run_matrix_job
 

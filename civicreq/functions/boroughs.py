@@ -33,7 +33,7 @@ def plain_zip_number(zip_text: Column | str) -> Column:
     ZIP+4 (``11201-1234``), decimals (``10451.0``) and words give NULL.
     """
     z = F.trim(F.col(zip_text) if isinstance(zip_text, str) else zip_text)
-    return F.when(z.rlike(r"^[0-9]+$"), z.try_cast("bigint"))
+    return F.when(z.rlike(r"^[0-9]+\z"), z.try_cast("bigint"))
 
 
 def borough_for_zip(zip_text: Column | str, ranges: tuple[tuple[str, int, int], ...] = ZIP_RANGES) -> Column:
@@ -50,4 +50,4 @@ def borough_for_zip(zip_text: Column | str, ranges: tuple[tuple[str, int, int],
     if out is None:
         return F.lit(None).cast("string")
     # The plain-integer check runs once, before any range is tried.
-    return F.when(t.rlike(r"^[0-9]+$"), out)
+    return F.when(t.rlike(r"^[0-9]+\z"), out)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 # Exact export form: two-digit month 01-12 and day, four-digit year, hour 01-12, minute and second 00-59,
 # one blank, then AM or PM.
-EXPORT_TIMESTAMP_PATTERN = r"^(0[1-9]|1[0-2])/[0-9]{2}/[0-9]{4} (0[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9] (AM|PM)$"
+EXPORT_TIMESTAMP_PATTERN = r"^(0[1-9]|1[0-2])/[0-9]{2}/[0-9]{4} (0[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9] (AM|PM)\z"
 
 
 def parse_export_timestamp(text: Column | str) -> Column:

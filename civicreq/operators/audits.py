@@ -79,7 +79,7 @@ def unmatched_zip_codes(raw: DataFrame) -> DataFrame:
     left = raw.where(borough.isNull() & borough_for_zip("incident_zip").isNull())
     reason = (
         F.when(F.col("incident_zip").isNull(), F.lit("missing"))
-        .when(plain_zip_number("incident_zip").isNull(), F.lit("not_integer"))
+        .when(~F.trim("incident_zip").rlike(r"^[0-9]+\z"), F.lit("not_integer"))
         .otherwise(F.lit("out_of_range"))
     )
     return left.groupBy("incident_zip").agg(F.first(reason).alias("reason"), F.count(F.lit(1)).alias("n"))

@@ -94,34 +94,22 @@ def sampled_missing_profile(
     min_rows: int = 20000,
     seed: int = 17,
     tokens: tuple[str, ...] = MISSING_TOKENS,
-    max_attempts: int = 5,
 ) -> DataFrame:
     """Estimate each column's missing percentage from a uniform Bernoulli sample of rows.
 
     The sampling fraction is ``fraction`` but raised so that the sample holds at least ``min_rows`` rows (all
     rows when the table is smaller). The fraction carries a six-sigma margin over ``min_rows``; if a draw still
-    falls short, it is redrawn with the next seed. Returns ``column_name, n_sampled, missing_pct``. Runs actions:
+    falls short, it is redrawn with the next seed until it is large enough. Returns ``column_name, n_sampled, missing_pct``. Runs actions:
     the table count and the check of the sample size.
     """
     total = df.count()
-    if total <= min_rows:
-        sample = df
-    else:
-        margin = 6.0 * (min_rows**0.5)
-        frac = min(1.0, max(fraction, (min_rows + margin) / total))
-        sample = None
-        for attempt in range(max_attempts):
-            candidate = df.sample(withReplacement=False, fraction=frac, seed=seed + attempt)
-            profile = missing_value_profile(candidate, tokens).cache()
-            n = profile.select(F.max("n_rows")).first()[0] or 0
-            if n >= min_rows or frac >= 1.0:
-                sample = profile
-                break
-            profile.unpersist()
-            frac = min(1.0, frac * 1.05)
-        if sample is None:
-            sample = missing_value_profile(df, tokens)
-        return sample.select("column_name", F.col("n_rows").alias("n_sampled"), "missing_pct")
-    return missing_value_profile(sample, tokens).select(
-        "column_name", F.col("n_rows").alias("n_sampled"), "missing_pct"
-    )
+    margin = 6.0 * (min_rows**0.5)
+    share = min(1.0, max(fraction, (min_rows + margin) / max(total, 1)))
+    while True:
+        sample = df if total <= min_rows or share >= 1.0 else df.sample(withReplacement=False, fraction=share, seed=seed)
+        profile = missing_value_profile(sample, tokens).cache()
+        drawn = profile.select(F.max("n_rows")).first()[0] or 0
+        if drawn >= min(min_rows, total):
+            return profile.select("column_name", F.col("n_rows").alias("n_sampled"), "missing_pct")
+        profile.unpersist()
+        seed += 1

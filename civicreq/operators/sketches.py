@@ -22,7 +22,8 @@ def approx_distinct_per_key(df: DataFrame, key: str, value: str, lg_config_k: in
     ``1.04 / sqrt(2^lg_config_k)`` (1.6% at the default).
     """
     rows = df.where(F.col(key).isNotNull())
-    sketch = F.hll_sketch_agg(F.col(value), lg_config_k)
+    # The sketch passes over empty text, so every value gets a first character.
+    sketch = F.hll_sketch_agg(F.concat(F.lit("="), value), lg_config_k)
     return rows.groupBy(key).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.hll_sketch_estimate(sketch).cast("bigint").alias("n_distinct"),

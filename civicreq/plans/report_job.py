@@ -48,15 +48,34 @@ REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 
-def run_report_job(spark: SparkSession, requests_path: str, output_path: str, parallel_jobs: int = 4) -> dict[str, str]:
+def requests_of_year(cleaned: DataFrame, year: int) -> DataFrame:
+    """Cleaned rows created in ``year``; a table laid out by ``created_year`` is read in that year's folder only."""
+    rows = cleaned.where(rp.year_range(year))
+    return rows.where(F.col("created_year") == year) if "created_year" in cleaned.columns else rows
+
+
+def run_report_job(
+    spark: SparkSession,
+    requests_path: str,
+    output_path: str,
+    parallel_jobs: int = 4,
+    cleaned_input: bool = False,
+    year: int | None = None,
+) -> dict[str, str]:
     """Clean the export at ``requests_path``, build the request cube and write every report.
 
+    With ``cleaned_input`` the path holds a table that the cleaning job wrote, by year or not, and nothing is parsed or
+    cleaned again. With ``year`` the reports cover the requests created in that year.
+
     Returns report name -> written path. The cube is written once (``<output>/cube``) and read back, which
     also cuts the lineage of the cleaning so a lost executor recomputes only the cube's files. The reports are
     independent small jobs over the cube; up to ``parallel_jobs`` of them are submitted at once from driver
     threads so their tasks share the cluster instead of queueing one job at a time.
     """
-    cleaned = clean_rows(spark.read.parquet(requests_path))
+    requests = spark.read.parquet(requests_path)
+    cleaned = requests if cleaned_input else clean_rows(requests)
+    if year is not None:
+        cleaned = requests_of_year(cleaned, year)
     cube_path = f"{output_path}/cube"
     rp.request_cube(cleaned).write.mode("overwrite").parquet(cube_path)
     cube = spark.read.parquet(cube_path)
@@ -73,7 +92,11 @@ def run_report_job(spark: SparkSession, requests_path: str, output_path: str, pa
 
 def complaint_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole report job on a data folder; returns ``report, n_rows`` for each written report."""
-    written = run_report_job(spark, table_path(data_dir, "service_requests"), new_work_dir(spark, "reports"))
+    return report_sizes(spark, run_report_job(spark, table_path(data_dir, "service_requests"), new_work_dir(spark, "reports")))
+
+
+def report_sizes(spark: SparkSession, written: dict[str, str]) -> DataFrame:
+    """``report, n_rows`` for each written report."""
     parts = [
         spark.read.parquet(path).agg(F.count(F.lit(1)).alias("n_rows")).select(
             F.lit(name).alias("report"), "n_rows"
