@@ -37,7 +37,7 @@ class CollisionIndex:
         self.sorted = np.take_along_axis(projections.T, self.order, axis=1)
 
     def candidates(
-        self, queries: np.ndarray, threshold: float, enough: int, width: float = 0.4, growth: float = 1.15
+        self, queries: np.ndarray, threshold: float, enough: int, width: float = 0.6, growth: float = 1.2
     ) -> Iterator[np.ndarray]:
         """For each query, the vectors that collide with it on the share ``threshold`` of the lines.
 
@@ -81,7 +81,7 @@ def usable(vector: Column) -> Column:
 
 def nearest(
     df: DataFrame, queries: DataFrame, k: int = 20, key: str = "vec_id", vector: str = "embedding",
-    lines: int = 160, threshold: float = 0.4, share: float = 0.15,
+    lines: int = 96, threshold: float = 0.4, share: float = 0.25,
 ) -> DataFrame:
     """The ``k`` vectors of ``df`` with the largest inner product for each row of ``queries``, nearest first.
 
