@@ -8,15 +8,16 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.regression import GBTRegressor, LinearRegression
-from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
+from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicreq.operators.reports import CREATED, TYPE, five_boroughs
+from civicreq.sources.workspace import new_work_dir
 
 CATEGORICAL = ("complaint_type", "borough", "agency", "hour", "weekday", "month")
 LABEL = "time_to_resolve"
@@ -44,45 +45,32 @@ def resolution_features(cleaned: DataFrame, test_share: float = 0.2) -> DataFram
     )
 
 
-def resolution_pipeline(kind: str = "linear") -> tuple[Pipeline, object]:
-    """Index and one-hot encode the categorical features, assemble them with the year, then regress.
-
-    Returns the pipeline and its regressor stage (whose parameters the tuning grid varies).
-    """
-    indexed = [f"{c}_idx" for c in CATEGORICAL]
-    encoded = [f"{c}_vec" for c in CATEGORICAL]
-    stages = [
-        StringIndexer(inputCols=list(CATEGORICAL), outputCols=indexed, handleInvalid="keep"),
-        OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
-        VectorAssembler(inputCols=encoded + ["year"], outputCol="features"),
-    ]
+def resolution_regressor(kind: str) -> tuple[Estimator, list[dict]]:
+    """The regressor and the parameters to choose from: ``gbt`` for boosted trees, anything else for a linear model."""
     if kind == "gbt":
-        regressor = GBTRegressor(featuresCol="features", labelCol="label", maxIter=30, maxDepth=4, seed=7)
-    else:
-        regressor = LinearRegression(featuresCol="features", labelCol="label", elasticNetParam=0.0)
-    stages.append(regressor)
-    return Pipeline(stages=stages), regressor
+        trees = GBTRegressor(maxIter=30, seed=7)
+        return trees, ParamGridBuilder().addGrid(trees.maxDepth, [2, 4]).build()
+    linear = LinearRegression(elasticNetParam=0.0, solver="l-bfgs")
+    return linear, ParamGridBuilder().addGrid(linear.regParam, [0.01, 0.1, 1.0, 10.0]).build()
 
 
-def fit_resolution_model(features: DataFrame, kind: str = "linear") -> PipelineModel:
-    """Train on the training split, choosing the regularisation on a validation share of it (actions).
+def fit_resolution_model(features: DataFrame, kind: str = "linear", hash_size: int = 1 << 12) -> PipelineModel:
+    """Train on the training split, choosing the regularisation on a fifth of its requests (actions).
 
-    Durations are mostly zero with a long tail, so the features explain little; the grid reaches strong
-    regularisation, which lets the model fall back towards the mean instead of fitting noise.
+    Features are hashed into ``hash_size`` columns, so free-text categories need no list of their values. Durations are mostly
+    zero with a long tail, so the features explain little; the grid reaches strong regularisation, which lets the model fall
+    back towards the mean instead of fitting noise.
     """
-    pipeline, regressor = resolution_pipeline(kind)
-    if kind == "gbt":
-        grid = ParamGridBuilder().addGrid(regressor.maxDepth, [2, 4]).build()
-    else:
-        grid = ParamGridBuilder().addGrid(regressor.regParam, [0.01, 0.1, 1.0, 10.0]).build()
-    tuning = TrainValidationSplit(
-        estimator=pipeline,
-        estimatorParamMaps=grid,
-        evaluator=RegressionEvaluator(labelCol="label", predictionCol="prediction", metricName="rmse"),
-        trainRatio=0.8,
-        seed=11,
-    )
-    return tuning.fit(features.where(F.col("split") == "train")).bestModel
+    hasher = FeatureHasher(inputCols=[*CATEGORICAL, "year"], outputCol="features", numFeatures=hash_size)
+    regressor, grid = resolution_regressor(kind)
+    held_out = F.pmod(F.xxhash64("unique_key", F.lit("validation")), F.lit(5)) == 0
+    train = hasher.transform(features.where(F.col("split") == "train")).select("label", "features", held_out.alias("held_out")).persist()
+    check = train.where("held_out")
+    evaluator = RegressionEvaluator(metricName="rmse")
+    errors = [evaluator.evaluate(regressor.fit(train.where("not held_out"), choice).transform(check)) for choice in grid]
+    best = regressor.fit(train, grid[errors.index(min(errors))])
+    train.unpersist()
+    return PipelineModel([hasher, best])
 
 
 def evaluate_resolution_model(model: PipelineModel, features: DataFrame) -> DataFrame:
@@ -115,7 +103,9 @@ def complaint_volume_forecast(cleaned: DataFrame, level_months: int = 3, season_
     """
     rows = five_boroughs(cleaned).where(F.col(CREATED).isNotNull() & F.col(TYPE).isNotNull())
     month = F.trunc(F.to_date(F.col(CREATED)), "month").alias("month_start")
-    monthly = rows.groupBy("borough", TYPE, month).agg(F.count(F.lit(1)).alias("n"))
+    counted = new_work_dir(cleaned.sparkSession, "monthly-counts")
+    rows.groupBy("borough", TYPE, month).agg(F.count(F.lit(1)).alias("n")).write.parquet(counted)
+    monthly = cleaned.sparkSession.read.parquet(counted)
     span = monthly.agg(F.min("month_start").alias("lo"), F.max("month_start").alias("hi")).first()
     if span is None or span["lo"] is None:
         return monthly.select(

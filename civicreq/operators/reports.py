@@ -337,8 +337,8 @@ def monthly_borough_series(cleaned: DataFrame, first: str = "2010-01-01", last:
 def rolling_7day_counts(cleaned: DataFrame, days: int = 7) -> DataFrame:
     """``borough, day, n, n_7d``: daily counts from each borough's first to last day, with a trailing sum.
 
-    Gaps are filled from per-borough day ranges (``sequence``), so the rows frame of the window spans exactly
-    ``days`` calendar days.
+    Each day is followed by the days without requests up to the borough's next one, so the rows frame of the window
+    spans exactly ``days`` calendar days and the requests are read once.
     """
     day = F.to_date(F.col(CREATED)).alias("day")
     daily = (
@@ -347,13 +347,12 @@ def rolling_7day_counts(cleaned: DataFrame, days: int = 7) -> DataFrame:
         .groupBy("borough", day)
         .agg(_n(cleaned).alias("n"))
     )
-    bounds = daily.groupBy("borough").agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
-    grid = bounds.select("borough", F.explode(F.sequence("lo", "hi")).alias("day"))
-    filled = grid.join(daily, ["borough", "day"], "left").select(
-        "borough", "day", F.coalesce("n", F.lit(0).cast("bigint")).alias("n")
-    )
-    w = Window.partitionBy("borough").orderBy("day").rowsBetween(-(days - 1), 0)
-    return filled.withColumn("n_7d", F.sum("n").over(w))
+    in_order = Window.partitionBy("borough").orderBy("day")
+    last = F.coalesce(F.date_sub(F.lead("day").over(in_order), 1), "day")
+    filled = daily.withColumn("last", last).select(
+        "borough", F.posexplode(F.sequence("day", "last")).alias("gap", "day"), "n"
+    ).select("borough", "day", F.when(F.col("gap") == 0, F.col("n")).otherwise(0).alias("n"))
+    return filled.withColumn("n_7d", F.sum("n").over(in_order.rowsBetween(-(days - 1), 0)))
 
 
 def type_share_by_borough(cleaned: DataFrame) -> DataFrame:
@@ -373,10 +372,8 @@ def type_hour_counts(cleaned: DataFrame) -> DataFrame:
 def seasonal_index_by_type(cleaned: DataFrame) -> DataFrame:
     """``complaint_type, month, n, index``: month counts per type on a full 1-12 axis, over the mean month."""
     rows = cleaned.where(F.col(CREATED).isNotNull() & F.col(TYPE).isNotNull())
-    counts = _type_counts_by(rows, [TYPE, F.month(F.col(CREATED)).alias("month")])
-    grid = counts.select(TYPE).distinct().select(TYPE, F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month"))
-    filled = grid.join(counts, [TYPE, "month"], "left").select(
-        TYPE, "month", F.coalesce("n", F.lit(0).cast("bigint")).alias("n")
-    )
-    total = F.sum("n").over(Window.partitionBy(TYPE))
-    return filled.select(TYPE, "month", "n", (F.col("n") / (total / F.lit(12.0))).alias("index"))
+    months = [_n_if(rows, F.month(F.col(CREATED)) == month) for month in range(1, 13)]
+    counts = rows.groupBy(TYPE).agg(_n(rows).alias("total"), F.array(*months).alias("months"))
+    filled = counts.select(TYPE, "total", F.posexplode("months").alias("place", "n"))
+    return filled.select(
+        TYPE, (F.col("place") + 1).alias("month"), "n", (F.col("n") / (F.col("total") / F.lit(12.0))).alias("index"))

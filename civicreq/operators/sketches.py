@@ -7,9 +7,7 @@ their memory does not grow with the rows, and a key holding a third of all rows
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,49 +28,17 @@ def approx_distinct_per_key(df: DataFrame, key: str, value: str, lg_config_k: in
     )
 
 
-def _misra_gries(counter_limit: int, column: str):
-    """Per-task Misra-Gries summary over Arrow batches of one column.
-
-    Keeps at most ``counter_limit`` counters; each reduction subtracts the (limit+1)-th largest count, so every
-    kept count undercounts its value by at most (rows seen) / (limit + 1). NULL is counted in the total but
-    never as a value. Emits the counters and one total row.
-    """
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        seen = 0
-        for batch in batches:
-            seen += len(batch)
-            counts = batch[column].value_counts(dropna=True)
-            counters = counters.add(counts, fill_value=0).astype("int64")
-            if len(counters) > counter_limit:
-                cut = counters.nlargest(counter_limit + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        out = pd.DataFrame({"value": counters.index.astype(object), "n": counters.values.astype("int64")})
-        out["is_total"] = False
-        total = pd.DataFrame({"value": [None], "n": [seen], "is_total": [True]})
-        yield pd.concat([out, total], ignore_index=True)
-
-    return summarize
-
-
 def heavy_hitters(df: DataFrame, column: str, min_share: float = 0.01, max_error_share: float = 0.001) -> DataFrame:
     """``<column>, n_est``: every non-NULL value with at least ``min_share`` of all rows, in one pass.
 
-    Each task keeps a Misra-Gries summary of ``ceil(1 / max_error_share)`` counters; summaries are summed per
-    value (a mergeable summary), so each estimate is a lower bound within ``max_error_share`` of the total.
-    Values are reported when their estimate reaches ``min_share - max_error_share``: every value at or above
-    ``min_share`` is reported, and none below ``min_share - max_error_share``.
+    Spark's frequent-items sketch keeps ten times as many values as ``max_error_share`` calls for, so an estimate is off by
+    less than that share of all rows. Every value at or above ``min_share`` is reported, and none below
+    ``min_share - 2 * max_error_share``.
     """
-    from civicreq.sources.workspace import checkpoint_root
-
-    checkpoint_root(df.sparkSession)
-    limit = int(math.ceil(1.0 / max_error_share))
-    values = df.select(F.col(column).alias("value"))
-    summaries = values.mapInPandas(_misra_gries(limit, "value"), "value string, n long, is_total boolean")
-    merged = summaries.groupBy("value", "is_total").agg(F.sum("n").alias("n")).checkpoint()
-    total = merged.where("is_total").agg(F.sum("n")).first()[0] or 0
-    threshold = (min_share - max_error_share) * total
-    return merged.where(~F.col("is_total") & (F.col("n") >= F.lit(threshold))).select(
-        F.col("value").alias(column), F.col("n").alias("n_est")
-    )
+    lowest = min_share - max_error_share
+    kept = math.ceil(10 / max_error_share)
+    summary = df.select(F.col(column).alias("value")).agg(
+        F.count(F.lit(1)).alias("total"),
+        F.expr(f"approx_top_k(value, {math.ceil(1 / (lowest - max_error_share))}, {kept}) FILTER (WHERE value IS NOT NULL)").alias("top"))
+    found = summary.select("total", F.inline("top").alias("value", "n"))
+    return found.where(F.col("n") >= lowest * F.col("total")).select(F.col("value").alias(column), F.col("n").alias("n_est"))

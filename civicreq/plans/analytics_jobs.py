@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civicreq.operators import modeling
+from civicreq.operators import incidents, modeling
 from civicreq.plans.request_reports import cleaned_rows
 from civicreq.sources.workspace import new_work_dir
 
@@ -21,3 +21,15 @@ def resolution_days_model(spark: SparkSession, data_dir: str, kind: str = "linea
 def complaint_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next month's request count per borough and complaint type, with backtest errors."""
     return modeling.complaint_volume_forecast(cleaned_rows(spark, data_dir))
+
+
+def nearby_repeat_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of requests of one type within 500 metres and seven days."""
+    return incidents.nearby_repeats(cleaned_rows(spark, data_dir))
+
+
+def zip_complaint_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How alike the complaints of every two postal codes are; the counts are written once and read by each side."""
+    counts = new_work_dir(spark, "zip-type-counts")
+    incidents.zip_type_counts(cleaned_rows(spark, data_dir)).write.parquet(counts)
+    return incidents.complaint_similarity(spark.read.parquet(counts))

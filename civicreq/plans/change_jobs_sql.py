@@ -1,5 +1,8 @@
 """Reference SQL (DuckDB dialect) for the duplicate, version and change-feed jobs."""
 
+from civicreq.plans.cleaning_jobs_sql import cleaned_table_sql
+from civicreq.plans.request_reports_sql import RAW_COLUMNS, parsed_sql
+
 _TS = "(0[1-9]|1[0-2])/[0-9]{2}/[0-9]{4} (0[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9] (AM|PM)"
 _UPDATE = (
     f"CASE WHEN regexp_full_match(resolution_action_updated_date, '{_TS}') "
@@ -69,3 +72,29 @@ SELECT unique_key, changed_at AS valid_from,
        coalesce(lead(changed_at) OVER (PARTITION BY unique_key ORDER BY changed_at), deleted_at) AS valid_to, status
 FROM kept WHERE before IS DISTINCT FROM status
 """
+
+# The newest version of each request with all changes applied; ties go to the greatest row, column by column.
+_CURRENT = f"""newest AS (SELECT * FROM service_requests QUALIFY row_number() OVER (PARTITION BY unique_key
+  ORDER BY {_UPDATE} DESC NULLS LAST, {', '.join(f'{c} DESC NULLS LAST' for c, _ in RAW_COLUMNS)}) = 1),
+current_requests AS (SELECT n.* REPLACE (COALESCE(s.new_status, n.status) AS status,
+    COALESCE(s.new_closed_date, n.closed_date) AS closed_date,
+    COALESCE(s.new_resolution_description, n.resolution_description) AS resolution_description)
+  FROM newest n LEFT JOIN summary s ON s.unique_key = n.unique_key WHERE NOT COALESCE(s.deleted, FALSE))"""
+
+REFRESHED_REQUESTS_SQL = f"""WITH {_CHANGES}, {_CURRENT}
+SELECT * FROM ({cleaned_table_sql(extra=("landmark", "facility_type"), source="current_requests")})"""
+
+# Every request is looked at for every month.
+OPEN_REQUESTS_BY_MONTH_SQL = f"""WITH {_CHANGES}, {_CURRENT},
+dated AS (SELECT agency, status, {parsed_sql('created_date')} AS created, {parsed_sql('closed_date')} AS closed,
+  {parsed_sql('resolution_action_updated_date')} AS updated FROM current_requests),
+repaired AS (SELECT agency, created, CASE WHEN status = 'Pending' THEN NULL
+    WHEN status = 'Closed' AND closed < created AND updated > closed AND updated > created THEN updated
+    ELSE closed END AS closed FROM dated WHERE created IS NOT NULL),
+months AS (SELECT CAST(unnest(generate_series(DATE '2010-01-01', DATE '2017-01-01', INTERVAL 1 MONTH)) AS DATE) AS month_start),
+seen AS (SELECT agency, month_start, created, CASE WHEN closed < created THEN created ELSE closed END AS closed,
+  month_start + INTERVAL 1 MONTH AS next_month FROM repaired CROSS JOIN months)
+SELECT agency, month_start, COUNT(*) FILTER (WHERE created >= month_start AND created < next_month) AS opened,
+  COUNT(*) FILTER (WHERE closed >= month_start AND closed < next_month) AS closed,
+  COUNT(*) FILTER (WHERE created < next_month AND (closed IS NULL OR closed >= next_month)) AS open_at_end
+FROM seen GROUP BY agency, month_start"""

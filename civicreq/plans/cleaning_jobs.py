@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from civicreq.operators import audits
 from civicreq.operators.cleaning import clean_requests, clean_rows, cleaning_rejects
 from civicreq.operators.profile import missing_value_profile, sampled_missing_profile, sparse_column_decision
-from civicreq.sources.cleaned import read_cleaned, write_cleaned
+from civicreq.sources.cleaned import CLEANED_COLUMNS, read_cleaned, write_cleaned
 from civicreq.sources.tables import read_service_requests
 from civicreq.sources.workspace import new_work_dir
 
@@ -40,17 +40,19 @@ def run_cleaning_job(
     output_format: str = "parquet",
     partition_by_year: bool = False,
     write_rejects: bool = False,
+    multiline: bool = False,
 ) -> CleaningRun:
     """Clean the raw export at ``input_path`` and write the cleaned table under ``output_path``.
 
     Writes ``<output>/requests`` (the cleaned rows), ``<output>/profile`` (missing shares and the drop
     decision) and, on request, ``<output>/rejects`` (removed rows with reasons). Two full passes over the
-    input: the profile aggregate and the write.
+    input: the profile aggregate and the write. CSV input may have its columns in any order; ``multiline`` accepts line
+    breaks inside its fields.
     """
     if input_format == "csv":
         from civicreq.sources.cleaned import read_raw_csv
 
-        raw = read_raw_csv(spark, input_path)
+        raw = read_raw_csv(spark, input_path, multiline=multiline)
     else:
         raw = spark.read.format(input_format).load(input_path)
     cleaned, decision = clean_requests(raw, backfill=backfill)
@@ -98,6 +100,13 @@ def cleaned_by_year_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_cleaned(spark, run.cleaned_path, run.columns)
 
 
+def cleaned_csv_export(spark: SparkSession, export_path: str) -> DataFrame:
+    """Clean an export of CSV files with headers, line breaks inside fields allowed, and return the written table."""
+    run = run_cleaning_job(spark, export_path, new_work_dir(spark, "cleaned-csv"), input_format="csv", multiline=True)
+    usual = [c for c in CLEANED_COLUMNS if c in run.columns]
+    return read_cleaned(spark, run.cleaned_path, [*usual, *sorted(set(run.columns) - set(usual))])
+
+
 def cleaning_rejects_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine side output: every removed raw row with its reason, as written."""
     out = new_work_dir(spark, "rejects")

@@ -11,8 +11,13 @@ CLEANED_COLUMNS = tuple(
 ) + ("time_to_resolve",)
 
 
-def cleaned_table_sql(backfill: bool = False, extra: tuple[str, ...] = (), columns: tuple[str, ...] = CLEANED_COLUMNS) -> str:
-    """The cleaned rows with ``columns`` followed by ``extra`` raw columns (null tokens read)."""
+def cleaned_table_sql(
+    backfill: bool = False,
+    extra: tuple[str, ...] = (),
+    columns: tuple[str, ...] = CLEANED_COLUMNS,
+    source: str = "service_requests",
+) -> str:
+    """The cleaned rows of ``source`` with ``columns`` followed by ``extra`` raw columns (null tokens read)."""
     read = []
     for name, is_text in RAW_COLUMNS:
         if name in _DATES:
@@ -37,7 +42,7 @@ def cleaned_table_sql(backfill: bool = False, extra: tuple[str, ...] = (), colum
         "borough": f"COALESCE(borough, {ZIP_BOROUGH_SQL})",
     }
     out = [f"{final.get(c, c)} AS {c}" for c in (*columns, *extra)]
-    return f"""WITH nulled AS (SELECT {', '.join(read)} FROM service_requests),
+    return f"""WITH nulled AS (SELECT {', '.join(read)} FROM {source}),
 filled AS (SELECT * REPLACE ({closed} AS closed_date) FROM nulled),
 timed AS (SELECT *, CAST(date_diff('day', CAST(created_date AS DATE), CAST(closed_date AS DATE)) AS INTEGER)
   AS time_to_resolve FROM filled),

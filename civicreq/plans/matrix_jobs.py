@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicreq.operators import matrix as mx
+from civicreq.sources.matrices import read_matrix_text
 from civicreq.sources.tables import read_matrix_entries
 from civicreq.sources.workspace import new_work_dir
 
@@ -24,14 +25,17 @@ class MatrixRun:
     n_invalid: int
 
 
-def run_matrix_job(spark: SparkSession, entries_path: str, output_path: str, write_text: bool = True) -> MatrixRun:
-    """Read coordinate entries, validate them, multiply ``A x B`` and write the product.
+def run_matrix_job(
+    spark: SparkSession, entries_path: str, output_path: str, write_text: bool = True, input_format: str = "parquet"
+) -> MatrixRun:
+    """Read coordinate entries (a Parquet table, or ``text`` lines ``tag,i,j,value``), validate them, multiply ``A x B`` and
+    write the product.
 
     Writes ``<output>/invalid_entries`` (the quarantined entries), ``<output>/quality`` (entry counts by
     outcome), ``<output>/product`` (Parquet ``i, j, value``) and, unless ``write_text`` is off, ``<output>/text`` (lines
     ``i j value`` with six decimals). Returns the paths and the number of invalid entries, which are counted and left out.
     """
-    entries = spark.read.parquet(entries_path)
+    entries = read_matrix_text(spark, entries_path) if input_format == "text" else spark.read.parquet(entries_path)
     invalid_path = f"{output_path}/invalid_entries"
     quality_path = f"{output_path}/quality"
     product_path = f"{output_path}/product"
@@ -62,6 +66,12 @@ def matrix_product(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema("i bigint, j bigint, value double").parquet(run.product_path)
 
 
+def multiplied_files(spark: SparkSession, entries_path: str) -> DataFrame:
+    """The product of the matrices in text files of ``tag,i,j,value`` lines; it is also written as text."""
+    run = run_matrix_job(spark, entries_path, new_work_dir(spark, "matrix-files"), input_format="text")
+    return spark.read.schema("i bigint, j bigint, value double").parquet(run.product_path)
+
+
 def matrix_product_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product written as text lines ``i j value``; returns the lines read back."""
     run = run_matrix_job(spark, _entries_path(data_dir), new_work_dir(spark, "matrix"))

@@ -42,3 +42,19 @@ def test_forecast_rule_matches_hand_computation(spark):
     assert heat.last_n == 5
     noise = out[("QUEENS", "Noise")]
     assert noise.last_n == 0 and noise.month_start == dt.date(2016, 3, 1)
+
+
+def test_model_finds_a_planted_signal(spark):
+    # Made-up requests: noise takes 2 days, water 20, and every other one a day more.
+    rows = [(key, dt.datetime(2016, 1 + key % 12, 1 + key % 28, key % 24), "BRONX", ("Noise", "Water")[key % 2], "A",
+             (2, 20)[key % 2] + key // 2 % 2) for key in range(2000)]
+    cleaned = spark.createDataFrame(rows, "unique_key bigint, created_date timestamp_ntz, borough string, complaint_type string, "
+                                          "agency string, time_to_resolve int")
+    features = modeling.resolution_features(cleaned).cache()
+    metrics = {r.split: r for r in modeling.evaluate_resolution_model(modeling.fit_resolution_model(features), features).collect()}
+    assert metrics["test"].r2 > 0.95
+
+
+def test_forecast_beats_repeating_the_last_month(spark, data_root):
+    rows = analytics_jobs.complaint_volume_forecast(spark, os.path.join(data_root, "sf0.01")).collect()
+    assert sum(r.backtest_mae for r in rows) < sum(r.naive_mae for r in rows)

@@ -1,31 +1,27 @@
-"""Stream queries for the check tool.
-
-The test tables are single files, so each function first stages a table as a landing folder of chunk files in
-arrival order (the staging only prepares input). It then runs the library's stream on the first half of the
-chunks, stops, adds the remaining chunks and restarts from the same checkpoint, which proves that a restart
-neither loses nor repeats rows. The returned DataFrame is the library's final table.
-"""
+"""Streams, run with a restart in the middle, end where the batch jobs end."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
-from civicreq.plans.request_reports_sql import CLEANED_REQUESTS_CTE
+from civicreq.functions.timestamps import hour_start
+from civicreq.operators import changes as ch
+from civicreq.operators import matrix as mx
+from civicreq.operators.cleaning import clean_rows
+from civicreq.operators.reports import five_boroughs
 from civicreq.sources.tables import table_path
 from civicreq.sources.workspace import new_work_dir
 from civicreq.streaming import changes as stream_changes
 from civicreq.streaming import matrix as stream_matrix
 from civicreq.streaming import requests as stream_requests
 from civicreq.streaming.sources import parquet_stream
+from tests.conftest import table_folder
 
 CHUNKS = 4
 
-# Final results the streams must reach, stated in DuckDB SQL over the same tables.
-HOURLY_TYPE_COUNTS_SQL = f"""{CLEANED_REQUESTS_CTE}
-SELECT date_trunc('hour', created) AS window_start, complaint_type, COUNT(*) AS n FROM cleaned
-WHERE created IS NOT NULL GROUP BY 1, 2"""
-
 
 def _run_twice(spark, source, order_col, start) -> str:
     """Stage half the chunks, run ``start(stream, work)``, stage the rest, run again; returns the work folder."""
@@ -95,3 +91,67 @@ def stream_matrix_product(spark: SparkSession, sf_dir: str) -> DataFrame:
         lambda s, w: stream_matrix.start_matrix_product(s, f"{w}/product", f"{w}/checkpoint"),
     )
     return stream_matrix.current_product(spark, f"{work}/product")
+
+
+def _same(a, b):
+    def norm(df):
+        return sorted((tuple(r) for r in df.collect()), key=lambda t: tuple((x is None, str(x)) for x in t))
+
+    assert a.columns == b.columns
+    assert norm(a) == norm(b)
+
+
+@pytest.fixture(params=["sf0.001", "odd"])
+def folder(request):
+    return request.param
+
+
+def _dir(data_root, folder="sf0.001"):
+    return table_folder(data_root, folder)
+
+
+def test_stream_clean_requests(spark, data_root, folder):
+    raw = spark.read.parquet(os.path.join(_dir(data_root, folder), "service_requests.parquet"))
+    got = stream_clean_requests(spark, _dir(data_root, folder))
+    expected = clean_rows(raw)
+    _same(got, expected.select(*got.columns))
+
+
+def test_stream_hourly_type_counts(spark, data_root, folder):
+    raw = spark.read.parquet(os.path.join(_dir(data_root, folder), "service_requests.parquet"))
+    expected = (
+        clean_rows(raw).where(F.col("created_date").isNotNull())
+        .groupBy(hour_start("created_date").alias("window_start"), "complaint_type")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    _same(stream_hourly_type_counts(spark, _dir(data_root, folder)), expected)
+
+
+def test_stream_request_state(spark, data_root, folder):
+    d = _dir(data_root, folder)
+    raw = spark.read.parquet(os.path.join(d, "service_requests.parquet"))
+    changes = spark.read.parquet(os.path.join(d, "request_changes.parquet"))
+    _same(stream_request_state(spark, d), ch.current_state(raw, changes))
+
+
+def test_stream_matrix_product(spark, data_root, folder):
+    entries = spark.read.parquet(os.path.join(_dir(data_root, folder), "matrix_entries.parquet"))
+    expected = mx.matmul(mx.matrix_cells(entries, "A"), mx.matrix_cells(entries, "B"))
+    _same(stream_matrix_product(spark, _dir(data_root, folder)), expected)
+
+
+def test_stream_borough_counts_never_exceed_batch_counts(spark, data_root):
+    folder = "sf0.001"
+    raw = spark.read.parquet(os.path.join(_dir(data_root, folder), "service_requests.parquet"))
+    batch = {
+        (r.borough, r.day): r.n
+        for r in five_boroughs(clean_rows(raw)).where(F.col("created_date").isNotNull())
+        .groupBy("borough", F.to_date("created_date").alias("day")).agg(F.count(F.lit(1)).alias("n")).collect()
+    }
+    got = stream_borough_counts_watermark(spark, _dir(data_root, folder)).collect()
+    assert got
+    keys = [(r.borough, r.day) for r in got]
+    assert len(keys) == len(set(keys))
+    for r in got:
+        assert 0 < r.n <= batch[(r.borough, r.day)]
+    assert sum(r.n for r in got) >= 0.5 * sum(batch.values())
