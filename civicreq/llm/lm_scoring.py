@@ -1,28 +1,33 @@
 """How well each text fits the word sequences of the whole corpus, by a bigram model with stupid backoff.
 
-Word pairs are counted over all texts and the counts are joined to each text's own pairs by hash, so neither side has to fit
-in one place. A pair that only one text has is unknown to the model: its second word is then scored by its own frequency.
+Words and word pairs are known by 64-bit hashes. Texts are dealt into blocks of a few megabytes. A block sends each of its
+distinct words and pairs once to be counted over all blocks, and gets back the counts of those that other texts have too, so
+no word is too rare to be counted, no table has to fit in one place, and a word that every text has is still one row per block.
+A pair that only one text has is unknown to the model: its second word is then scored by its own frequency.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
+from collections import defaultdict
+from dataclasses import dataclass
+from hashlib import blake2b
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from civicreq.llm.batches import pieces
-from civicreq.sources.workspace import new_work_dir
+from civicreq.llm.words import mix
 
-#: Numbers of the word for everything outside the vocabulary and of the marks around a text.
-UNKNOWN, BEGIN, END, FIRST_WORD = 0, 1, 2, 3
-#: Numbers of two words fit in 32 bits together.
-MOST_WORDS = (1 << 16) - FIRST_WORD
-#: Longer words are never part of a vocabulary, which bounds its size in bytes.
-LONGEST_WORD = 64
+#: Text in a block. Its task needs about thirty times as much memory.
+BLOCK_BYTES = 8 << 20
+#: What a row adds to a block besides its text.
+ROW_BYTES = 64
+#: Stands before and after each text. No word is empty.
+MARK = ""
+#: Hash under which all words and ends of texts are counted together.
+ALL_WORDS = np.uint64(0)
 
 
 def split_words(text: str | None) -> list[str]:
@@ -30,81 +35,96 @@ def split_words(text: str | None) -> list[str]:
     return (text or "").lower().split()
 
 
-def count_words(df: DataFrame, text: str) -> DataFrame:
-    """``word`` and ``n``: occurrences of each distinct word in all texts."""
+def hash_word(word: str) -> int:
+    return int.from_bytes(blake2b(word.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little")
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in pieces(batch, text, limit=16 << 20):
-                counts: Counter[str] = Counter()
-                for words in map(split_words, piece.column(0).to_pylist()):
-                    counts.update(words)
-                yield pa.RecordBatch.from_pydict({"word": pa.array(counts, pa.string()), "n": pa.array(counts.values(), pa.int64())})
 
-    return df.select(text).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+@dataclass
+class Terms:
+    """What a block of texts has to have counted: all words together, each distinct word, each distinct pair of neighbours.
 
-
-def word_pairs(df: DataFrame, text: str, key: str, vocabulary: list[str]) -> DataFrame:
-    """``id``, ``pair`` and ``n``: each text's distinct pairs of neighbouring words, the first one in the upper 16 bits.
-
-    A text begins and ends with a mark, so an empty one has one pair as well.
+    ``hashes``, ``n`` and ``texts`` (one, or more than one, as 2) are by term. ``owner``, ``first``, ``second``, ``pair`` and
+    ``times`` are by distinct pair of each text: the text's index, the places of three terms, and occurrences.
     """
-    shared = df.sparkSession.sparkContext.broadcast(vocabulary)
-
-    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = {word: i for i, word in enumerate(shared.value, FIRST_WORD)}.get
-        for batch in batches:
-            for piece in pieces(batch, text):
-                ids = piece.column(key).to_numpy()
-                rows, sizes = [], []
-                for words in map(split_words, piece.column(text).to_pylist()):
-                    rows += [BEGIN, *[numbers(word, UNKNOWN) for word in words], END]
-                    sizes.append(len(words) + 2)
-                rows, owner = np.array(rows, np.uint64), np.repeat(np.arange(len(ids), dtype=np.uint64), sizes)
-                both = (owner[:-1] << np.uint64(32)) | (rows[:-1] << np.uint64(16)) | rows[1:]
-                found, n = np.unique(both[owner[:-1] == owner[1:]], return_counts=True)
-                yield pa.RecordBatch.from_pydict({
-                    "id": ids[(found >> np.uint64(32)).astype(np.int64)],
-                    "pair": found.astype(np.uint32).view(np.int32), "n": n.astype(np.int32)})
-
-    return df.select(key, text).mapInArrow(pair, "id long, pair int, n int")
-
-
-def score(
-    df: DataFrame, text: str = "text", key: str = "doc_id", backoff: float = 0.4, vocabulary_size: int = MOST_WORDS
-) -> DataFrame:
+
+    hashes: np.ndarray
+    n: np.ndarray
+    texts: np.ndarray
+    owner: np.ndarray
+    first: np.ndarray
+    second: np.ndarray
+    pair: np.ndarray
+    times: np.ndarray
+
+
+def find_terms(texts: list[str | None]) -> Terms:
+    """The terms of a block. An empty text has one pair, of two marks; a mark counts once per text."""
+    numbers = defaultdict(count().__next__)
+    mark, rows, sizes = numbers[MARK], [], []
+    for words in map(split_words, texts):
+        rows.append(mark)
+        rows.extend(map(numbers.__getitem__, words))
+        rows.append(mark)
+        sizes.append(len(words) + 2)
+    hashes = np.array([hash_word(word) for word in numbers], np.uint64)
+    rows, owner, size = np.array(rows, np.int64), np.repeat(np.arange(len(texts)), sizes), len(hashes)
+    both = (owner[:-1] * size + rows[:-1]) * size + rows[1:]
+    found, times = np.unique(both[owner[:-1] == owner[1:]], return_counts=True)
+    owner, found = np.divmod(found, size * size)
+    pairs, pair, pair_texts = np.unique(found, return_inverse=True, return_counts=True)
+    first, second = np.divmod(pairs, size)
+    word = second[pair]
+    earliest, latest = np.zeros(size, np.int64), np.zeros(size, np.int64)
+    earliest[word[::-1]], latest[word] = owner[::-1], owner
+    return Terms(
+        hashes=np.concatenate([[ALL_WORDS], hashes, mix(hashes[first] * np.uint64(0xD6E8FEB86659FD93) + mix(hashes[second]))]),
+        n=np.concatenate([[times.sum()], np.bincount(word, times, size), np.bincount(pair, times)]).astype(np.int64),
+        texts=np.concatenate([[min(2, len(texts))], 1 + (earliest != latest), np.minimum(2, pair_texts)]),
+        owner=owner, first=1 + first[pair], second=1 + word, pair=1 + size + pair, times=times)
+
+
+def list_terms(block: pa.Table) -> pa.Table:
+    terms = find_terms(block["content"].to_pylist())
+    return pa.table({
+        "term": terms.hashes.view(np.int64), "block": np.full(len(terms.n), block["block"][0].as_py()),
+        "n": terms.n, "texts": terms.texts})
+
+
+def score_block(block: pa.Table, shared: pa.Table, backoff: float) -> pa.Table:
+    """``id``, ``steps`` and ``log_score`` of a block's texts; ``shared`` has the counts of terms that several texts have."""
+    terms = find_terms(block["content"].to_pylist())
+    order = np.argsort(terms.hashes)
+    place = order[np.searchsorted(terms.hashes, shared["term"].to_numpy().view(np.uint64), sorter=order)]
+    total, known = terms.n.astype(float), np.zeros(len(order), bool)
+    total[place], known[place] = shared["total"].to_numpy(), True
+    value = np.log(np.where(
+        known[terms.pair], total[terms.pair] / total[terms.first], backoff * total[terms.second] / total[0]))
+    return pa.table({
+        "id": block["id"], "steps": np.bincount(terms.owner, terms.times).astype(np.int64),
+        "log_score": np.bincount(terms.owner, terms.times * value)})
+
+
+def score(df: DataFrame, text: str = "text", key: str = "doc_id", backoff: float = 0.4) -> DataFrame:
     """``key``, ``n_words``, ``log_score`` (natural logarithm, of the whole text) and ``mean_log_score`` for every row.
 
     A word that follows another with which at least two texts have it scores count(pair) / count(first word), any other word
     ``backoff`` times its share of all words. The end of a text counts as a word, so an empty or null text is scored too.
-    Words outside the ``vocabulary_size`` most frequent ones count as one and the same unknown word. ``mean_log_score`` is
-    per word and end. Keys are distinct whole numbers; other columns of ``df`` are ignored.
+    ``mean_log_score`` is per word and end. Keys are distinct whole numbers; other columns of ``df`` are ignored.
     """
-    if vocabulary_size > MOST_WORDS:
-        raise ValueError(f"a vocabulary has at most {MOST_WORDS} words")
-    spark, folder = df.sparkSession, new_work_dir(df.sparkSession, "word-counts")
     rows = df.select(F.col(key).cast("long").alias("id"), F.col(text).alias("content"))
-    count_words(rows, "content").write.parquet(folder)
-    words = spark.read.parquet(folder)
-    frequent = words.where(F.length("word") <= LONGEST_WORD).orderBy(F.desc("n"), "word").limit(vocabulary_size).collect()
-    texts, all_words = rows.count(), words.agg(F.sum("n")).first()[0] or 0
-    unknown = all_words - sum(row["n"] for row in frequent)
-    counts = [(UNKNOWN, unknown), (BEGIN, texts), (END, texts)]
-    counts += [(i, row["n"]) for i, row in enumerate(frequent, FIRST_WORD)]
-
-    pairs = word_pairs(rows, "content", "id", [row["word"] for row in frequent])
-    known = pairs.groupBy("pair").agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("texts"))
-    second = F.col("pair").bitwiseAND(F.lit(0xFFFF))
-    table = spark.createDataFrame(counts, "word int, count long")
-    table = F.broadcast(table)  # at most 65,536 rows
-    scored = (
-        pairs.join(known.where("texts > 1"), "pair", "left")
-        .join(table.select(F.col("word").alias("first"), F.col("count").alias("n_first")),
-              F.shiftrightunsigned("pair", 16) == F.col("first"))
-        .join(table.select(F.col("word").alias("second"), F.col("count").alias("n_second")), second == F.col("second"))
-    )
-    value = F.coalesce(F.col("total") / F.col("n_first"), F.lit(backoff) * F.col("n_second") / F.lit(all_words + texts))
-    sums = scored.groupBy("id").agg(F.sum("n").alias("steps"), F.sum(F.col("n") * F.log(value)).alias("log_score"))
-    return sums.select(
+    size = rows.agg(F.sum(F.coalesce(F.octet_length("content"), F.lit(0)) + ROW_BYTES)).first()[0] or 0
+    placed = rows.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(1 + size // BLOCK_BYTES)))
+    terms = placed.groupBy("block").applyInArrow(list_terms, "term long, block long, n long, texts long")
+    everywhere = Window.partitionBy("term")  # a term has at most one row per block
+    shared = terms.select(
+        "block", "term", F.sum("n").over(everywhere).alias("total"), F.sum("texts").over(everywhere).alias("texts"),
+    ).where("texts > 1").select("block", "term", "total")
+
+    def score_texts(block: pa.Table, counts: pa.Table) -> pa.Table:
+        return score_block(block, counts, backoff)
+
+    scored = placed.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(
+        score_texts, "id long, steps long, log_score double")
+    return scored.select(
         F.col("id").alias(key), (F.col("steps") - 1).alias("n_words"), "log_score",
         (F.col("log_score") / F.col("steps")).alias("mean_log_score"))

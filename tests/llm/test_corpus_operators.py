@@ -87,23 +87,34 @@ def test_fingerprints_keep_the_rightmost_smallest_hash_of_each_window(spark):
     assert {x.position for x in row.kept} == expected
 
 
-def test_scores_equal_a_plain_count(spark):
+@pytest.mark.parametrize("block", [8 << 20, 100])
+def test_scores_equal_a_plain_count(spark, monkeypatch, block):
+    monkeypatch.setattr(lm_scoring, "BLOCK_BYTES", block)
     texts = ["the cat sat", "The cat ran", "a dog", "", None, "the the the"]
     df = spark.createDataFrame([(i, t, "old") for i, t in enumerate(texts)], "doc_id long, text string, pair string")
     chains = [["<s>", *(t or "").lower().split(), "</s>"] for t in texts]
-    vocabulary = {w for w, _ in sorted(Counter(w for c in chains for w in c[1:-1]).items(), key=lambda x: (-x[1], x[0]))[:4]}
-    chains = [[w if w in vocabulary or w in ("<s>", "</s>") else "?" for w in c] for c in chains]
     pairs = [list(zip(c, c[1:], strict=False)) for c in chains]
     total, texts_with = Counter(p for c in pairs for p in c), Counter(p for c in pairs for p in set(c))
     words = Counter(w for c in chains for w in c)
     every = sum(n for w, n in words.items() if w != "<s>")
-    for row in lm_scoring.score(df, vocabulary_size=4).collect():
+    for row in lm_scoring.score(df).collect():
         expected = sum(
             math.log(total[a, b] / words[a] if texts_with[a, b] > 1 else 0.4 * words[b] / every) for a, b in pairs[row.doc_id])
         assert row.log_score == pytest.approx(expected)
         assert row.n_words == len(chains[row.doc_id]) - 2
 
 
+def test_rare_words_score_lower_than_common_ones_in_a_large_vocabulary(spark):
+    # 70,000 made-up words that occur once, ten that every text has, and a text of words found nowhere else.
+    texts = [" ".join([f"common{i % 10}", *(f"rare{i}x{k}" for k in range(700))]) for i in range(100)]
+    texts += ["junk1 junk2 junk3 junk4", "common1 common5 common3 common7"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {row.doc_id: row.log_score for row in lm_scoring.score(df).where("doc_id >= 100").collect()}
+    every = sum(len(text.split()) + 1 for text in texts)
+    assert found[100] == pytest.approx(4 * math.log(0.4 / every) + math.log(0.4 * len(texts) / every))
+    assert found[101] > found[100] + 4
+
+
 def test_nearest_vectors(spark, monkeypatch):
     monkeypatch.setattr(nearest_neighbours, "BLOCK_VECTORS", 300)
     monkeypatch.setattr(nearest_neighbours, "BLOCK_QUERIES", 20)
