@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from civicreq.llm import chat_transcripts, fingerprints, lm_scoring, nearest_neighbours, similarity_join, source_mixing
 from civicreq.llm.components import connected_components
 
@@ -150,6 +151,20 @@ def test_rates_meet_the_targets(spark):
     assert source_mixing.fit_rates(rows.limit(0), {"a": 1.0, "b": 1.0, "c": 1.0}).count() == 0
 
 
+@pytest.mark.parametrize(("low", "toxic"), [(0, 0), (5, 1), (300, 200)])
+def test_the_pipeline_keeps_all_good_documents_and_no_toxic_one(spark, low, toxic):
+    kinds = [[0.97, 0.02, 0.01]] * 500 + [[0.1, 0.88, 0.02]] * low + [[0.05, 0.05, 0.9]] * toxic
+    rows = spark.createDataFrame([(i, 100, s) for i, s in enumerate(kinds)], "doc_id long, tokens long, shares array<double>")
+    rates = [row.rate for row in corpus_pipeline.domain_rates(rows).orderBy("doc_id").collect()]
+    assert set(rates[:500]) == {1.0}
+    assert set(rates[500 + low :]) <= {0.0}
+    sums = np.array(rates) @ np.array(kinds)
+    if low == 300:
+        assert sums[1] / sums[0] == pytest.approx(0.08 / 0.9)
+    else:
+        assert set(rates[500 : 500 + low]) <= {1.0}
+
+
 def test_domain_shares_tell_held_out_documents_apart(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     documents = spark.read.parquet(os.path.join(folder, "documents.parquet"))
