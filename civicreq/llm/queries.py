@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from civicreq.llm import (
     byte_bpe,
     chat_transcripts,
+    collocations,
+    filter_audit,
     fingerprints,
     language_id,
+    line_dedup,
     lm_scoring,
     nearest_neighbours,
     similarity_join,
@@ -109,3 +112,19 @@ def page_derivatives(spark: SparkSession, data_dir: str) -> DataFrame:
 def conversation_turns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every turn of every conversation with its recovered role, in canonical chat format."""
     return chat_transcripts.recover_turns(read(spark, data_dir, "conversations"))
+
+
+def documents_without_frequent_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that at least ten documents have: line counts and a digest of the text that stays."""
+    found = line_dedup.drop_frequent_lines(read(spark, data_dir, "documents"), min_documents=10)
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2(F.encode("text", "UTF-8"), 256).alias("kept_sha256"))
+
+
+def document_filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five document filters remove in every order, for each language."""
+    return filter_audit.audit_filters(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
+
+
+def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words stand together most exclusively."""
+    return collocations.find_phrases(read(spark, data_dir, "documents"))
