@@ -22,8 +22,10 @@ from civicreq.sources.workspace import new_work_dir
 
 #: Text that a task turns into automata at a time. It needs about thirty times as much memory.
 SHARD_BYTES = 12 << 20
+#: Ranges of sequences for each shuffle partition. A task adds up one range at a time, so more ranges take less memory.
+RANGES = 4
 #: Documents that are sampled for each range, and phrases from each of them, at most.
-SAMPLED_DOCUMENTS, SAMPLED_PHRASES = 4, 40
+SAMPLED_DOCUMENTS, SAMPLED_PHRASES = 2, 40
 #: A sequence of the sample: its language and words.
 Bound = tuple[str, tuple[bytes, ...]]
 
@@ -65,7 +67,7 @@ def count_sequences(rows: DataFrame, longest: int, fewest: int, shard_bytes: int
 
     For each range there is also a row of size 0 with the occurrences of all single words in it.
     """
-    ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = RANGES * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bounds = choose_bounds(rows, ranges, longest)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -89,7 +89,7 @@ def unite(parts: list[Automaton]) -> Automaton:
     words = sorted(set().union(*[part.words for part in parts]))
     number = {word: i for i, word in enumerate(words)}
     depth = np.concatenate([part.depth for part in parts])
-    word = np.concatenate([np.array([number[w] for w in part.words], np.int64)[part.word] for part in parts])
+    word = np.concatenate([np.array([number[w] for w in part.words], np.int32)[part.word] for part in parts])
     weight = np.concatenate([part.weight for part in parts])
     merged, above, levels = np.zeros(len(depth), np.int64), np.zeros(len(depth), np.int64), []
     for n in range(1, int(depth.max(initial=0)) + 1):
@@ -167,7 +167,7 @@ def unpack(data: bytes) -> Automaton:
     data = pa.decompress(data[8:], size, "zstd", asbytes=True)
     letters, states, width = map(int, np.frombuffer(data, np.int64, 3))
     planes = np.frombuffer(data, np.uint8, offset=24 + letters).reshape(5 + width, states)
-    word = sum(planes[1 + i].astype(np.int64) << (8 * i) for i in range(4))
+    word = np.ascontiguousarray(planes[1:5].T).view("<i4").ravel()
     weight = sum(planes[5 + i].astype(np.int64) << (8 * i) for i in range(width))
     words = data[24 : 24 + letters].split(b"\n") if states else []
     return Automaton(words, planes[0].astype(np.int8), word, weight)
