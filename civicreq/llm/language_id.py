@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructField, StructType
@@ -192,16 +193,19 @@ def identify(df: DataFrame, model: LanguageModel, text: str = "text", penalty: f
         def compute(texts: pa.Array) -> list[pa.Array]:
             owner, begin, end, scores = scored_words(model, texts)
             counts = np.bincount(owner, minlength=len(texts))
+            lettered = pc.match_substring_regex(texts, r"\p{L}").fill_null(False).to_numpy(zero_copy_only=False)
             labels = best_labels(scores, counts, penalty)
             letters = np.zeros((len(texts), len(model.languages)))
             np.add.at(letters, (owner, labels), (end - begin) * scores.any(axis=1))
             total = np.bincount(owner, end - begin, minlength=len(texts))
-            top = np.where(counts > 0, letters.argmax(axis=1), len(model.languages))
-            share = letters.max(axis=1) / np.maximum(total, 1)
+            top = np.where(lettered, letters.argmax(axis=1), len(model.languages))
+            share = np.where(lettered, letters.max(axis=1) / np.maximum(total, 1), 0.0)
             new = np.ones(len(labels), bool)
             new[1:] = (labels[1:] != labels[:-1]) | (owner[1:] != owner[:-1])
             first = np.flatnonzero(new)
             last = np.append(first[1:], len(labels))[: len(first)] - 1
+            meant = lettered[owner[first]]  # marks alone, as in some emoji, are no word of a language
+            first, last = first[meant], last[meant]
             spans = pa.StructArray.from_arrays(
                 [pa.array(begin[first]), pa.array(end[last]), names.take(pa.array(labels[first]))],
                 names=["begin", "end", "lang"])

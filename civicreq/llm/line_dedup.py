@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import string
 import uuid
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,7 +75,15 @@ class LineRuns:
             self.levels[level], level = [], level + 1
 
     def total(self, runs: list[DataFrame]) -> DataFrame:
-        return reduce(DataFrame.unionByName, runs).groupBy("line").agg(F.sum("n").alias("n"))
+        """Counts of all runs together, by merging them two at a time.
+
+        (Sums over a union of bucketed tables come out wrong in Spark 4.1.2, which takes equal buckets for one partition.)
+        """
+        counts = runs[0]
+        for run in runs[1:]:
+            more = run.withColumnRenamed("n", "more")
+            counts = counts.join(more, "line", "full").select("line", F.expr("coalesce(n, 0) + coalesce(more, 0)").alias("n"))
+        return counts
 
     def frequent(self) -> DataFrame:
         """``line`` for every line in at least ``min_documents`` documents."""

@@ -83,11 +83,12 @@ def model(spark):
 
 
 def test_languages_and_spans(spark, model):
-    texts = [ENGLISH, GERMAN.upper(), ENGLISH * 2 + GERMAN, None, "", "123 !!", "漢字", ENGLISH * 20000]
+    texts = [ENGLISH, GERMAN.upper(), ENGLISH * 2 + GERMAN, None, "", "123 !!", "漢字", ENGLISH * 20000, "\u2764\ufe0f 100"]
     rows = spark.createDataFrame([(i, t, 5) for i, t in enumerate(texts)], "doc_id long, text string, score int")
     found = {r.doc_id: r for r in language_id.identify(rows, model).collect()}
-    assert [found[i].lang_pred for i in range(8)] == ["en", "de", "en", "und", "und", "und", "en", "en"]
-    assert [found[i].score for i in (0, 3, 4, 5, 6, 7)] == [1, 0, 0, 0, 0, 1]
+    assert [found[i].lang_pred for i in range(9)] == ["en", "de", "en", "und", "und", "und", "en", "en", "und"]
+    assert [found[i].score for i in (0, 3, 4, 5, 6, 7, 8)] == [1, 0, 0, 0, 0, 1, 0]
+    assert found[8].spans == []
     mixed = [(s.lang, texts[2][s.begin : s.end]) for s in found[2].spans]
     assert mixed == [("en", (ENGLISH * 2).strip()), ("de", GERMAN.strip())]
 
