@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from civicreq.functions.boroughs import borough_for_zip, plain_zip_number
 from civicreq.functions.categories import normalize_complaint_type
-from civicreq.functions.missing import NULL_TOKENS
 from civicreq.operators.cleaning import (
     CLOSED,
     CREATED,
@@ -70,13 +69,13 @@ def borough_imputation_outcomes(raw: DataFrame) -> DataFrame:
 
 
 def unmatched_zip_codes(raw: DataFrame) -> DataFrame:
-    """``incident_zip, reason, n``: raw ZIP texts that leave a request with no borough at all.
+    """``incident_zip, reason, n``: ZIP texts that leave a request with no borough at all.
 
-    The borough is read with the null tokens (so ``Unspecified`` is missing); the ZIP is kept as delivered.
+    Both columns are read with the null tokens; otherwise the ZIP is kept as delivered.
     ``reason`` is ``missing`` (NULL), ``not_integer`` or ``out_of_range``.
     """
-    borough = F.when(F.col("borough").isin(*NULL_TOKENS), F.lit(None)).otherwise(F.col("borough"))
-    left = raw.where(borough.isNull() & borough_for_zip("incident_zip").isNull())
+    rows = read_null_tokens(raw.select("borough", "incident_zip"))
+    left = rows.where(F.col("borough").isNull() & borough_for_zip("incident_zip").isNull())
     reason = (
         F.when(F.col("incident_zip").isNull(), F.lit("missing"))
         .when(~F.trim("incident_zip").rlike(r"^[0-9]+\z"), F.lit("not_integer"))

@@ -25,7 +25,7 @@ def great_circle_m(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -
 def nearby_repeats(cleaned: DataFrame, metres: float = 500.0, days: int = 7) -> DataFrame:
     """``key_a, key_b, complaint_type, distance_m``: requests of one type filed close together in place and time.
 
-    ``distance_m`` is the smallest distance of any matching rows of the two keys, to the millimetre. Positions become points in space, so that
+    ``distance_m`` is the smallest distance of any matching rows of the two keys. Positions become points in space, so that
     neither poles nor the date line need care. Every row lies in one cube and one period; the copy that looks for later
     rows goes to each cube and period that its search reaches, so a pair meets exactly once. Rows without a creation time, a
     type or a position on the globe are left out.
@@ -56,7 +56,7 @@ def nearby_repeats(cleaned: DataFrame, metres: float = 500.0, days: int = 7) ->
     distance = great_circle_m(F.col("latitude"), F.col("longitude"), F.col("lat2"), F.col("lon2"))
     return met.withColumn("distance", distance).where(F.col("distance") <= metres).groupBy(
         F.least("unique_key", "key2").alias("key_a"), F.greatest("unique_key", "key2").alias("key_b"), TYPE,
-    ).agg(F.round(F.min("distance"), 3).alias("distance_m"))
+    ).agg(F.min("distance").alias("distance_m"))
 
 
 def zip_type_counts(cleaned: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ pairs AS (
       * pow(sin(radians(b.longitude - a.longitude) / 2), 2)))) AS distance
   FROM placed a JOIN placed b ON a.complaint_type = b.complaint_type AND a.unique_key < b.unique_key
     AND abs(date_diff('second', a.created_date, b.created_date)) <= 7 * 86400)
-SELECT key_a, key_b, complaint_type, round(min(distance), 3) AS distance_m FROM pairs WHERE distance <= 500
+SELECT key_a, key_b, complaint_type, min(distance) AS distance_m FROM pairs WHERE distance <= 500
 GROUP BY key_a, key_b, complaint_type"""
 
 ZIP_COMPLAINT_SIMILARITY_SQL = f"""WITH counts AS (

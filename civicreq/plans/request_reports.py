@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from civicreq.operators import reports, resolution
-from civicreq.operators.cleaning import clean_rows
+from civicreq.operators.cleaning import clean_rows, read_null_tokens
 from civicreq.sources.tables import read_agencies, read_service_requests
 
 
@@ -181,11 +181,11 @@ def approx_top_complaint_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_addresses_per_zip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows and an estimate of distinct incident addresses per raw ZIP text."""
+    """Rows and an estimate of distinct incident addresses per ZIP text."""
     from civicreq.operators.sketches import approx_distinct_per_key
 
-    raw = read_service_requests(spark, data_dir)
-    return approx_distinct_per_key(raw, "incident_zip", "incident_address").withColumnRenamed(
+    raw = read_service_requests(spark, data_dir).select("incident_zip", "incident_address")
+    return approx_distinct_per_key(read_null_tokens(raw), "incident_zip", "incident_address").withColumnRenamed(
         "n_distinct", "n_addresses"
     )
 

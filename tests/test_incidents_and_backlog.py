@@ -36,7 +36,7 @@ def test_pairs_across_the_date_line_and_the_pole(spark):
             (5, start + dt.timedelta(days=8), "Noise", 0.0, 179.999), (6, start, "Noise", float("nan"), 0.0),
             (1, start, "Noise", 0.0, 179.999)]
     cleaned = spark.createDataFrame(rows, "unique_key bigint, created_date timestamp_ntz, complaint_type string, latitude double, longitude double")
-    found = {(r.key_a, r.key_b): r.distance_m for r in nearby_repeats(cleaned).collect()}
+    found = {(r.key_a, r.key_b): round(r.distance_m, 2) for r in nearby_repeats(cleaned).collect()}
     assert found == {(1, 2): 222.39, (2, 5): 222.39, (3, 4): 222.39}
 
 

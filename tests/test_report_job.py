@@ -59,5 +59,6 @@ def test_text_that_only_looks_right(spark):
     rows = spark.createDataFrame([("03/13/2016 02:30:00 AM\n", "1", ""), ("03/13/2016 02:30:00 AM", "1", "x")], "t string, z string, a string")
     assert [r[0] is None for r in rows.select(parse_export_timestamp("t")).collect()] == [True, False]
     assert approx_distinct_per_key(rows, "z", "a").first().n_distinct == 2
-    zips = spark.createDataFrame([(None, "9" * 20), (None, "1a")], "borough string, incident_zip string")
-    assert {r.incident_zip: r.reason for r in unmatched_zip_codes(zips).collect()} == {"9" * 20: "out_of_range", "1a": "not_integer"}
+    zips = [(None, "9" * 20), ("", "1a"), ("Unspecified", "Unspecified"), (None, ""), (None, None), ("N/A", "")]
+    found = unmatched_zip_codes(spark.createDataFrame(zips, "borough string, incident_zip string")).collect()
+    assert {r.incident_zip: (r.reason, r.n) for r in found} == {"9" * 20: ("out_of_range", 1), "1a": ("not_integer", 1), None: ("missing", 3)}

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from civicreq.operators.cleaning import clean_rows
+from civicreq.operators.cleaning import clean_rows, read_null_tokens
 from civicreq.operators.sketches import heavy_hitters
 from civicreq.plans import request_reports as rr
 from tests.conftest import table_folder
@@ -15,7 +15,7 @@ from tests.conftest import table_folder
 def test_distinct_addresses_within_five_percent(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.01")
     got = {r.incident_zip: (r.n_rows, r.n_addresses) for r in rr.approx_distinct_addresses_per_zip(spark, data_dir).collect()}
-    raw = spark.read.parquet(os.path.join(data_dir, "service_requests.parquet")).where(F.col("incident_zip").isNotNull())
+    raw = read_null_tokens(spark.read.parquet(os.path.join(data_dir, "service_requests.parquet"))).where("incident_zip is not null")
     exact = raw.groupBy("incident_zip").agg(F.count(F.lit(1)).alias("n"), F.count_distinct("incident_address").alias("d"))
     rows = exact.collect()
     assert len(rows) == len(got)
