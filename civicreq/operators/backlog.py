@@ -22,18 +22,26 @@ def current_rows(raw: DataFrame, changes: DataFrame) -> DataFrame:
     return joined.select(*[F.coalesce(f"new_{c}", c).alias(c) if c in CHANGE_FIELDS else F.col(c) for c in raw.columns])
 
 
-def open_by_month(current: DataFrame, first: str = "2010-01-01", last: str = "2017-01-01") -> DataFrame:
-    """``agency, month_start, opened, closed, open_at_end`` for every agency and month of the span, zero-filled.
+def opened_and_closed(current: DataFrame) -> DataFrame:
+    """``agency, opened_on, closed_on``: the dates of each request; ``closed_on`` is NULL while it is open.
 
-    ``current`` holds one raw row per request (see ``current_rows``). Close dates are repaired as the cleaning does, and a close
-    that is still before the creation counts at the creation. Requests without a creation date count nowhere.
+    Close dates are repaired as the cleaning does, and a close that is still before the creation counts at the creation.
+    Requests without a creation date are left out.
     """
     rows = parse_timestamps(current).where(F.col(CREATED).isNotNull())
     rows = clear_pending_close(repair_inverted_close(rows))
     closed_at = F.when(F.col(CLOSED).isNotNull(), F.greatest(CLOSED, CREATED))
-    events = rows.select("agency", F.explode(F.array(
-        F.struct(F.to_date(CREATED).alias("day"), F.lit(1).alias("opened"), F.lit(0).alias("closed")),
-        F.struct(F.to_date(closed_at).alias("day"), F.lit(0).alias("opened"), F.lit(1).alias("closed")),
+    return rows.select("agency", F.to_date(CREATED).alias("opened_on"), F.to_date(closed_at).alias("closed_on"))
+
+
+def open_by_month(current: DataFrame, first: str = "2010-01-01", last: str = "2017-01-01") -> DataFrame:
+    """``agency, month_start, opened, closed, open_at_end`` for every agency and month of the span, zero-filled.
+
+    ``current`` holds one raw row per request (see ``current_rows``); for its dates see ``opened_and_closed``.
+    """
+    events = opened_and_closed(current).select("agency", F.explode(F.array(
+        F.struct(F.col("opened_on").alias("day"), F.lit(1).alias("opened"), F.lit(0).alias("closed")),
+        F.struct(F.col("closed_on").alias("day"), F.lit(0).alias("opened"), F.lit(1).alias("closed")),
     )).alias("e")).select("agency", "e.*")
     # All that happened before the span counts in one earlier month, all that happened after it in a later one.
     start, end = F.to_date(F.lit(first)), F.to_date(F.lit(last))
@@ -47,3 +55,28 @@ def open_by_month(current: DataFrame, first: str = "2010-01-01", last: str = "20
     filled = grid.select("agency", "month_start", *[F.coalesce(found[c], F.lit(0)).alias(c) for c in ("opened", "closed")])
     so_far = Window.partitionBy("agency").orderBy("month_start")
     return filled.withColumn("open_at_end", F.sum(F.col("opened") - F.col("closed")).over(so_far)).where(F.col("month_start") >= start)
+
+
+def resolution_curve(current: DataFrame, until: str = "2017-01-31") -> DataFrame:
+    """``agency, days, at_risk, closed, share_open, median_days``: how many requests are still open after so many days.
+
+    The Kaplan-Meier estimate: a request that is open at the end of ``until`` counts for as long as it was observed, instead of
+    being left out, which would make slow agencies look fast. There is a row for 0 days and for each number of days after
+    which requests closed. ``at_risk`` requests were observed for at least that long. ``median_days`` is the first number of days
+    with at most half of the requests open, NULL if there is none. Requests are counted per agency and number of days first, so
+    the running sums go over few rows.
+    """
+    end = F.to_date(F.lit(until))
+    rows = opened_and_closed(current).where(F.col("opened_on") <= end)
+    done = F.coalesce(F.col("closed_on") <= end, F.lit(False))
+    observed = rows.select("agency", F.datediff(F.when(done, F.col("closed_on")).otherwise(end), "opened_on").alias("days"), done.alias("done"))
+    counts = observed.groupBy("agency", "days").agg(F.count(F.lit(1)).alias("n"), F.count_if("done").alias("closed"))
+    start = counts.select("agency", F.lit(0).alias("days"), F.lit(0).alias("n"), F.lit(0).alias("closed")).distinct()
+    counts = counts.unionByName(start).groupBy("agency", "days").agg(F.sum("n").alias("n"), F.sum("closed").alias("closed"))
+    longer = Window.partitionBy("agency").orderBy(F.desc("days"))
+    steps = counts.withColumn("at_risk", F.sum("n").over(longer)).where("days = 0 or closed > 0")
+    so_far = Window.partitionBy("agency").orderBy("days")
+    share = F.product((F.col("at_risk") - F.col("closed")) / F.col("at_risk")).over(so_far)
+    curve = steps.select("agency", "days", "at_risk", "closed", share.alias("share_open"))
+    half = F.min(F.when(F.col("share_open") <= 0.5 + 1e-9, F.col("days"))).over(Window.partitionBy("agency"))
+    return curve.withColumn("median_days", half)

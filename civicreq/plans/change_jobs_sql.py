@@ -84,13 +84,14 @@ current_requests AS (SELECT n.* REPLACE (COALESCE(s.new_status, n.status) AS sta
 REFRESHED_REQUESTS_SQL = f"""WITH {_CHANGES}, {_CURRENT}
 SELECT * FROM ({cleaned_table_sql(extra=("landmark", "facility_type"), source="current_requests")})"""
 
-# Every request is looked at for every month.
-OPEN_REQUESTS_BY_MONTH_SQL = f"""WITH {_CHANGES}, {_CURRENT},
-dated AS (SELECT agency, status, {parsed_sql('created_date')} AS created, {parsed_sql('closed_date')} AS closed,
+_REPAIRED = f"""dated AS (SELECT agency, status, {parsed_sql('created_date')} AS created, {parsed_sql('closed_date')} AS closed,
   {parsed_sql('resolution_action_updated_date')} AS updated FROM current_requests),
 repaired AS (SELECT agency, created, CASE WHEN status = 'Pending' THEN NULL
     WHEN status = 'Closed' AND closed < created AND updated > closed AND updated > created THEN updated
-    ELSE closed END AS closed FROM dated WHERE created IS NOT NULL),
+    ELSE closed END AS closed FROM dated WHERE created IS NOT NULL)"""
+
+# Every request is looked at for every month.
+OPEN_REQUESTS_BY_MONTH_SQL = f"""WITH {_CHANGES}, {_CURRENT}, {_REPAIRED},
 months AS (SELECT CAST(unnest(generate_series(DATE '2010-01-01', DATE '2017-01-01', INTERVAL 1 MONTH)) AS DATE) AS month_start),
 seen AS (SELECT agency, month_start, created, CASE WHEN closed < created THEN created ELSE closed END AS closed,
   month_start + INTERVAL 1 MONTH AS next_month FROM repaired CROSS JOIN months)
@@ -98,3 +99,17 @@ SELECT agency, month_start, COUNT(*) FILTER (WHERE created >= month_start AND cr
   COUNT(*) FILTER (WHERE closed >= month_start AND closed < next_month) AS closed,
   COUNT(*) FILTER (WHERE created < next_month AND (closed IS NULL OR closed >= next_month)) AS open_at_end
 FROM seen GROUP BY agency, month_start"""
+
+# Every request is looked at for every number of days on which one of its agency closed.
+AGENCY_RESOLUTION_CURVE_SQL = f"""WITH {_CHANGES}, {_CURRENT}, {_REPAIRED},
+observed AS (SELECT agency, closed IS NOT NULL AND CAST(closed AS DATE) <= DATE '2017-01-31' AS done,
+    date_diff('day', CAST(created AS DATE), CASE WHEN CAST(closed AS DATE) <= DATE '2017-01-31'
+      THEN CAST(greatest(closed, created) AS DATE) ELSE DATE '2017-01-31' END) AS days
+  FROM repaired WHERE CAST(created AS DATE) <= DATE '2017-01-31'),
+steps AS (SELECT DISTINCT agency, days FROM observed WHERE done UNION SELECT DISTINCT agency, 0 FROM observed),
+counts AS (SELECT s.agency, s.days, COUNT(*) FILTER (WHERE o.days >= s.days) AS at_risk,
+    COUNT(*) FILTER (WHERE o.days = s.days AND o.done) AS closed FROM steps s JOIN observed o USING (agency) GROUP BY ALL),
+curve AS (SELECT a.agency, a.days, a.at_risk, a.closed, product(1 - b.closed / b.at_risk) AS share_open
+  FROM counts a JOIN counts b ON a.agency = b.agency AND b.days <= a.days GROUP BY ALL)
+SELECT agency, CAST(days AS INTEGER) AS days, at_risk, closed, share_open,
+  CAST(MIN(days) FILTER (WHERE share_open <= 0.5 + 1e-9) OVER (PARTITION BY agency) AS INTEGER) AS median_days FROM curve"""

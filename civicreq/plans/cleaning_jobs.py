@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicreq.operators import audits
+from civicreq.operators import addresses, audits
 from civicreq.operators.cleaning import clean_requests, clean_rows, cleaning_rejects
 from civicreq.operators.profile import missing_value_profile, sampled_missing_profile, sparse_column_decision
 from civicreq.sources.cleaned import CLEANED_COLUMNS, read_cleaned, write_cleaned
@@ -164,6 +164,26 @@ def unmatched_zip_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.unmatched_zip_codes(read_service_requests(spark, data_dir))
 
 
+def run_borough_recovery(spark: SparkSession, requests_path: str, output_path: str) -> tuple[str, str]:
+    """Clean the requests with boroughs found by address included; returns where the cleaned table and the outcomes are.
+
+    ``<output>/requests`` is the cleaned table, with the requests that cleaning would lose for lack of a borough. ``<output>/outcomes``
+    has a row for each of those, found or not.
+    """
+    raw = spark.read.parquet(requests_path)
+    addresses.boroughs_of_addresses(raw).write.mode("overwrite").parquet(f"{output_path}/boroughs")
+    lost, others = addresses.split_lost(raw)
+    found = addresses.with_found_boroughs(lost, spark.read.parquet(f"{output_path}/boroughs"))
+    found.select("unique_key", "incident_address", "borough", "edits", "outcome").write.mode("overwrite").parquet(f"{output_path}/outcomes")
+    write_cleaned(clean_rows(others.unionByName(found.select(others.columns))), f"{output_path}/requests")
+    return f"{output_path}/requests", f"{output_path}/outcomes"
+
+
+def boroughs_from_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The borough that the address gives to each request that has none otherwise."""
+    return spark.read.parquet(run_borough_recovery(spark, _input(data_dir), new_work_dir(spark, "recovered"))[1])
+
+
 def borough_zip_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned rows whose stated borough disagrees with the ZIP's range, per pair."""
     return audits.borough_zip_mismatch(clean_rows(read_service_requests(spark, data_dir)))

@@ -6,6 +6,9 @@ import datetime as dt
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from civicreq.operators.backlog import resolution_curve
 from civicreq.operators.incidents import nearby_repeats
 from civicreq.plans import analytics_jobs, analytics_jobs_sql, change_jobs, change_jobs_sql, report_job
 from civicreq.sources.tables import table_path
@@ -18,6 +21,7 @@ CASES = [
     (analytics_jobs.zip_complaint_similarity, analytics_jobs_sql.ZIP_COMPLAINT_SIMILARITY_SQL),
     (change_jobs.refreshed_requests, change_jobs_sql.REFRESHED_REQUESTS_SQL),
     (change_jobs.open_requests_by_month, change_jobs_sql.OPEN_REQUESTS_BY_MONTH_SQL),
+    (change_jobs.agency_resolution_curve, change_jobs_sql.AGENCY_RESOLUTION_CURVE_SQL),
 ]
 
 
@@ -40,6 +44,16 @@ def test_pairs_across_the_date_line_and_the_pole(spark):
     assert found == {(1, 2): 222.39, (2, 5): 222.39, (3, 4): 222.39}
 
 
+def test_open_requests_slow_an_agency_down(spark):
+    # Made-up requests: three closed on the day, four still open after a month, one without any date.
+    day = "01/01/2017 10:00:00 AM"
+    rows = [("FAST", "Closed", day, day)] * 3 + [("FAST", "Open", day, None)] * 4 + [("FAST", "Open", None, None)]
+    current = spark.createDataFrame(rows, "agency string, status string, created_date string, closed_date string").withColumn(
+        "resolution_action_updated_date", F.lit(None).cast("string"))
+    found = [tuple(r) for r in resolution_curve(current).collect()]
+    assert found == [("FAST", 0, 7, 3, pytest.approx(4 / 7), None)]  # the median of the closed ones would be 0 days
+
+
 def test_annual_reports_equal_those_of_the_raw_route(spark, data_root):
     data_dir = table_folder(data_root, "odd")
     names = [name for name in report_job.COMBINED if name != "per_capita_all_years"]
