@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civicreq.operators import incidents, modeling
+from civicreq.operators import clusters, factors, incidents, modeling, series
 from civicreq.plans.request_reports import cleaned_rows
 from civicreq.sources.workspace import new_work_dir
 
@@ -28,8 +28,33 @@ def nearby_repeat_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return incidents.nearby_repeats(cleaned_rows(spark, data_dir))
 
 
-def zip_complaint_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How alike the complaints of every two postal codes are; the counts are written once and read by each side."""
+def written_zip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests per postal code and complaint type, written once for jobs that read them several times."""
     counts = new_work_dir(spark, "zip-type-counts")
     incidents.zip_type_counts(cleaned_rows(spark, data_dir)).write.parquet(counts)
-    return incidents.complaint_similarity(spark.read.parquet(counts))
+    return spark.read.parquet(counts)
+
+
+def zip_complaint_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How alike the complaints of every two postal codes are."""
+    return incidents.complaint_similarity(written_zip_counts(spark, data_dir))
+
+
+def zip_complaint_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five complaint patterns that explain most of what postal codes report."""
+    return factors.complaint_factors(written_zip_counts(spark, data_dir))
+
+
+def demand_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of days between which each complaint type changes its level."""
+    return series.level_shifts(cleaned_rows(spark, data_dir))
+
+
+def complaint_rhythms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which each complaint type rises and falls."""
+    return series.complaint_rhythms(cleaned_rows(spark, data_dir))
+
+
+def complaint_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The area and period with the most striking excess of each complaint type."""
+    return clusters.complaint_clusters(cleaned_rows(spark, data_dir))

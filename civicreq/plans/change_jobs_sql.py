@@ -113,3 +113,7 @@ curve AS (SELECT a.agency, a.days, a.at_risk, a.closed, product(1 - b.closed / b
   FROM counts a JOIN counts b ON a.agency = b.agency AND b.days <= a.days GROUP BY ALL)
 SELECT agency, CAST(days AS INTEGER) AS days, at_risk, closed, share_open,
   CAST(MIN(days) FILTER (WHERE share_open <= 0.5 + 1e-9) OVER (PARTITION BY agency) AS INTEGER) AS median_days FROM curve"""
+
+STALLED_REQUESTS_SQL = f"""SELECT unique_key, status, valid_from, valid_to, valid_from + INTERVAL 30 DAY AS stalled_at
+FROM ({REQUEST_STATUS_INTERVALS_SQL})
+WHERE status <> 'Closed' AND coalesce(valid_to, (SELECT max(changed_at) FROM request_changes)) > valid_from + INTERVAL 30 DAY"""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from civicreq.sources.tables import REQUEST_CHANGES, MATRIX_ENTRIES, SERVICE_REQUESTS, read_service_requests, table_path
 from civicreq.sources.workspace import new_work_dir
-from civicreq.streaming import changes, matrix, requests
+from civicreq.streaming import changes, matrix, requests, stalled
 from civicreq.streaming.sources import parquet_stream, table_schema
 
 
@@ -54,6 +54,14 @@ def stream_request_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.current_state_from_table(spark, read_service_requests(spark, data_dir), f"{work}/state")
 
 
+def stream_stalled_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests that stayed in one status for more than 30 days."""
+    work = new_work_dir(spark, "stream")
+    stream = arriving(spark, data_dir, REQUEST_CHANGES)
+    stalled.start_stalled_requests(stream, f"{work}/stalled", f"{work}/checkpoint").awaitTermination()
+    return stalled.stalled_requests(spark, f"{work}/stalled")
+
+
 def stream_matrix_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product of both matrices, updated as entries arrive."""
     work = new_work_dir(spark, "stream")

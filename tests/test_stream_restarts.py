@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -12,13 +13,16 @@ from civicreq.operators import changes as ch
 from civicreq.operators import matrix as mx
 from civicreq.operators.cleaning import clean_rows
 from civicreq.operators.reports import five_boroughs
+from civicreq.plans import change_jobs_sql
 from civicreq.sources.tables import table_path
 from civicreq.sources.workspace import new_work_dir
 from civicreq.streaming import changes as stream_changes
 from civicreq.streaming import matrix as stream_matrix
 from civicreq.streaming import requests as stream_requests
+from civicreq.streaming import stalled
 from civicreq.streaming.sources import parquet_stream
 from tests.conftest import table_folder
+from tests.oracle import assert_same_rows
 
 CHUNKS = 4
 
@@ -155,3 +159,31 @@ def test_stream_borough_counts_never_exceed_batch_counts(spark, data_root):
     for r in got:
         assert 0 < r.n <= batch[(r.borough, r.day)]
     assert sum(r.n for r in got) >= 0.5 * sum(batch.values())
+
+
+def test_stalled_requests_after_a_restart(spark, data_root):
+    data_dir = table_folder(data_root, "sf0.001")
+    source = table_path(data_dir, "request_changes")
+    work = _run_twice(spark, source, "change_id", lambda s, w: stalled.start_stalled_requests(s, f"{w}/stalled", f"{w}/checkpoint", compact_every=3))
+    assert_same_rows(stalled.stalled_requests(spark, f"{work}/stalled"), data_dir, change_jobs_sql.STALLED_REQUESTS_SQL)
+
+
+def test_late_changes_withdraw_and_correct_reports(spark):
+    work = new_work_dir(spark, "stalled-test")
+    schema = "change_id long, unique_key long, changed_at timestamp_ntz, status string, is_deleted boolean"
+
+    def reports(*changes) -> set:
+        """What is reported after these made-up changes: id, request, day of the year and status."""
+        rows = [(i, key, dt.datetime(2016, 1, 1) + dt.timedelta(days=day), status, False) for i, key, day, status in changes]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{work}/feed")
+        stream = parquet_stream(spark, f"{work}/feed", schema)
+        stalled.start_stalled_requests(stream, f"{work}/stalled", f"{work}/checkpoint").awaitTermination()
+        first = dt.datetime(2016, 1, 1)
+        return {(r.unique_key, r.status, (r.valid_from - first).days, r.valid_to and (r.valid_to - first).days)
+                for r in stalled.stalled_requests(spark, f"{work}/stalled").collect()}
+
+    assert reports((1, 1, 0, "Open"), (2, 2, 5, "Open"), (3, 3, 10, "Closed")) == set()
+    # Another request's change moves the time on; the two open ones are reported without any change of their own.
+    assert reports((4, 4, 40, "Open")) == {(1, "Open", 0, None), (2, "Open", 5, None)}
+    assert reports((5, 1, 20, "Closed"), (6, 2, 37, "Pending")) == {(2, "Open", 5, 37)}
+    assert reports((6, 2, 37, "Pending"), (7, 2, 6, None), (8, 4, 80, "Closed")) == {(2, "Open", 5, 37), (2, "Pending", 37, None), (4, "Open", 40, 80)}
