@@ -25,6 +25,8 @@ from civicreq.sources.workspace import new_work_dir
 
 #: Most texts, and n-grams, that a block of candidates has on average.
 BLOCK_TEXTS, BLOCK_NGRAMS = 256, 1 << 20
+#: Words of 64 bits in the table that tells which texts are needed.
+MARK_WORDS = 1 << 20
 
 
 def choose_bands(similarity: float, recall: float, rows: int = 5) -> int:
@@ -130,6 +132,19 @@ def verify(unit: pd.DataFrame, similarity: float) -> pd.DataFrame:
     return pd.DataFrame({"id": ids, "links": linked @ unit["copies"].to_numpy(), "root": root})
 
 
+def only_marked(df: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``df`` without most rows whose ``id`` is not among the ``wanted`` ones, before any row is shuffled.
+
+    Wanted ids set bits in words of a table that never has more than ``MARK_WORDS`` rows, so it can go to every task. Rows that share a
+    bit with a wanted one stay, and a join has to follow.
+    """
+    place = F.xxhash64(F.lit("mark"), "id")
+    word, bit = F.pmod(place, F.lit(MARK_WORDS)).alias("word"), F.expr("shiftleft(1L, cast(spread >> 58 & 63 as int))")
+    marks = wanted.select(word, place.alias("spread")).groupBy("word").agg(F.bit_or(bit).alias("bits"))
+    spread = df.withColumns({"word": word, "spread": place})
+    return spread.join(F.broadcast(marks), (spread["word"] == marks["word"]) & (marks["bits"].bitwiseAND(bit) != 0), "left_semi").select(df.columns)
+
+
 def similar_classes(
     df: DataFrame, text: str = "text", key: str = "doc_id", similarity: float = 0.8, size: int = 5, recall: float = 0.9999
 ) -> DataFrame:
@@ -170,7 +185,7 @@ def similar_classes(
     total = members.agg(F.sum(F.col("n_grams") * F.col("blocks"))).first()[0] or 0
     bins = max(spark.sparkContext.defaultParallelism, total // BLOCK_NGRAMS)
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    placed = add_ngrams(texts.join(members, "id"), "content", size).drop("content").withColumn("other", other)
+    placed = add_ngrams(only_marked(texts, members).join(members, "id"), "content", size).drop("content").withColumn("other", other)
     placed = placed.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
     # Small groups share a bin; a pair of blocks of a larger one has a bin of its own, most of the time.
     placed = placed.withColumn("bin", F.pmod(F.xxhash64("near_group", "low", "high"), F.lit(bins)))
