@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from civicreq.operators import addresses, audits
 from civicreq.operators.cleaning import clean_requests, clean_rows, cleaning_rejects
+from civicreq.operators.dependencies import column_dependencies
 from civicreq.operators.profile import missing_value_profile, sampled_missing_profile, sparse_column_decision
 from civicreq.sources.cleaned import CLEANED_COLUMNS, read_cleaned, write_cleaned
+from civicreq.sources.places import requests_in_area, write_by_place
 from civicreq.sources.tables import read_service_requests
 from civicreq.sources.workspace import new_work_dir
 
@@ -107,6 +109,24 @@ def cleaned_csv_export(spark: SparkSession, export_path: str) -> DataFrame:
     return read_cleaned(spark, run.cleaned_path, [*usual, *sorted(set(run.columns) - set(usual))])
 
 
+def run_place_layout(spark: SparkSession, input_path: str, output_path: str) -> None:
+    """Clean the export and write it as a table for searches by place and time (see ``sources.places``)."""
+    run = run_cleaning_job(spark, input_path, f"{output_path}/cleaned")
+    write_by_place(read_cleaned(spark, run.cleaned_path, run.columns), output_path)
+
+
+def requests_in_area_and_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests of 2015 in one part of the city, found in the table for searches by place and time."""
+    out = new_work_dir(spark, "places")
+    run_place_layout(spark, _input(data_dir), out)
+    return requests_in_area(spark, out, (40.60, 40.75), (-74.00, -73.85), ("2015-01-01 00:00:00", "2016-01-01 00:00:00"))
+
+
+def column_dependencies_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw columns that determine others, with the number of exceptions."""
+    return column_dependencies(read_service_requests(spark, data_dir))
+
+
 def cleaning_rejects_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine side output: every removed raw row with its reason, as written."""
     out = new_work_dir(spark, "rejects")

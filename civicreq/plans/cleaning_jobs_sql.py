@@ -55,3 +55,6 @@ CLEANED_REQUESTS_SQL = cleaned_table_sql()
 CLEANED_REQUESTS_BACKFILL_SQL = cleaned_table_sql(backfill=True)
 CLEANED_BY_YEAR_SQL = f"""SELECT *, CAST(year(created_date) AS INTEGER) AS created_year FROM ({CLEANED_REQUESTS_SQL})"""
 STREAMED_CLEANED_REQUESTS_SQL = cleaned_table_sql(extra=("landmark", "facility_type"))
+
+REQUESTS_IN_AREA_SQL = f"""SELECT * FROM ({CLEANED_REQUESTS_SQL}) WHERE latitude BETWEEN 40.60 AND 40.75 AND longitude BETWEEN -74.00 AND -73.85
+  AND created_date >= TIMESTAMP '2015-01-01' AND created_date < TIMESTAMP '2016-01-01'"""
