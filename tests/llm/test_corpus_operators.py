@@ -95,12 +95,14 @@ def test_scores_equal_a_plain_count(spark, monkeypatch, block):
     df = spark.createDataFrame([(i, t, "old") for i, t in enumerate(texts)], "doc_id long, text string, pair string")
     chains = [["<s>", *(t or "").lower().split(), "</s>"] for t in texts]
     pairs = [list(zip(c, c[1:], strict=False)) for c in chains]
-    total, texts_with = Counter(p for c in pairs for p in c), Counter(p for c in pairs for p in set(c))
+    total = Counter(p for c in pairs for p in c)
     words = Counter(w for c in chains for w in c)
     every = sum(n for w, n in words.items() if w != "<s>")
     for row in lm_scoring.score(df).collect():
+        own, firsts = Counter(pairs[row.doc_id]), Counter(a for a, _ in pairs[row.doc_id])
         expected = sum(
-            math.log(total[a, b] / words[a] if texts_with[a, b] > 1 else 0.4 * words[b] / every) for a, b in pairs[row.doc_id])
+            math.log((total[a, b] - own[a, b]) / (words[a] - firsts[a]) if total[a, b] > own[a, b] else 0.4 * words[b] / every)
+            for a, b in pairs[row.doc_id])
         assert row.log_score == pytest.approx(expected)
         assert row.n_words == len(chains[row.doc_id]) - 2
 
