@@ -37,17 +37,18 @@ class CollisionIndex:
         self.sorted = np.take_along_axis(projections.T, self.order, axis=1)
 
     def candidates(
-        self, queries: np.ndarray, threshold: float, enough: int, width: float = 0.6, growth: float = 1.2
+        self, queries: np.ndarray, threshold: float, enough: int, width: float = 0.4, growth: float = 1.15
     ) -> Iterator[np.ndarray]:
         """For each query, the vectors that collide with it on the share ``threshold`` of the lines.
 
         The windows stop widening when there are at least ``enough`` of them. In the end the windows hold everything, so no
-        vector is out of reach. A step counts only what the windows have gained since the one before.
+        vector is out of reach. A step counts only what the windows have gained since the one before, and those whose windows
+        together are too small for ``enough`` vectors are passed over.
         """
         at = (queries / np.linalg.norm(queries, axis=1, keepdims=True)) @ self.lines[:-1]
         needed = math.ceil(threshold * at.shape[1])
         enough = min(enough, len(self.vectors))
-        edges: list[tuple[np.ndarray, np.ndarray]] = []
+        edges: list[tuple[list, list, np.ndarray]] = []
         middle = self.places(at, 0.0, "left")
         for q in range(len(queries)):
             collisions = np.zeros(len(self.vectors), np.int64)
@@ -56,7 +57,11 @@ class CollisionIndex:
             while True:
                 if step == len(edges):
                     reach = width * growth**step
-                    edges.append((self.places(at, -reach, "left").tolist(), self.places(at, reach, "right").tolist()))
+                    left, right = self.places(at, -reach, "left"), self.places(at, reach, "right")
+                    edges.append((left.tolist(), right.tolist(), (right - left).sum(axis=1)))
+                if edges[step][2][q] < needed * enough:
+                    step += 1
+                    continue
                 wider = edges[step][0][q], edges[step][1][q]
                 gained = [own[a:b] for own, a, b in zip(self.order, wider[0], low, strict=True)]
                 gained += [own[a:b] for own, a, b in zip(self.order, high, wider[1], strict=True)]
@@ -81,7 +86,7 @@ def usable(vector: Column) -> Column:
 
 def nearest(
     df: DataFrame, queries: DataFrame, k: int = 20, key: str = "vec_id", vector: str = "embedding",
-    lines: int = 96, threshold: float = 0.4, share: float = 0.25,
+    lines: int = 160, threshold: float = 0.6, share: float = 0.25,
 ) -> DataFrame:
     """The ``k`` vectors of ``df`` with the largest inner product for each row of ``queries``, nearest first.
 

@@ -105,13 +105,17 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_derivatives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metadata and plain-text records of every crawled page."""
-    responses = warc_derivatives.as_responses(read(spark, data_dir, "pages"), captured="2017-01-31T00:00:00Z")
+    responses = warc_derivatives.as_responses(read(spark, data_dir, "pages"), captured="2017-01-31T00:00:00Z", key="page_id")
     return warc_derivatives.derive(responses, "page_id")
 
 
 def conversation_turns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every turn of every conversation with its recovered role, in canonical chat format."""
-    return chat_transcripts.recover_turns(read(spark, data_dir, "conversations"))
+    """Every turn of every conversation with its recovered role, in canonical chat format.
+
+    The given roles of a quarter of the conversations are hidden from the model, to show how well it recovers them.
+    """
+    hidden = F.crc32(F.col("conv_id").cast("string")) % 4 == 2
+    return chat_transcripts.recover_turns(read(spark, data_dir, "conversations"), hidden=hidden)
 
 
 def documents_without_frequent_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,14 +22,18 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from civicreq.llm.batches import pieces
 
-HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript)\b[^>]*>.*?(?:</\1\s*>|\Z)", re.S | re.I)
-TITLE = re.compile(r"<title\b[^>]*>(.*?)(?:</title\s*>|\Z)", re.S | re.I)
-LINK = re.compile(r"""<a\b[^>]*?\shref\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+# A tag that never closes reaches to the end of the page, as in browsers. So no pattern reads a part of the page twice.
+HIDDEN = re.compile(
+    r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript)\b[^>]*(?:>|\Z).*?(?:</\1\s*>|\Z)", re.S | re.I)
+TITLE = re.compile(r"<title\b[^>]*(?:>|\Z)(.*?)(?:</title\s*>|\Z)", re.S | re.I)
+ANCHOR = re.compile(r"<a\b[^>]*", re.I)
+TARGET = re.compile(r"\shref\s*=\s*", re.I)
+VALUE = re.compile(r""""[^"]*"|'[^']*'|[^\s>]+""")
 #: Tags that end a line of text.
 BREAK = re.compile(
     r"</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|figcaption|figure|footer|form|h[1-6]|header|hr|li|main|nav|ol|p|"
-    r"pre|section|table|td|th|title|tr|ul)\b[^>]*>", re.I)
-TAG = re.compile(r"</?[a-zA-Z!?][^>]*>")
+    r"pre|section|table|td|th|title|tr|ul)\b[^>]*(?:>|\Z)", re.I)
+TAG = re.compile(r"</?[a-zA-Z!?][^>]*(?:>|\Z)")
 SPACES = re.compile(r"[^\S\n]+")
 LINES = re.compile(r"\s*\n\s*")
 
@@ -56,8 +60,12 @@ def page_text(page: str) -> str:
 def page_links(page: str, base: str) -> list[str]:
     """Absolute targets of the page's links in order; one that cannot be resolved is kept as it stands."""
     found = []
-    for value in LINK.findall(page):
-        target = html.unescape(value.strip("\"'")).strip()
+    for anchor in ANCHOR.finditer(page):
+        name = TARGET.search(page, anchor.start(), anchor.end())
+        value = name and VALUE.match(page, name.end())
+        if not value:
+            continue
+        target = html.unescape(value[0].strip("\"'")).strip()
         try:
             found.append(urljoin(base, target))
         except ValueError:
@@ -65,11 +73,13 @@ def page_links(page: str, base: str) -> list[str]:
     return found
 
 
-def as_responses(pages: DataFrame, captured: str, url: str = "url", page: str = "html") -> DataFrame:
+def as_responses(pages: DataFrame, captured: str, key: str, url: str = "url", page: str = "html") -> DataFrame:
     """A table of pages as response records: ``pages`` with ``record_id``, ``target_uri``, ``date``, ``http_headers`` and
-    ``payload``. ``captured`` is the date of all, in the form of WARC dates. Null addresses and pages stay null."""
+    ``payload``. ``captured`` is the date of all, in the form of WARC dates. Null addresses and pages stay null. Records
+    are named by ``key``, address, date and page, so equal pages with different keys have different names."""
+    named_by = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in (key, url, page)]
     name = F.concat(F.lit("<urn:uuid:"), F.regexp_replace(
-        F.md5(F.concat_ws("\n", F.coalesce(F.col(url), F.lit("")), F.lit(captured), F.coalesce(F.col(page), F.lit("")))),
+        F.md5(F.concat_ws("\n", F.lit(captured), *named_by)),
         "^(.{8})(.{4})(.{4})(.{4})(.{12})$", "$1-$2-$3-$4-$5"), F.lit(">"))
     return pages.withColumns({
         "record_id": name, "target_uri": F.col(url), "date": F.lit(captured),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from civicreq.llm import chat_transcripts, fingerprints, lm_scoring, nearest_neighbours, similarity_join, source_mixing
 from civicreq.llm.components import connected_components
+from tests.conftest import table_folder
 
 
 def made_up_documents():
@@ -142,6 +143,21 @@ def test_nearest_vectors(spark, monkeypatch):
     assert [i for i in found[40] if i >= 500][:5] == [500, 501, 502, 503, 504]
 
 
+def test_recall_of_nearest_embeddings(spark, data_root):
+    table = spark.read.parquet(f"{table_folder(data_root, 'sf0.1')}/embeddings.parquet").where("embedding is not null")
+    rows = table.select("vec_id", F.col("embedding").cast("array<double>")).orderBy("vec_id").collect()
+    ids, vectors = np.array([r[0] for r in rows]), np.array([r[1] for r in rows])
+    found = {}
+    for row in nearest_neighbours.nearest(table, table.where("vec_id % 20 = 0"), k=20).collect():
+        found.setdefault(row.query_id, set()).add(row.vec_id)
+    recall = []
+    for query, near in found.items():
+        scores = vectors @ vectors[ids == query][0]
+        scores[ids == query] = -np.inf
+        recall.append(len(near & set(ids[np.lexsort((ids, -scores))[:20]])) / 20)
+    assert np.mean(recall) >= 0.97
+
+
 def test_rates_meet_the_targets(spark):
     draw = np.random.default_rng(2)
     shares = draw.dirichlet([1, 0.6, 0.3], 500)
@@ -203,3 +219,23 @@ def test_roles_are_recovered(spark, monkeypatch, block):
             assert row.role == ("user", "assistant")[row.turn % 2]
     inline = sorted((r.part, r.role, r.text) for r in found if r.conv_id == 71)
     assert inline == [(0, "user", "hello?"), (1, "assistant", "good day\nto you"), (2, "user", "and now?")]
+
+
+def test_hidden_roles_are_recovered(spark, data_root):
+    chats = spark.read.parquet(f"{table_folder(data_root, 'sf0.01')}/conversations.parquet")
+    found = chat_transcripts.recover_turns(chats, hidden=F.crc32(F.col("conv_id").cast("string")) % 4 == 2).where("hidden")
+    assert found.where("marked_role is not null").count() == 0
+    total, right = found.agg(F.count("*"), F.count_if(F.col("role") == F.lower("given_role"))).first()
+    assert total > 50
+    assert right / total >= 0.95
+
+
+def test_long_conversation_without_turn_numbers(spark, monkeypatch):
+    monkeypatch.setattr(chat_transcripts, "BLOCK_TURNS", 16)
+    rows = [(1, None, "user", f"made up {i:04}?", "extra") for i in range(1000)]
+    df = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, part string")
+    blocks = chat_transcripts.in_blocks(chat_transcripts.utterances(df, "conv_id", "turn", "role", "text", F.lit(False)))
+    assert blocks.groupBy("block").count().agg(F.max("count")).first()[0] <= 16
+    assert blocks.orderBy("place").select("said").toPandas()["said"].tolist() == [r[3] for r in rows]
+    assert chat_transcripts.recover_turns(df).where("role = 'user'").count() == 1000
+    assert chat_transcripts.recover_turns(df.limit(0)).count() == 0

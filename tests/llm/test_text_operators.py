@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import json
 import os
+import time
 from pathlib import Path
 
 import pytest
@@ -111,7 +112,7 @@ PAGE = """<html><head><title>A &amp; B</title><style>p{}</style></head><body><!-
 
 def test_derived_records(spark, tmp_path):
     pages = spark.createDataFrame([(1, "http://x.org/a/b", PAGE, "old"), (2, None, None, "old")], "id long, url string, html string, date string")
-    responses = warc_derivatives.as_responses(pages, captured="2017-01-31T00:00:00Z")
+    responses = warc_derivatives.as_responses(pages, captured="2017-01-31T00:00:00Z", key="id")
     records = warc_derivatives.derive(responses, "id")
     found = {(r.id, r.warc_type): r for r in records.collect()}
     assert len(found) == 4
@@ -132,3 +133,26 @@ def test_derived_records(spark, tmp_path):
         assert rest[size : size + 4] == b"\r\n\r\n"
         content, seen = rest[size + 4 :], seen + 1
     assert seen == 4
+
+
+def test_equal_pages_have_records_of_their_own(spark):
+    pages = spark.createDataFrame([(i, "http://x.org", PAGE) for i in range(3)], "id long, url string, html string")
+    records = warc_derivatives.derive(warc_derivatives.as_responses(pages, captured="2017-01-31T00:00:00Z", key="id"), "id")
+    assert records.select("record_id").distinct().count() == 6
+    assert warc_derivatives.derive(warc_derivatives.as_responses(pages.limit(0), "2017-01-31T00:00:00Z", "id"), "id").count() == 0
+
+
+@pytest.mark.parametrize("tag", ["<a ", "<a href=", "<a href=' ", "<script ", "</script", "<title ", "<p ", "<!-", "<!--", "< ", "&"])
+def test_long_pages_of_open_tags_take_little_time(tag):
+    page = tag * (1_000_000 // len(tag))  # made up
+    started = time.process_time()
+    warc_derivatives.page_text(page)
+    warc_derivatives.page_links(page, "http://x.org")
+    warc_derivatives.TITLE.search(page)
+    assert time.process_time() - started < 5
+
+
+def test_links_of_unusual_tags():
+    page = """<A title=x HREF = 'a>b'>1</a><a name="n">2</a><a data-href="no" href=c>3</a><a href="d" """  # made up
+    assert warc_derivatives.page_links(page, "http://x.org/") == ["http://x.org/a>b", "http://x.org/c", "http://x.org/d"]
+    assert warc_derivatives.page_text("seen<br <b>more</b> <i never closed") == "seen\nmore"
