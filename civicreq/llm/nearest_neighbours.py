@@ -33,8 +33,11 @@ class CollisionIndex:
         rest = np.sqrt(np.maximum(0, 1 - (unit**2).sum(axis=1)))
         self.lines = np.random.default_rng(seed).standard_normal((vectors.shape[1] + 1, lines))
         projections = np.column_stack([unit, rest]) @ self.lines
-        self.order = projections.argsort(axis=0).T.copy()
-        self.sorted = np.take_along_axis(projections.T, self.order, axis=1)
+        order = projections.argsort(axis=0).T
+        self.sorted = np.take_along_axis(projections.T, order, axis=1)
+        # Place of each vector in the order of each line, in the smallest type, so that windows are compared fast.
+        self.ranks = np.empty(order.shape, np.min_scalar_type(len(vectors)))
+        np.put_along_axis(self.ranks, order, np.arange(len(vectors), dtype=self.ranks.dtype)[None], axis=1)
 
     def candidates(
         self, queries: np.ndarray, threshold: float, enough: int, width: float = 0.4, growth: float = 1.15
@@ -42,35 +45,35 @@ class CollisionIndex:
         """For each query, the vectors that collide with it on the share ``threshold`` of the lines.
 
         The windows stop widening when there are at least ``enough`` of them. In the end the windows hold everything, so no
-        vector is out of reach. A step counts only what the windows have gained since the one before, and those whose windows
-        together are too small for ``enough`` vectors are passed over.
+        vector is out of reach. The search for that width begins at the one that the query before needed.
         """
         at = (queries / np.linalg.norm(queries, axis=1, keepdims=True)) @ self.lines[:-1]
         needed = math.ceil(threshold * at.shape[1])
         enough = min(enough, len(self.vectors))
-        edges: list[tuple[list, list, np.ndarray]] = []
-        middle = self.places(at, 0.0, "left")
+        edges: list[tuple[np.ndarray, np.ndarray]] = []
+        offsets, inside = np.empty_like(self.ranks), np.empty(self.ranks.shape, bool)
+        counts = np.min_scalar_type(at.shape[1])
+
+        def colliding(q: int, step: int) -> np.ndarray:
+            while step >= len(edges):
+                reach = width * growth ** len(edges)
+                left, right = self.places(at, -reach, "left"), self.places(at, reach, "right")
+                edges.append((left.astype(self.ranks.dtype), (right - left).astype(self.ranks.dtype)))
+            left, size = edges[step]
+            # Places left of the window wrap round to large numbers.
+            np.subtract(self.ranks, left[q][:, None], out=offsets)
+            np.less(offsets, size[q][:, None], out=inside)
+            return np.flatnonzero(inside.view(np.uint8).sum(axis=0, dtype=counts) >= needed)
+
+        step = 0
         for q in range(len(queries)):
-            collisions = np.zeros(len(self.vectors), np.int64)
-            low = high = middle[q]
-            step = 0
-            while True:
-                if step == len(edges):
-                    reach = width * growth**step
-                    left, right = self.places(at, -reach, "left"), self.places(at, reach, "right")
-                    edges.append((left.tolist(), right.tolist(), (right - left).sum(axis=1)))
-                if edges[step][2][q] < needed * enough:
-                    step += 1
-                    continue
-                wider = edges[step][0][q], edges[step][1][q]
-                gained = [own[a:b] for own, a, b in zip(self.order, wider[0], low, strict=True)]
-                gained += [own[a:b] for own, a, b in zip(self.order, high, wider[1], strict=True)]
-                collisions += np.bincount(np.concatenate(gained), minlength=len(collisions))
-                low, high = wider
-                found = np.flatnonzero(collisions >= needed)
-                if len(found) >= enough:
-                    break
+            found = colliding(q, step)
+            if len(found) >= enough:
+                while step and len(fewer := colliding(q, step - 1)) >= enough:
+                    found, step = fewer, step - 1
+            while len(found) < enough:
                 step += 1
+                found = colliding(q, step)
             yield found
 
     def places(self, at: np.ndarray, shift: float, side: str) -> np.ndarray:
@@ -124,8 +127,9 @@ def nearest(
                 near = near[ids[near] != query_id]
                 scores = vectors[near] @ query
                 best = np.lexsort((ids[near], -scores))[:k]
-                found.append(pd.DataFrame({"query_id": query_id, "id": ids[near][best], "score": scores[best]}))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "id": [], "score": []})
+                found.append((np.full(len(best), query_id), ids[near][best], scores[best]))
+        columns = map(np.concatenate, zip(*found, strict=True)) if found else ([], [], [])
+        return pd.DataFrame(dict(zip(("query_id", "id", "score"), columns, strict=True)))
 
     keys = ["length", "query_part", "part"]
     found = rows.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInPandas(search, "query_id long, id long, score double")
