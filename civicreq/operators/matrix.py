@@ -18,6 +18,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civicreq.operators.joins import join_per_key
+
 MATRIX_A = "A"
 MATRIX_B = "B"
 
@@ -59,7 +61,7 @@ def entry_report(entries: DataFrame) -> DataFrame:
         .groupBy("matrix", "i", "j")
         .agg(F.max("entry_seq").alias("last_seq"))
     )
-    joined = classified.join(last, ["matrix", "i", "j"], "left")
+    joined = join_per_key(classified, last, ["matrix", "i", "j"], "left")
     superseded = F.col("valid") & F.coalesce(F.col("entry_seq") < F.col("last_seq"), F.lit(False))
     return joined.select("entry_seq", "matrix", "i", "j", "value", "valid", superseded.alias("superseded"))
 
@@ -113,8 +115,8 @@ def balanced_join(
     them. The result equals the plain join.
     """
     parts = parts_per_key(left, right, key, products_per_part)
-    dealt = left.join(parts, key).withColumn("part", F.pmod(F.xxhash64(spread_by), "parts")).drop("parts")
-    copied = right.join(parts, key).withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)))
+    dealt = join_per_key(left, parts, [key]).withColumn("part", F.pmod(F.xxhash64(spread_by), "parts")).drop("parts")
+    copied = join_per_key(right, parts, [key]).withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)))
     return dealt.join(copied.drop("parts"), [key, "part"]).drop("part")
 
 
