@@ -42,26 +42,32 @@ def domain_shares(
     text: str = "text",
     key: str = "doc_id",
     fit_on: int = 10_000,
-    vocabulary: int = 1 << 14,
+    vocabulary: int = 1 << 18,
 ) -> DataFrame:
     """``key``, ``tokens`` (words) and ``shares`` (a share for each of ``domains``, 1 in all) of every row of ``df``.
 
     ``labelled`` has ``key`` and ``domain``; the classifier, a logistic regression on word frequencies and style, is fitted on about
-    ``fit_on`` of its documents, chosen by a hash of the key. Rows with another or no domain are left out. A domain without
-    any document to learn from raises ``ValueError``. Null and empty texts get the shares that no word speaks for.
+    ``fit_on`` of its documents, chosen by a hash of the key. Of each domain it gets at least a tenth of that number, if there are so
+    many, with less weight where this is more than the domain's due. It knows the words that at least five of these documents have, ``vocabulary`` at most. Rows with another or no domain
+    are left out. A domain without any document in ``df`` to learn from raises ``ValueError``. Null and empty texts get the shares that no word speaks for.
     """
     known = labelled.where(F.col("domain").isin(domains)).select(
         key, (F.array_position(F.array(*map(F.lit, domains)), F.col("domain")) - 1).cast("double").alias("label"))
+    known = known.join(df.select(key), key, "left_semi")
     sizes = {int(r[0]): r[1] for r in known.groupBy("label").count().collect()}
     if missing := [name for i, name in enumerate(domains) if i not in sizes]:
         raise ValueError(f"no labelled document for {', '.join(missing)}")
-    drawn = F.pmod(F.xxhash64(key), F.lit(1_000_000)) < 1e6 * fit_on / sum(sizes.values())
-    sample = text_features(df.where(drawn).select(key, text).join(known.where(drawn), key), text).drop(text).persist()
+    rates = {i: min(1.0, max(fit_on / sum(sizes.values()), fit_on / 10 / n)) for i, n in sizes.items()}
+    rate = F.element_at(F.array(*[F.lit(rates[i]) for i in range(len(domains))]), F.col("label").cast("int") + 1)
+    place = F.pmod(F.xxhash64(key), F.lit(1_000_000)) / 1_000_000
+    drawn = known.where(place < rate).withColumn("weight", min(rates.values()) / rate)
+    possible = df.where(place < max(rates.values())).select(key, text)
+    sample = text_features(possible.join(drawn, key), text).drop(text).persist()
     steps = [
         CountVectorizer(inputCol="words", outputCol="counts", vocabSize=vocabulary, minDF=5),
         Normalizer(inputCol="counts", outputCol="frequencies", p=1.0),
         VectorAssembler(inputCols=["frequencies", "capitals", "symbols", "new_words"], outputCol="features"),
-        LogisticRegression(family="multinomial", maxIter=40, regParam=1e-3, elasticNetParam=1.0),
+        LogisticRegression(family="multinomial", weightCol="weight", maxIter=40, regParam=1e-3, elasticNetParam=1.0),
     ]
     model = Pipeline(stages=steps).fit(sample)
     sample.unpersist()

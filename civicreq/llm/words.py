@@ -83,7 +83,7 @@ def hash_ngrams(words: Words, size: int, texts: int) -> tuple[np.ndarray, np.nda
     counts = np.bincount(words.text, minlength=texts)
     firsts = np.cumsum(counts) - counts
     total = np.zeros(len(hashes), np.uint64)
-    for k in range(size):
+    for k in range(min(size, len(hashes))):
         total[: len(hashes) - k] = total[: len(hashes) - k] * np.uint64(0xD6E8FEB86659FD93) + hashes[k:]
     place = np.arange(len(hashes)) - firsts[words.text]
     whole = place + size <= counts[words.text]
