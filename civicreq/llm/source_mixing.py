@@ -42,13 +42,13 @@ def domain_shares(
     text: str = "text",
     key: str = "doc_id",
     fit_on: int = 10_000,
-    vocabulary: int = 1 << 18,
+    vocabulary: int = 1 << 14,
 ) -> DataFrame:
     """``key``, ``tokens`` (words) and ``shares`` (a share for each of ``domains``, 1 in all) of every row of ``df``.
 
     ``labelled`` has ``key`` and ``domain``; the classifier, a logistic regression on word frequencies and style, is fitted on about
     ``fit_on`` of its documents, chosen by a hash of the key. Of each domain it gets at least a tenth of that number, if there are so
-    many, with less weight where this is more than the domain's due. It knows the words that at least five of these documents have, ``vocabulary`` at most. Rows with another or no domain
+    many, with less weight where this is more than the domain's due. It knows the ``vocabulary`` most frequent words that at least five of these documents have. Rows with another or no domain
     are left out. A domain without any document in ``df`` to learn from raises ``ValueError``. Null and empty texts get the shares that no word speaks for.
     """
     known = labelled.where(F.col("domain").isin(domains)).select(
