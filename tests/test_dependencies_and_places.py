@@ -9,6 +9,7 @@ from itertools import combinations, product
 import numpy as np
 import pytest
 
+from civicreq.operators import dependencies
 from civicreq.operators.dependencies import column_dependencies
 from civicreq.plans.cleaning_jobs import requests_in_area_and_year, run_place_layout
 from civicreq.plans.cleaning_jobs_sql import REQUESTS_IN_AREA_SQL
@@ -58,6 +59,27 @@ def test_dependencies_equal_a_search_over_all_sets(spark):
     assert {tuple(r) for r in found.collect()} == expected
 
 
+def test_few_sets_are_counted_over_the_whole_table(spark, monkeypatch):
+    counted = []
+    count = dependencies.count_exceptions
+    monkeypatch.setattr(dependencies, "count_exceptions", lambda rows, targets: counted.extend(targets.values()) or count(rows, targets))
+    draw = random.Random(3)
+    rows = [(a, a // 2, *[draw.randint(0, 5) for _ in range(6)]) for a in (draw.randint(0, 9) for _ in range(3000))]
+    found = column_dependencies(spark.createDataFrame(rows, ", ".join(f"{c} int" for c in "abcdefgh")))
+    assert [tuple(r) for r in found.collect()] == [("a", None, "b", 3000, 0)]
+    assert sum(map(len, counted)) == 1
+
+
+def test_exceptions_of_a_block_equal_those_of_the_table(spark):
+    draw = random.Random(5)
+    rows = [tuple(draw.choice([None, *range(1, most)]) for most in (4, 40, 900, 6)) for _ in range(2000)]
+    table = spark.createDataFrame(rows, "c0 long, c1 long, c2 long, c3 long")
+    targets = {(0, 0): [1, 2, 3], (2, 2): [0, 1], (0, 1): [2, 3], (1, 2): [0, 3]}
+    exact = dependencies.count_exceptions(table, targets)
+    assert dependencies.exceptions_within(table.coalesce(1), targets) == exact
+    assert all(n <= exact[key] for key, n in dependencies.exceptions_within(table.repartition(4), targets).items())
+
+
 def test_empty_table_has_no_dependencies(spark):
     assert column_dependencies(spark.createDataFrame([], "a int, b string")).collect() == []
 
