@@ -43,3 +43,20 @@ def test_a_rare_domain_is_learned(spark):
     wrong = found.where((F.col("shares")[1] > 0.5) != (F.col("doc_id") >= 5000))
     assert found.count() == len(rows)
     assert wrong.isEmpty()
+
+
+@pytest.mark.parametrize("n_low", [100, 1000])
+def test_rates_are_fitted_to_the_mixture(spark, monkeypatch, n_low):
+    fitted = []
+    fit = source_mixing.fit_rates
+    monkeypatch.setattr(source_mixing, "fit_rates", lambda *args, **options: fitted.append(args[1]) or fit(*args, **options))
+    kinds = [("good", 4000, [0.96, 0.03, 0.01]), ("low", n_low, [0.1, 0.88, 0.02]), ("toxic", 300, [0.05, 0.05, 0.9])]
+    rows = [(kind, 50 + i % 100, shares) for kind, count, shares in kinds for i in range(count)]
+    found = corpus_pipeline.domain_rates(spark.createDataFrame(rows, "kind string, tokens long, shares array<double>"))
+    rates = {r[0]: r[1] for r in found.groupBy("kind").agg(F.avg("rate")).collect()}
+    tokens = found.agg(*[F.sum(F.col("tokens") * F.col("rate") * F.col("shares")[k]) for k in range(3)]).first()
+    assert len(fitted) == 1
+    assert set(rates) == {"good", "low"}
+    assert rates["good"] > 0.98
+    assert tokens[1] / tokens[0] <= 0.08 / 0.90 + 0.01
+    assert rates["low"] == pytest.approx(1.0 if n_low == 100 else 0.25, abs=0.05)
