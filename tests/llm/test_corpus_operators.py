@@ -176,7 +176,8 @@ def test_the_pipeline_keeps_all_good_documents_and_no_toxic_one(spark, low, toxi
     rates = [row.rate for row in corpus_pipeline.domain_rates(rows).orderBy("doc_id").collect()]
     assert set(rates[:500]) == {1.0}
     assert set(rates[500 + low :]) <= {0.0}
-    sums = np.array(rates) @ np.array(kinds)
+    assert len(rates) == 500 + low
+    sums = np.array(rates) @ np.array(kinds[: 500 + low])
     if low == 300:
         assert sums[1] / sums[0] == pytest.approx(0.08 / 0.9)
     else:
