stream_matrix_product: update the stream's state once and shuffle cells once

Symptom: the stream shuffled many times its input and, with 723,284 entries, was stopped for taking more than 1500 MB of the driver's memory.
Evidence: the stages that read a batch's changed cells started together and each updated the stream's state again; the balanced join shuffled both sides twice to tell every row its key's number of parts; and the sums of the product were shuffled again on reading although the log had one batch.
Fix: a batch's cells are written to the log first and read from there, next to their old values. The balanced join broadcasts the list of keys that it splits, at most 1000, and shuffles each side once. A log with a single batch is read as it is. Later batches are still summed.
Effect: at 1 GB of input CPU 2255 -> 750 s, shuffle 4.13 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 1.94 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 805 -> 371 MB; at 6 GB of input CPU 11343 -> 3105 s, shuffle 23.69 -> 10.67 GB, spill 10.13 -> 0.37 GB, read 5.41 -> 11.31 GB, longest task 47 -> 26 s, peak JVM execution memory of a task 839 -> 821 MB; with hot keys, at 1 GB of input CPU 2040 -> 633 s, shuffle 2.46 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 1.40 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 403 -> 236 MB.

@@ -11,13 +11,18 @@ from pyspark.sql import functions as F
 SPLIT_KEYS, PARTS = 1_000, 256
 
 
-def join_per_key(rows: DataFrame, per_key: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+def join_per_key(rows: DataFrame, per_key: DataFrame, keys: list[str], how: str = "inner", few_keys: bool = False) -> DataFrame:
     """Join of ``rows`` with ``per_key``, which has one row for each combination of ``keys``; ``how`` is ``inner`` or ``left``.
 
     Spark does not split a large key where one side of a join comes straight from an aggregate. Here the keys with most
     ``rows`` are dealt out to ``PARTS`` parts by a hash of the whole row, and their row of ``per_key`` is copied to each part. Only
     the list of these keys, at most ``SPLIT_KEYS``, is broadcast. Rows with a null key match nothing, as in any join.
+
+    ``few_keys`` says that ``per_key`` itself never has more than ``SPLIT_KEYS`` rows. It is broadcast then, and ``rows`` stay where
+    they are.
     """
+    if few_keys:
+        return rows.join(F.broadcast(per_key), keys, how)
     largest = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), *keys).limit(SPLIT_KEYS)
     largest = F.broadcast(largest.select(*keys, F.lit(PARTS).cast("bigint").alias("split_into")))
     no_key = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])

@@ -18,7 +18,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicreq.operators.joins import join_per_key
+from civicreq.operators.joins import SPLIT_KEYS, join_per_key
 
 MATRIX_A = "A"
 MATRIX_B = "B"
@@ -113,10 +113,14 @@ def balanced_join(
 
     Rows of the left side go to one of their key's parts by a hash of ``spread_by``; rows of the right side go to all of
     them. The result equals the plain join.
+
+    At most ``SPLIT_KEYS`` keys are split, those with the most parts. Only their list is broadcast, so each side is shuffled once.
     """
-    parts = parts_per_key(left, right, key, products_per_part)
-    dealt = join_per_key(left, parts, [key]).withColumn("part", F.pmod(F.xxhash64(spread_by), "parts")).drop("parts")
-    copied = join_per_key(right, parts, [key]).withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)))
+    parts = parts_per_key(left, right, key, products_per_part).where("parts > 1")
+    split = parts.orderBy(F.desc("parts"), key).limit(SPLIT_KEYS)
+    into = F.coalesce("parts", F.lit(1).cast("bigint"))
+    dealt = join_per_key(left, split, [key], "left", few_keys=True).withColumn("part", F.pmod(F.xxhash64(spread_by), into)).drop("parts")
+    copied = join_per_key(right, split, [key], "left", few_keys=True).withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), into - 1)))
     return dealt.join(copied.drop("parts"), [key, "part"]).drop("part")
 
 

@@ -61,16 +61,23 @@ class BatchLog:
         """The newest finished snapshot's last folded batch, below ``before`` when given."""
         return max((n for n in self._finished("snapshots", "through") if before is None or n < before), default=None)
 
+    def _to_read(self, before: int | None, snapshot_before: int | None) -> tuple[list[int], list[int]]:
+        """The newest usable snapshot, if there is one, and the batches after it."""
+        through = self.snapshot_through(before if snapshot_before is None else snapshot_before)
+        batches = [n for n in self._finished("log", "batch_id")
+                   if (before is None or n < before) and (through is None or n > through)]
+        return [] if through is None else [through], batches
+
+    def _rows(self, snapshots: list[int], batches: list[int]) -> DataFrame:
+        log = self._folders("log", "batch_id", batches)
+        return self._folders("snapshots", "through", snapshots).unionByName(log) if snapshots else log
+
     def read(self, before: int | None = None, snapshot_before: int | None = None) -> DataFrame:
         """Logged rows with their ``batch_id``: the newest usable snapshot (as one batch) plus later batches.
 
         ``snapshot_before`` leaves out newer snapshots, such as the one that is being written.
         """
-        through = self.snapshot_through(before if snapshot_before is None else snapshot_before)
-        batches = [n for n in self._finished("log", "batch_id")
-                   if (before is None or n < before) and (through is None or n > through)]
-        log = self._folders("log", "batch_id", batches)
-        return log if through is None else self._folders("snapshots", "through", [through]).unionByName(log)
+        return self._rows(*self._to_read(before, snapshot_before))
 
     def latest(self, keys: Sequence[str], before: int | None = None, snapshot_before: int | None = None) -> DataFrame:
         """Per key, the row written by the highest batch."""
@@ -80,10 +87,19 @@ class BatchLog:
         return rows.groupBy(*keys).agg(picked).select(*keys, *[F.col(f"row.{v}").alias(v) for v in values])
 
     def summed(
-        self, keys: Sequence[str], columns: Sequence[str], before: int | None = None, snapshot_before: int | None = None
+        self, keys: Sequence[str], columns: Sequence[str], before: int | None = None, snapshot_before: int | None = None,
+        keys_once: bool = False,
     ) -> DataFrame:
-        """Per key, the sum of each of ``columns`` over all batches."""
-        return self.read(before, snapshot_before).groupBy(*keys).agg(*[F.sum(c).alias(c) for c in columns])
+        """Per key, the sum of each of ``columns`` over all batches.
+
+        ``keys_once`` says that no batch has a key twice. The rows of a single batch, such as an initial load, are the sums then and
+        need no shuffle.
+        """
+        snapshots, batches = self._to_read(before, snapshot_before)
+        rows = self._rows(snapshots, batches)
+        if keys_once and len(snapshots) + len(batches) == 1:
+            return rows.select(*keys, *columns)
+        return rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in columns])
 
     def compact(self, folded: DataFrame, through: int) -> None:
         """Store ``folded`` (the log read as ``latest`` or ``summed`` before ``through + 1``) as a snapshot.

@@ -110,6 +110,24 @@ def test_balanced_join_equals_plain_join(spark):
     assert np.allclose(dense, am @ bm)
 
 
+def test_balanced_join_shuffles_each_side_once(spark):
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        left = spark.range(900).select((F.col("id") % 9).alias("k"), F.col("id").alias("i"))
+        right = spark.range(90).select(F.when(F.col("id") > 5, F.col("id") % 7).alias("k"), F.col("id").alias("j"))
+        joined = mx.balanced_join(left, right, "k", "i", products_per_part=100)
+        plain = left.join(right, "k")
+        assert joined.count() == plain.count() and joined.exceptAll(plain).isEmpty()
+        # One for each side, and one for each side's number of rows by key.
+        assert joined._jdf.queryExecution().executedPlan().toString().count(" Exchange hashpartitioning") == 4
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_dominant_singular_value_matches_numpy(spark, data_root):
     entries = spark.read.parquet(os.path.join(data_root, "sf0.001", "matrix_entries.parquet"))
     b = mx.matrix_cells(entries, "B")

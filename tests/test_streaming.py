@@ -101,6 +101,19 @@ def test_batch_log_replay_is_idempotent(spark):
     assert sorted(tuple(r) for r in sums.summed(["k"], ["d"]).collect()) == [(0, 0.5), (1, 4.5), (2, 0.5), (3, 0.5)]
 
 
+def test_sums_of_a_single_batch_need_no_shuffle(spark, tmp_path):
+    log = BatchLog(spark, str(tmp_path), "k bigint, d double")
+    assert log.summed(["k"], ["d"], keys_once=True).isEmpty()
+    log.write(spark.createDataFrame([(1, 1.0), (2, 0.5), (None, 2.0)], "k bigint, d double"), 0)
+    one = log.summed(["k"], ["d"], keys_once=True)
+    assert "Exchange" not in one._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r) for r in one.collect()} == {(1, 1.0), (2, 0.5), (None, 2.0)}
+    log.write(spark.createDataFrame([(1, 1.0), (None, 1.0)], "k bigint, d double"), 1)
+    assert {tuple(r) for r in log.summed(["k"], ["d"], keys_once=True).collect()} == {(1, 2.0), (2, 0.5), (None, 3.0)}
+    log.compact_summed(["k"], ["d"], 1)
+    assert {tuple(r) for r in log.summed(["k"], ["d"], keys_once=True).collect()} == {(1, 2.0), (2, 0.5), (None, 3.0)}
+
+
 REQUEST_SCHEMA = (
     "unique_key bigint, created_date string, closed_date string, resolution_action_updated_date string, "
     "status string, complaint_type string, borough string, incident_zip string"
