op6_nearest_neighbours: open only the windows that queries need

Symptom: over 51,282 vectors the search took 2551 s of task time per input GB, 2142 of it Python CPU.
Evidence: in a profile of one block, a third of the time that candidates took went into windows of widths that only the first query passes through, opened for every query; all candidates were then sorted although only the first k are kept.
Fix: the first query looks for its width alone, and the others begin there. Candidates behind the k-th score are left out before the sort. Candidates, scores and ties stay the same.
Effect: at 0.6 GB of input CPU 264 -> 226 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 104 -> 104 MB; at 6 GB of input CPU 13538 -> 10702 s, shuffle 12.39 -> 12.39 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 118 -> 90 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 0.6 GB of input CPU 221 -> 189 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -50,22 +50,35 @@ class CollisionIndex:
         at = (queries / np.linalg.norm(queries, axis=1, keepdims=True)) @ self.lines[:-1]
         needed = math.ceil(threshold * at.shape[1])
         enough = min(enough, len(self.vectors))
-        edges: list[tuple[np.ndarray, np.ndarray]] = []
+        edges: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         offsets, inside = np.empty_like(self.ranks), np.empty(self.ranks.shape, bool)
         counts = np.min_scalar_type(at.shape[1])
 
-        def colliding(q: int, step: int) -> np.ndarray:
-            while step >= len(edges):
-                reach = width * growth ** len(edges)
-                left, right = self.places(at, -reach, "left"), self.places(at, reach, "right")
-                edges.append((left.astype(self.ranks.dtype), (right - left).astype(self.ranks.dtype)))
-            left, size = edges[step]
+        def windows(at: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
+            reach = width * growth**step
+            left, right = self.places(at, -reach, "left"), self.places(at, reach, "right")
+            return left.astype(self.ranks.dtype), (right - left).astype(self.ranks.dtype)
+
+        def within(left: np.ndarray, size: np.ndarray) -> np.ndarray:
             # Places left of the window wrap round to large numbers.
-            np.subtract(self.ranks, left[q][:, None], out=offsets)
-            np.less(offsets, size[q][:, None], out=inside)
+            np.subtract(self.ranks, left[:, None], out=offsets)
+            np.less(offsets, size[:, None], out=inside)
             return np.flatnonzero(inside.view(np.uint8).sum(axis=0, dtype=counts) >= needed)
 
+        def colliding(q: int, step: int) -> np.ndarray:
+            if step not in edges:
+                edges[step] = windows(at, step)
+            left, size = edges[step]
+            return within(left[q], size[q])
+
+        def first_query(step: int) -> np.ndarray:
+            (left,), (size,) = windows(at[:1], step)
+            return within(left, size)
+
         step = 0
+        # Only the first query's search begins with the narrowest windows, so they are not opened for the others.
+        while len(at) and len(first_query(step)) < enough:
+            step += 1
         for q in range(len(queries)):
             found = colliding(q, step)
             if len(found) >= enough:
@@ -126,6 +139,9 @@ def nearest(
             for query_id, query, near in zip(asked["id"], queries, candidates, strict=True):
                 near = near[ids[near] != query_id]
                 scores = vectors[near] @ query
+                if len(near) > k:  # the order of those behind the k-th score doesn't matter
+                    ahead = ~(-scores > np.partition(-scores, k - 1)[k - 1])
+                    near, scores = near[ahead], scores[ahead]
                 best = np.lexsort((ids[near], -scores))[:k]
                 found.append((np.full(len(best), query_id), ids[near][best], scores[best]))
         columns = map(np.concatenate, zip(*found, strict=True)) if found else ([], [], [])

@@ -143,6 +143,27 @@ def test_nearest_vectors(spark, monkeypatch):
     assert [i for i in found[40] if i >= 500][:5] == [500, 501, 502, 503, 504]
 
 
+def test_windows_are_opened_only_where_queries_need_them(monkeypatch):
+    draw = np.random.default_rng(3)
+    vectors = np.vstack([draw.standard_normal((300, 8)), np.ones((40, 8))])  # the last ones are equal
+    index, queries, opened = nearest_neighbours.CollisionIndex(vectors, 40), vectors[::6], []
+    places = index.places
+    monkeypatch.setattr(index, "places", lambda at, shift, side: opened.append((len(at), shift)) or places(at, shift, side))
+    found = list(index.candidates(queries, 0.6, 90))
+    # By definition: the narrowest windows in which at least 90 vectors lie on 24 lines.
+    at = (queries / np.linalg.norm(queries, axis=1, keepdims=True)) @ index.lines[:-1]
+    projections = np.empty(index.ranks.shape)
+    np.put_along_axis(projections, index.ranks.argsort(axis=1), index.sorted, axis=1)
+    steps = []
+    for x, near in zip(at, found, strict=True):
+        inside = [((projections >= (x - 0.4 * 1.15**s)[:, None]) & (projections <= (x + 0.4 * 1.15**s)[:, None])).sum(axis=0) >= 24 for s in range(30)]
+        steps.append(next(s for s, chosen in enumerate(inside) if chosen.sum() >= 90))
+        assert np.array_equal(near, np.flatnonzero(inside[steps[-1]]))
+    assert min(steps) > 1
+    assert min(shift for count, shift in opened if count > 1 and shift > 0) >= 0.4 * 1.15 ** (min(steps) - 1)
+    assert list(index.candidates(queries[:0], 0.6, 90)) == []
+
+
 def test_recall_of_nearest_embeddings(spark, data_root):
     table = spark.read.parquet(f"{table_folder(data_root, 'sf0.1')}/embeddings.parquet").where("embedding is not null")
     rows = table.select("vec_id", F.col("embedding").cast("array<double>")).orderBy("vec_id").collect()
